@@ -262,3 +262,27 @@ j AS (SELECT l.garage_name, f.ord AS facility_ord, f.on_campus, f.capacity, l.fu
       FROM l JOIN facilities f ON f.garage_name = l.garage_name)
 SELECT *, coalesce((SELECT bool_and(crowded) FROM j WHERE on_campus), true) AS fallback FROM j
 """
+
+
+def question_volume_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per calendar date and channel: messages, routed questions, distinct users, rejected
+    questions. Distinct users are counted exactly, by grouping on (date, channel, user)."""
+    msgs = M.with_routes(M.unique_messages(_messages(spark, base)))
+    verdicts = Q.moderate_questions(_completions(spark, base)).select("message_id", "allowed")
+    m = msgs.join(verdicts, "message_id", "left").select(
+        F.to_date("ts").alias("date"), "channel", "user_id",
+        F.array_contains("routes", "question").alias("q"),
+        (F.array_contains("routes", "question") & (F.col("allowed") == F.lit(False))).alias("rej"))
+    per_user = m.groupBy("date", "channel", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("q").alias("nq"), F.count_if("rej").alias("nr"))
+    return per_user.groupBy("date", "channel").agg(
+        F.sum("n").cast("bigint").alias("n_messages"), F.sum("nq").cast("bigint").alias("n_questions"),
+        F.count(F.lit(1)).alias("n_users"), F.sum("nr").cast("bigint").alias("n_rejected"))
+
+
+def approx_daily_askers(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
+    """Questions per day (exact) and distinct askers per day estimated with HyperLogLog++
+    (relative standard deviation ``rsd``)."""
+    qs = M.routed(_messages(spark, base), "question")
+    return qs.groupBy(F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_questions"), F.approx_count_distinct("user_id", rsd).alias("n_askers"))
