@@ -30,12 +30,17 @@ def ceil_mean(total: Column, count: Column) -> Column:
     return F.ceil(total.cast("double") / count.cast("double")).cast("bigint")
 
 
-def latest_rows(df: DataFrame, s: Series) -> DataFrame:
+def newest_per_key(df: DataFrame, s: Series) -> DataFrame:
+    return df.groupBy(s.key).agg(F.max(s.time).alias("__newest"))
+
+
+def latest_rows(df: DataFrame, s: Series, newest: DataFrame | None = None) -> DataFrame:
     """Every row whose time equals its key's greatest time (ties and repeats kept).
 
     The per-key maximum is a partial/final aggregate; the join back is on (key, time), so a
-    hot key is spread over many join partitions by its times."""
-    newest = df.groupBy(s.key).agg(F.max(s.time).alias("__newest"))
+    hot key is spread over many join partitions by its times (and the small maxima side is
+    broadcast by adaptive execution once its real size is known)."""
+    newest = newest if newest is not None else newest_per_key(df, s)
     return df.join(newest, (df[s.key] == newest[s.key]) & (df[s.time] == newest["__newest"]), "left_semi")
 
 
@@ -49,10 +54,11 @@ def latest_one_per_key(df: DataFrame, s: Series, cols: list[str]) -> DataFrame:
 
 def latest_report(df: DataFrame, s: Series) -> DataFrame:
     """Latest value of every key, ties kept, plus a caption naming the table's newest time."""
-    data = latest_rows(df, s).select(
+    newest = newest_per_key(df, s)
+    data = latest_rows(df, s, newest).select(
         F.lit("data").alias("row_kind"), F.col(s.id).cast("bigint").alias(s.id), F.col(s.key),
         format_measure(F.col(s.value), s).alias(s.value))
-    footer = df.agg(F.max(s.time).alias("__max")).select(
+    footer = newest.agg(F.max("__newest").alias("__max")).select(
         F.lit("footer").alias("row_kind"), F.lit(None).cast("bigint").alias(s.id),
         F.concat(F.lit(CAPTION_LATEST), tf.format_report_time(F.col("__max"))).alias(s.key),
         F.lit(None).cast("string").alias(s.value))

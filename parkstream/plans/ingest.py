@@ -17,7 +17,7 @@ from parkstream.functions.html import rstrip_ws
 from parkstream.operators import extract as X
 from parkstream.operators import ingest as I
 from parkstream.schemas import GARAGE_READINGS, SHUTTLE_EVENTS
-from parkstream.session import new_work_dir
+from parkstream.session import checkpoint_root, new_work_dir
 from parkstream.sources.tables import read_table
 
 GARAGE_APPENDED = T.StructType(
@@ -49,7 +49,7 @@ def ingest_garage_pages(spark: SparkSession, raw_pages: DataFrame, stored: DataF
     """Extract readings from landed pages, quarantine rows missing a field, keep only rows
     newer than the stored and earlier ones of their garage, number them after the greatest
     stored id and append them to ``target``."""
-    candidates = X.extract_garage_readings(raw_pages)
+    candidates = extracted_once(X.extract_garage_readings(raw_pages))
     rejects = X.missing_fields(candidates.filter(~F.col("valid"))).select("page_id", "position", "missing")
     accepted = I.new_readings(candidates.filter(F.col("valid")), stored)
     numbered = I.number_rows(accepted, ["seq", "position"], "id", stored.select(F.max("id")).scalar())
@@ -64,7 +64,7 @@ def ingest_shuttle_pages(spark: SparkSession, raw_pages: DataFrame, stored: Data
     """Extract one poll per stop page, quarantine pages without a readable time, carry ETAs
     forward and keep changes per stop, add weekday/hour/bucket and append them numbered after
     the greatest stored seq."""
-    polls = X.extract_shuttle_polls(raw_pages)
+    polls = extracted_once(X.extract_shuttle_polls(raw_pages))
     rejects = polls.filter(F.col("updated_at").isNull()).select(
         "page_id", "seq", "stop_url", F.lit("updated_at").alias("missing"))
     detected = I.carry_and_detect(polls.filter(F.col("updated_at").isNotNull()), "stop_url", ["seq"])
@@ -88,9 +88,16 @@ def extract_garage_readings(spark: SparkSession, base: str) -> DataFrame:
         "page_id", "position", "name", "address", "fullness", "time", "valid")
 
 
+def extracted_once(df: DataFrame) -> DataFrame:
+    """Extracted rows written once to the checkpoint folder (reliable checkpoint), so the
+    sequential scans that read them twice do not parse the HTML twice."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_readings(spark: SparkSession, base: str) -> DataFrame:
     """Valid extracted readings newer than stored history and earlier pages, per garage."""
-    candidates = X.extract_garage_readings(read_table(spark, base, "raw_pages"))
+    candidates = extracted_once(X.extract_garage_readings(read_table(spark, base, "raw_pages")))
     accepted = I.new_readings(candidates.filter(F.col("valid")), read_table(spark, base, "garage_readings"))
     return accepted.select("page_id", "position", "name", "address", "fullness", "time")
 
