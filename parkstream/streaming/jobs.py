@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,20 +76,16 @@ GARAGE_STATE = "high_water timestamp_ntz"
 
 def _garage_high_water(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Accept a garage's readings, in page seq then position order, whose time is strictly
-    after the high-water mark; every row (accepted or not) raises the mark."""
+    after the high-water mark; every row (accepted or not) raises the mark. Vectorised: the
+    mark before each row is the running maximum of the earlier rows and the stored mark."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "position"], kind="stable")
-    if state.exists:
-        (high,) = state.get
-    else:
-        high = rows["stored_max"].iloc[0]
-    high = None if high is None or pd.isna(high) else pd.Timestamp(high)
-    keep = []
-    for t in rows["time"]:
-        t = pd.Timestamp(t)
-        keep.append(high is None or t > high)
-        if high is None or t > high:
-            high = t
-    state.update((high.to_pydatetime() if high is not None else None,))
+    start = state.get[0] if state.exists else rows["stored_max"].iloc[0]
+    floor = np.int64(pd.Timestamp(start).value) if start is not None and not pd.isna(start) else np.iinfo(np.int64).min
+    t = rows["time"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    before = np.maximum(np.concatenate(([floor], np.maximum.accumulate(t)[:-1])), floor)
+    keep = t > before
+    high = max(floor, t.max())
+    state.update((pd.Timestamp(high).to_pydatetime() if high != np.iinfo(np.int64).min else None,))
     yield rows[keep][["page_id", "position", "name", "address", "fullness", "time"]]
 
 
@@ -115,22 +112,26 @@ SHUTTLE_STATE = "prev int, last_readable int, last_seq long"
 
 
 def _shuttle_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Carry the last readable ETA forward and apply the change rule to one stop's polls, in
+    seq order, continuing from the stop's state. Copies of an earlier landing (seq not after
+    the last one seen) are skipped."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "page_id"], kind="stable")
     rows = rows.drop_duplicates(subset=["page_id"])
-    if state.exists:
-        prev, last, last_seq = state.get
-    else:
-        prev, last, last_seq = I.FIRST_PREVIOUS_ETA, I.INITIAL_ETA, None
-    out = []
-    for r in rows.itertuples(index=False):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        cur = last if pd.isna(r.time_to_departure) else int(r.time_to_departure)
-        if (cur - prev > I.ETA_JUMP and cur != 0) or (cur == -1 and prev != -1):
-            out.append((r.page_id, r.stop_url, r.stop_name, cur, r.updated_at))
-        prev, last, last_seq = cur, cur, r.seq
-    state.update((int(prev), int(last), None if last_seq is None else int(last_seq)))
-    yield pd.DataFrame(out, columns=["page_id", "stop_url", "stop_name", "time_to_departure", "updated_at"])
+    prev0, last0, last_seq = state.get if state.exists else (I.FIRST_PREVIOUS_ETA, I.INITIAL_ETA, None)
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    cols = ["page_id", "stop_url", "stop_name", "time_to_departure", "updated_at"]
+    if rows.empty:
+        state.update((int(prev0), int(last0), last_seq))
+        yield pd.DataFrame(columns=cols)
+        return
+    eta = rows["time_to_departure"].astype("float64")
+    filled = eta.ffill().fillna(float(last0)).to_numpy()
+    prev = np.concatenate(([float(prev0)], filled[:-1]))
+    changed = ((filled - prev > I.ETA_JUMP) & (filled != 0)) | ((filled == -1) & (prev != -1))
+    out = rows.assign(time_to_departure=filled.astype("int64"))[changed][cols]
+    state.update((int(filled[-1]), int(filled[-1]), int(rows["seq"].iloc[-1])))
+    yield out
 
 
 def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
@@ -202,17 +203,22 @@ ALERT_STATE = "prev_fullness int, last_id long"
 
 
 def _crowded_alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Alerts for one garage's readings in id order: above the threshold after a reading at
+    or below it, or as the first reading; ids not after the last one seen are skipped."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    prev, last_id = state.get if state.exists else (None, None)
-    out = []
-    for r in rows.itertuples(index=False):
-        if last_id is not None and r.id <= last_id:
-            continue
-        if r.fullness > CROWDED_ABOVE and (prev is None or prev <= CROWDED_ABOVE):
-            out.append((r.id, r.name, r.time, r.fullness))
-        prev, last_id = int(r.fullness), int(r.id)
-    state.update((prev, last_id))
-    yield pd.DataFrame(out, columns=["id", "name", "time", "fullness"])
+    prev0, last_id = state.get if state.exists else (None, None)
+    if last_id is not None:
+        rows = rows[rows["id"] > last_id]
+    cols = ["id", "name", "time", "fullness"]
+    if rows.empty:
+        state.update((prev0, last_id))
+        yield pd.DataFrame(columns=cols)
+        return
+    full = rows["fullness"].to_numpy(dtype="int64")
+    prev = np.concatenate(([CROWDED_ABOVE if prev0 is None else prev0], full[:-1]))
+    alert = (full > CROWDED_ABOVE) & (prev <= CROWDED_ABOVE)
+    state.update((int(full[-1]), int(rows["id"].iloc[-1])))
+    yield rows[alert][cols]
 
 
 def crowded_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
