@@ -15,8 +15,13 @@ def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame], args: di
 
 
 def run_sql_report(spark: SparkSession, sql: str, views: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Each result row as one text line ``parking_info``: its values joined by ', ', with NULL
-    printed as 'NULL'."""
+    """The result as the lines of one text report: ``line_no`` keeps the statement's row order
+    and ``parking_info`` is the row's own ``parking_info`` column when it has one, else its
+    values joined by ', ' with NULL printed as 'NULL'. ``concat_column`` joins the lines into
+    one text when the result is reply-sized."""
     result = run_sql(spark, sql, views, args)
-    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in result.columns]
-    return result.select(F.concat_ws(", ", *cells).alias("parking_info"))
+    if "parking_info" in result.columns:
+        line = F.col("parking_info").cast("string")
+    else:
+        line = F.concat_ws(", ", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in result.columns])
+    return result.select(F.monotonically_increasing_id().alias("line_no"), line.alias("parking_info"))

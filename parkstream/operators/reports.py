@@ -132,6 +132,15 @@ def freshness(df: DataFrame, s: Series) -> DataFrame:
                 F.lit(s.name).alias("series"), F.lit(None).cast("string").alias("key"), "newest", "n_rows")))
 
 
+def concat_column(df: DataFrame, group_cols: list[str], order_col: str, col: str = "parking_info") -> DataFrame:
+    """Per group, the non-empty values of ``col`` in ``order_col`` order, each followed by a
+    newline ('' when there are none). Meant for report-sized groups (one reply each)."""
+    values = F.filter(F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(col).alias("v")))),
+                      lambda x: x["v"].isNotNull() & (x["v"] != ""))
+    text = F.array_join(F.transform(values, lambda x: F.concat(x["v"], F.lit("\n"))), "")
+    return df.groupBy(*group_cols).agg(F.coalesce(text, F.lit("")).alias(col))
+
+
 def report_json(report: DataFrame, cols: list[str]) -> DataFrame:
     """One JSON object per report row with exactly ``cols`` as keys; NULL values are kept."""
     return report.select(F.to_json(F.struct(*[F.col(c) for c in cols]),

@@ -27,3 +27,12 @@ def scan_series(spark: SparkSession, base: str, s: Series, extra_paths: list[str
     """Read a stored series with its key right-trimmed (older rows carry trailing spaces)."""
     df = read_table(spark, base, s.table, extra_paths)
     return df.withColumn(s.key, F.rtrim(F.col(s.key)))
+
+
+def read_jdbc_series(spark: SparkSession, url: str, s: Series, properties: dict, lower_id: int, upper_id: int,
+                     partitions: int) -> DataFrame:
+    """A stored series read from a live database in ``partitions`` parallel range queries on
+    its arrival id, with its key right-trimmed."""
+    df = spark.read.jdbc(url, s.table, column=s.id, lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties)
+    return df.withColumn(s.key, F.rtrim(F.col(s.key)))
