@@ -128,14 +128,14 @@ def baseline_forecast(readings: DataFrame, train_end: datetime | str, targets: D
     return _with_fallback(cells, targets, means, [])
 
 
-def screening_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def screening_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Word unigrams and bigrams, hashed term frequencies, IDF and logistic regression."""
     tokens = RegexTokenizer(inputCol="question", outputCol="words", pattern=r"\W+", toLowercase=True, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
     both = SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__")
     tf_ = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     return Pipeline(stages=[tokens, bigrams, both, tf_, idf, lr])
 
 

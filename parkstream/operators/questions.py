@@ -97,43 +97,55 @@ def weekday_answers(pairs: DataFrame, readings: DataFrame) -> DataFrame:
     return data.unionByName(total)
 
 
-def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """Answer every decoded request: the latest garage report (part 0) and one weekday
-    average per requested day (parts 1..n), with a status per part."""
+def request_parts(requests: DataFrame) -> DataFrame:
+    """Each decoded request as its parts, in one generate: a single status row when nothing
+    can be served, else part 0 for the latest report and parts 1..n for the requested days
+    (normalised, repeats kept), each with its status."""
     latest, average, time = _is_true(F.col("latest")), _is_true(F.col("average")), F.col("time")
     head = (F.when((~latest & ~average) | (average & time.isNull()), F.lit("not_available"))
             .when(average & ((F.size("days") == 0) | (time == "None")), F.lit("empty")))
-    r = requests.withColumn("__head", head)
-    cols = ["message_id", "part", "report", "day", "time", "name", "value", "status"]
 
-    def nulls(*names: str) -> list[Column]:
-        types = {"part": "int", "value": "bigint"}
-        return [F.lit(None).cast(types.get(n, "string")).alias(n) for n in names]
-
-    heads = r.filter(F.col("__head").isNotNull()).select(
-        "message_id", *nulls("part", "report", "day", "time", "name", "value"), F.col("__head").alias("status"))
-    served = r.filter(F.col("__head").isNull())
-
-    latest_rows_ = latest_rows(readings.withColumn("name", F.rtrim("name")), GARAGE).select(
-        F.lit("latest").alias("report"), "name", F.col("fullness").cast("bigint").alias("value"))
-    latest_parts = served.filter(latest).select("message_id", F.lit(0).alias("part"), F.lit("latest").alias("report"))
-    latest_out = latest_parts.join(latest_rows_, "report", "inner").select(
-        "message_id", "part", "report", *nulls("day", "time"), "name", "value", F.lit("ok").alias("status"))
-
-    days = served.filter(average).select("message_id", F.col("time").alias("__raw_time"),
-                                         F.posexplode("days").alias("__pos", "__raw_day"))
-    days = days.select("message_id", (F.col("__pos") + 1).cast("int").alias("part"), F.lit("average").alias("report"),
-                       T.normalize_day(F.col("__raw_day")).alias("day"), T.normalize_time(F.col("__raw_time")).alias("time"))
-    bad = F.when(F.col("day") == T.INVALID_DAY, "invalid_day").when(F.col("time") == T.INVALID_TIME, "invalid_time")
-    days = days.withColumn("__bad", bad)
-    invalid = days.filter(F.col("__bad").isNotNull()).select(
-        "message_id", "part", "report", "day", "time", *nulls("name", "value"), F.col("__bad").alias("status"))
-    valid = days.filter(F.col("__bad").isNull())
-    answers = weekday_answers(valid, readings)
-    average_out = valid.join(answers, ["day", "time"], "inner").select(
-        "message_id", "part", "report", "day", "time", "name", "value", F.lit("ok").alias("status"))
-    return heads.select(*cols).unionByName(latest_out.select(*cols)).unionByName(invalid.select(*cols)) \
-        .unionByName(average_out.select(*cols))
+    def part(n, report, day, tm) -> Column:
+        return F.struct(F.lit(n).cast("int").alias("part") if not isinstance(n, Column) else n.cast("int").alias("part"),
+                        F.lit(report).cast("string").alias("report"), day.cast("string").alias("day"),
+                        tm.cast("string").alias("time"))
+
+    none = F.lit(None)
+    only_head = F.array(part(None, None, none, none))
+    latest_part = F.array(part(0, "latest", none, none))
+    no_parts = F.array().cast("array<struct<part:int,report:string,day:string,time:string>>")
+    day_parts = F.transform("days", lambda d, i: part(i + 1, "average", T.normalize_day(d), T.normalize_time(time)))
+    parts = F.when(head.isNotNull(), only_head).otherwise(
+        F.concat(F.when(latest, latest_part).otherwise(no_parts), F.when(average, day_parts).otherwise(no_parts)))
+    exploded = requests.select("message_id", head.alias("__head"), F.explode(parts).alias("p"))
+    status = (F.when(F.col("__head").isNotNull(), F.col("__head"))
+              .when(F.col("p.day") == T.INVALID_DAY, "invalid_day")
+              .when(F.col("p.time") == T.INVALID_TIME, "invalid_time").otherwise("ok"))
+    return exploded.select("message_id", "p.part", "p.report", "p.day", "p.time", status.alias("status"))
+
+
+def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Answer every decoded request: the latest garage report (part 0) and one weekday
+    average per requested day (parts 1..n), with a status per part.
+
+    All requests are served by one equi-join of their parts with the answers, keyed by
+    (report, day, time): the latest report once, and the weekday report once per distinct
+    requested (day, time)."""
+    cols = ["message_id", "part", "report", "day", "time", "name", "value", "status"]
+    parts = request_parts(requests)
+    unserved = parts.filter(F.col("status") != "ok").select(
+        "message_id", "part", "report", "day", "time", F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("bigint").alias("value"), "status")
+    wanted = parts.filter(F.col("status") == "ok")
+    latest_answers = latest_rows(readings.withColumn("name", F.rtrim("name")), GARAGE).select(
+        F.lit("latest").alias("report"), F.lit("").alias("__day"), F.lit("").alias("__time"), "name",
+        F.col("fullness").cast("bigint").alias("value"))
+    day_answers = weekday_answers(wanted.filter(F.col("report") == "average"), readings).select(
+        F.lit("average").alias("report"), F.col("day").alias("__day"), F.col("time").alias("__time"), "name", "value")
+    answers = latest_answers.unionByName(day_answers)
+    keyed = wanted.withColumn("__day", F.coalesce("day", F.lit(""))).withColumn("__time", F.coalesce("time", F.lit("")))
+    served = keyed.join(answers, ["report", "__day", "__time"], "inner").select(*cols[:-1], "status")
+    return unserved.select(*cols).unionByName(served.select(*cols))
 
 
 def decode_locations(completions: DataFrame) -> DataFrame:
