@@ -85,7 +85,7 @@ def slot_means(readings: DataFrame) -> DataFrame:
         F.avg("fullness").alias("actual"))
 
 
-def _with_fallback(pred: DataFrame, targets: DataFrame, garage_means: DataFrame, keys: list[str]) -> DataFrame:
+def _with_fallback(pred: DataFrame, targets: DataFrame, garage_means: DataFrame) -> DataFrame:
     t = targets.withColumn("dow", weekday_index(F.col("slot_start"))).withColumn("hh", half_hour(F.col("slot_start")))
     return (t.join(pred, ["name", "dow", "hh"], "left").join(garage_means, "name", "left")
             .withColumn("predicted_fullness", F.coalesce(F.col("pred"), F.col("garage_mean"))))
@@ -104,7 +104,7 @@ def occupancy_forecast(readings: DataFrame, train_end: datetime | str, horizon_s
 
     fit_means = fit.groupBy("name").agg(F.avg("fullness").alias("garage_mean"))
     candidates = smoothed_profile(fit, BANDWIDTHS, DAY_TYPE_WEIGHTS)
-    scored = _with_fallback(candidates, held, fit_means, []).filter(F.col("predicted_fullness").isNotNull())
+    scored = _with_fallback(candidates, held, fit_means).filter(F.col("predicted_fullness").isNotNull())
     errors = scored.groupBy("sigma", "alpha").agg(F.avg(F.abs(F.col("predicted_fullness") - F.col("actual"))).alias("mae"))
     best = errors.orderBy("mae", "sigma", "alpha").first()
     sigma, alpha = (best["sigma"], best["alpha"]) if best is not None else (BANDWIDTHS[1], DAY_TYPE_WEIGHTS[2])
@@ -114,7 +114,7 @@ def occupancy_forecast(readings: DataFrame, train_end: datetime | str, horizon_s
     start, end = tf.ntz(horizon_start), tf.ntz(horizon_end)
     grid = garage_means.select("name", "garage_mean", F.explode(
         F.sequence(start, end, F.expr("INTERVAL 30 MINUTES"))).alias("slot_start"))
-    out = _with_fallback(model, grid.drop("garage_mean"), garage_means, [])
+    out = _with_fallback(model, grid.drop("garage_mean"), garage_means)
     return out.select("name", F.col("slot_start").cast("timestamp_ntz").alias("slot_start"),
                       F.col("predicted_fullness").cast("double").alias("predicted_fullness"))
 
@@ -125,7 +125,7 @@ def baseline_forecast(readings: DataFrame, train_end: datetime | str, targets: D
     cells = r.groupBy("name", weekday_index(F.col("time")).alias("dow"), half_hour(F.col("time")).alias("hh")) \
         .agg(F.avg("fullness").alias("pred"))
     means = r.groupBy("name").agg(F.avg("fullness").alias("garage_mean"))
-    return _with_fallback(cells, targets, means, [])
+    return _with_fallback(cells, targets, means)
 
 
 def screening_pipeline(num_features: int = 1 << 16) -> Pipeline:
