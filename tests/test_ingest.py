@@ -222,3 +222,68 @@ def test_shuttle_ingest_numbers_changes(spark, odd):
     assert [r.seq for r in rows] == list(range(max_seq + 1, max_seq + 1 + len(rows)))
     assert run.inserted == len(rows) > 0
     assert all(r.rounded_time_to_departure == (r.time_to_departure // 5) * 5 for r in rows)
+
+
+class _ShuttleParser(HTMLParser):
+    """Independent reading of a stop page with the standard-library HTML parser."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.h2 = self.li = self.info = None
+        self._in = None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag == "h2" and self.h2 is None:
+            self.h2, self._in = "", "h2"
+        elif tag == "li" and "eta-route" in (a.get("class") or "").split() and self.li is None:
+            self.li, self._in = "", "li"
+        elif tag == "p" and a.get("id") == "infobox" and self.info is None:
+            self.info, self._in = "", "info"
+
+    def handle_endtag(self, tag):
+        if (tag, self._in) in (("h2", "h2"), ("li", "li"), ("p", "info")):
+            self._in = None
+
+    def handle_data(self, data):
+        if self._in == "h2":
+            self.h2 += data
+        elif self._in == "li":
+            self.li += data
+        elif self._in == "info":
+            self.info += data
+
+
+def _expected_poll(html: str):
+    p = _ShuttleParser()
+    p.feed(html)
+    p.close()
+    if p.h2 is None or not p.h2.startswith("Next departures for "):
+        return None
+    if p.li is None:
+        eta = -1
+    else:
+        low = p.li.lower()
+        m = re.search(r"(\d+) minutes", low)
+        eta = -1 if "no etas currently available" in low else 0 if "now" in low else int(m[1]) if m else None
+    t = None
+    m = re.search(r"[A-Z][a-z]{2} ([A-Z][a-z]{2}) (\d{1,2}) (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) GMT([+-])(\d{2})(\d{2})",
+                  p.info or "")
+    if m:
+        from zoneinfo import ZoneInfo
+        month = dt.datetime.strptime(m[1], "%b").month
+        sign = 1 if m[7] == "+" else -1
+        tz = dt.timezone(sign * dt.timedelta(hours=int(m[8]), minutes=int(m[9])))
+        aware = dt.datetime(int(m[3]), month, int(m[2]), int(m[4]), int(m[5]), int(m[6]), tzinfo=tz)
+        t = aware.astimezone(ZoneInfo("America/Los_Angeles")).replace(tzinfo=None)
+    return p.h2[len("Next departures for "):].strip(), eta, t
+
+
+def test_shuttle_extraction_matches_an_html_parser(spark, medium, odd):
+    for base in (medium, odd):
+        pages = duckdb.connect().execute(f"SELECT DISTINCT page_id, seq, url, html FROM '{base}/raw_pages.parquet' "
+                                         "WHERE status BETWEEN 200 AND 399 AND html IS NOT NULL").fetchall()
+        want = sorted(((pid, seq, url) + e for pid, seq, url, h in pages
+                       for e in [_expected_poll(h)] if e is not None), key=repr)
+        got = rows_of_spark(P.extract_shuttle_polls(spark, base))
+        assert got == want
