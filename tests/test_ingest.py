@@ -287,3 +287,14 @@ def test_shuttle_extraction_matches_an_html_parser(spark, medium, odd):
                        for e in [_expected_poll(h)] if e is not None), key=repr)
         got = rows_of_spark(P.extract_shuttle_polls(spark, base))
         assert got == want
+
+
+def test_page_files_scan(spark, tmp_path):
+    from parkstream.sources.pages import scan_page_files
+    (tmp_path / "a.html").write_text(GARAGE_PAGE, encoding="utf-8")
+    (tmp_path / "b.html").write_bytes(b"<h2>\xff\xfe broken</h2>")  # deliberately invalid UTF-8, made up for the test
+    pages = scan_page_files(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [p.seq for p in pages] == [1, 2]
+    by_name = {p.url.rsplit("/", 1)[1]: p for p in pages}
+    assert by_name["a.html"].html == GARAGE_PAGE and by_name["b.html"].html is None
+    assert X.extract_garage_readings(scan_page_files(spark, str(tmp_path))).count() == 3
