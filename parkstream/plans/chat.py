@@ -17,7 +17,7 @@ from parkstream.operators import questions as Q
 from parkstream.functions.text import clean_question
 from parkstream.operators.reports import render_text_table
 from parkstream.plans.reports import GARAGE_AS_OF
-from parkstream.session import new_work_dir
+from parkstream.session import checkpoint_root, new_work_dir
 from parkstream.sources.tables import read_table
 
 # Prompt templates of the final answering stage; '{question}', '{schedule}' and '{now}' are
@@ -97,15 +97,23 @@ def place_grid_coordinates(spark: SparkSession, base: str) -> DataFrame:
     return PL.grid_coordinates(read_table(spark, base, "places"), read_table(spark, base, "facilities"))
 
 
+def _matched_once(matches: DataFrame) -> DataFrame:
+    """The match table (one row per distinct location string) written once to the checkpoint
+    folder: it is read by several branches, and each branch would otherwise re-evaluate the
+    edit distances for every field it uses."""
+    checkpoint_root(matches.sparkSession)
+    return matches.checkpoint(eager=True)
+
+
 def facility_distances(spark: SparkSession, base: str) -> DataFrame:
-    matches = match_places(spark, base).filter(F.col("place").isNotNull())
+    matches = _matched_once(match_places(spark, base)).filter(F.col("place").isNotNull())
     return PL.facility_distances(matches, read_table(spark, base, "places"), read_table(spark, base, "facilities"))
 
 
 def nearest_facilities(spark: SparkSession, base: str) -> DataFrame:
     mentions = Q.decode_locations(_completions(spark, base))
     places, facilities = read_table(spark, base, "places"), read_table(spark, base, "facilities")
-    matches = PL.match_places(mentions, places, "location")
+    matches = _matched_once(PL.match_places(mentions, places, "location"))
     distances = PL.facility_distances(matches.filter(F.col("place").isNotNull()), places, facilities)
     return PL.nearest_facilities(mentions, matches, distances)
 
