@@ -14,7 +14,7 @@ from parkstream.operators import messages as M
 from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
 from parkstream.schemas import PROFILES
-from parkstream.session import new_work_dir
+from parkstream.session import checkpoint_root, new_work_dir
 from parkstream.sources.sinks import write_snapshot
 from parkstream.sources.tables import read_table
 
@@ -67,8 +67,11 @@ def rejected_questions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strike_counting(spark: SparkSession, base: str) -> DataFrame:
-    """Running strike count and refusal text of every rejected question."""
-    return PR.strike_counts(rejected_questions(spark, base))
+    """Running strike count and refusal text of every rejected question. The rejected
+    questions are written once to the checkpoint folder, since the ordered scans read them
+    several times."""
+    checkpoint_root(spark)
+    return PR.strike_counts(rejected_questions(spark, base).checkpoint(eager=True))
 
 
 def store_strikes(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,7 @@ from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
 from parkstream.schemas import TABLES
 from parkstream.session import local_path
+from parkstream.sources.sinks import latest_version, publish_version, read_version
 from parkstream.sources.tables import table_path
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
@@ -155,20 +156,17 @@ def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, che
 
 def _snapshot_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict | None, mode: str = "complete"
                    ) -> StreamingQuery:
-    """Each micro-batch's result written to ``root/v=<batch id>`` (overwritten on a retried
-    batch, so the publish is idempotent); the newest version is the current state."""
+    """Each micro-batch's result published as version <batch id> of ``root`` (rewritten on a
+    retried batch, so the publish is idempotent); the newest version is the current state."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        publish_version(batch, root, batch_id)
     w = df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
 def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published version of a snapshot sink; the partition filter prunes the
-    older versions before they are read."""
-    all_versions = spark.read.parquet(root)
-    newest = all_versions.select(F.max("v")).scalar()
-    return all_versions.filter(F.col("v") == newest).drop("v")
+    """The newest published version of a snapshot sink (found from its marker files)."""
+    return read_version(spark, root, latest_version(spark, root))
 
 
 def latest_state_stream(readings: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
@@ -268,27 +266,17 @@ def profile_upsert_stream(writes: DataFrame, root: str, checkpoint: str, key: by
                             F.when(F.col("op") == "upsert", PR.encrypt(F.col("username"), key)).alias("username"),
                             F.when(F.col("op") == "upsert", PR.encrypt(schedule, key)).alias("schedule"),
                             F.col("written_at").alias("dateadded"), strikes.cast("int").alias("strikes"))
-        current = _versions_before(spark, state_root, batch_id)
+        previous = latest_version(spark, state_root, before=batch_id)
+        current = None if previous is None else read_version(spark, state_root, previous)
         merged = incoming if current is None else current.unionByName(incoming)
         latest = merged.groupBy("username_hashed").agg(
             F.max_by(F.struct("seq", "op", "username", "schedule", "dateadded", "strikes"), F.col("seq")).alias("r"))
-        latest.select("username_hashed", "r.*").write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
+        publish_version(latest.select("username_hashed", "r.*"), state_root, batch_id)
 
     w = writes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return StreamRun([_trigger(w, trigger).start()], {"state": state_root})
 
 
-def _versions_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest version published by an earlier batch, or None before the first one."""
-    if batch_id == 0:
-        return None
-    versions = spark.read.parquet(root).filter(F.col("v") < batch_id)
-    newest = versions.select(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col("v") == newest).drop("v")
-
-
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The published profile snapshot of ``profile_upsert_stream`` (tombstones removed)."""
     state = read_current_snapshot(spark, f"{root}/state")
