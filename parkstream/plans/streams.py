@@ -24,14 +24,14 @@ def garage_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     run = S.garage_ingest_stream(S.table_stream(spark, base, "raw_pages"), read_table(spark, base, "garage_readings"),
                                  out, out + "-rejects", ck, ONCE)
     run.wait()
-    return spark.read.schema(S.GARAGE_OUT).parquet(out)
+    return S.read_stream_output(spark, out, S.GARAGE_OUT)
 
 
 def shuttle_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _dirs(spark, "shuttle-changes-stream")
     run = S.shuttle_changes_stream(S.table_stream(spark, base, "raw_pages"), out, out + "-rejects", ck, ONCE)
     run.wait()
-    return spark.read.parquet(out)
+    return S.read_stream_output(spark, out, S.SHUTTLE_OUT)
 
 
 def latest_state_stream(spark: SparkSession, base: str) -> DataFrame:

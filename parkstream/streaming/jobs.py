@@ -71,85 +71,125 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None)
 
 # ---------------------------------------------------------------- garage ingest
 
-GARAGE_OUT = ("page_id long, position int, name string, address string, fullness int, time timestamp_ntz")
+GARAGE_OUT = "page_id long, position int, name string, address string, fullness int, time timestamp_ntz"
+GARAGE_REJECT_OUT = "page_id long, position int, missing string"
+GARAGE_ROUTED = ("kind string, page_id long, position int, name string, address string, fullness int, "
+                 "time timestamp_ntz, missing string")
 GARAGE_STATE = "high_water timestamp_ntz"
 
 
 def _garage_high_water(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accept a garage's readings, in page seq then position order, whose time is strictly
-    after the high-water mark; every row (accepted or not) raises the mark. Vectorised: the
-    mark before each row is the running maximum of the earlier rows and the stored mark."""
+    """One garage's candidate rows of a micro-batch. Rows missing a field are rejects; valid
+    rows, in page seq then position order, are accepted when their time is strictly after the
+    high-water mark, and every valid row raises the mark. Vectorised: the mark before each row
+    is the running maximum of the earlier rows and the stored mark."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "position"], kind="stable")
+    valid = rows[rows["valid"].astype(bool)]
+    rejects = rows[~rows["valid"].astype(bool)].assign(kind="reject")
     start = state.get[0] if state.exists else rows["stored_max"].iloc[0]
-    floor = np.int64(pd.Timestamp(start).value) if start is not None and not pd.isna(start) else np.iinfo(np.int64).min
-    t = rows["time"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    before = np.maximum(np.concatenate(([floor], np.maximum.accumulate(t)[:-1])), floor)
-    keep = t > before
-    high = max(floor, t.max())
-    state.update((pd.Timestamp(high).to_pydatetime() if high != np.iinfo(np.int64).min else None,))
-    yield rows[keep][["page_id", "position", "name", "address", "fullness", "time"]]
+    low = np.iinfo(np.int64).min
+    floor = np.int64(pd.Timestamp(start).value) if start is not None and not pd.isna(start) else low
+    if len(valid):
+        t = valid["time"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+        before = np.maximum(np.concatenate(([floor], np.maximum.accumulate(t)[:-1])), floor)
+        accepted = valid[t > before].assign(kind="accepted")
+        floor = max(floor, t.max())
+    else:
+        accepted = valid.assign(kind="accepted")
+    state.update((pd.Timestamp(floor).to_pydatetime() if floor != low else None,))
+    cols = ["kind", "page_id", "position", "name", "address", "fullness", "time", "missing"]
+    yield pd.concat([accepted, rejects], ignore_index=True)[cols]
+
+
+def _route(out_dir: str, rejects_dir: str, accepted_cols: list[str], reject_cols: list[str]):
+    """foreachBatch sink writing accepted rows and rejects of a batch to ``<dir>/batch-<id>``;
+    the batch is persisted so the stateful plan runs once, and a retried batch rewrites the
+    same folders."""
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.filter(F.col("kind") == "accepted").select(*accepted_cols) \
+            .write.mode("overwrite").parquet(f"{out_dir}/batch-{batch_id}")
+        batch.filter(F.col("kind") == "reject").select(*reject_cols) \
+            .write.mode("overwrite").parquet(f"{rejects_dir}/batch-{batch_id}")
+        batch.unpersist()
+    return route
+
+
+def read_stream_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Every batch folder a routed stream has written (empty before the first batch)."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(f"{folder}/batch-*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def garage_ingest_stream(pages: DataFrame, stored: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamRun:
-    """Landed pages as a stream: readings extracted per page, rows missing a field to the
-    rejects sink, and a per-garage high-water mark (seeded from stored history, no grace
-    period, no global watermark) deciding which readings are appended."""
-    rows = X.garage_page_rows(X.accepted(pages))
-    valid = rows.filter(F.col("valid")).withColumn("name", F.rtrim("name"))
-    seeded = valid.join(I.stored_high_water(stored).withColumnRenamed("__stored_max", "stored_max"), "name", "left")
-    accepted = seeded.groupBy("name").applyInPandasWithState(
-        _garage_high_water, GARAGE_OUT, GARAGE_STATE, "append", GroupStateTimeout.NoTimeout)
-    rejects = X.missing_fields(rows.filter(~F.col("valid"))).select("page_id", "position", "missing")
-    q1 = _file_sink(accepted, out_dir, f"{checkpoint}/accepted", trigger)
-    q2 = _file_sink(rejects, rejects_dir, f"{checkpoint}/rejects", trigger)
-    return StreamRun([q1, q2], {"accepted": out_dir, "rejects": rejects_dir})
+    """Landed pages as a stream, read and parsed once per micro-batch: readings extracted per
+    page, rows missing a field to the rejects folder, and a per-garage high-water mark (seeded
+    from stored history, no grace period, no global watermark) deciding which readings are
+    appended."""
+    rows = X.missing_fields(X.garage_page_rows(X.accepted(pages))).withColumn("name", F.rtrim("name"))
+    seeded = rows.join(I.stored_high_water(stored).withColumnRenamed("__stored_max", "stored_max"), "name", "left")
+    routed = seeded.groupBy("name").applyInPandasWithState(
+        _garage_high_water, GARAGE_ROUTED, GARAGE_STATE, "append", GroupStateTimeout.NoTimeout)
+    sink = _route(out_dir, rejects_dir, ["page_id", "position", "name", "address", "fullness", "time"],
+                  ["page_id", "position", "missing"])
+    w = routed.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return StreamRun([_trigger(w, trigger).start()], {"accepted": out_dir, "rejects": rejects_dir})
 
 
 # ---------------------------------------------------------------- shuttle changes
 
-SHUTTLE_OUT = ("page_id long, stop_url string, stop_name string, time_to_departure int, updated_at timestamp_ntz")
+SHUTTLE_OUT = ("page_id long, stop_url string, stop_name string, time_to_departure int, updated_at timestamp_ntz, "
+               "day_of_week string, hour_of_day int, rounded_time_to_departure int")
+SHUTTLE_REJECT_OUT = "page_id long, seq long, stop_url string, missing string"
+SHUTTLE_ROUTED = ("kind string, page_id long, seq long, stop_url string, stop_name string, time_to_departure int, "
+                  "updated_at timestamp_ntz")
 SHUTTLE_STATE = "prev int, last_readable int, last_seq long"
 
 
 def _shuttle_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Carry the last readable ETA forward and apply the change rule to one stop's polls, in
-    seq order, continuing from the stop's state. Copies of an earlier landing (seq not after
-    the last one seen) are skipped."""
+    """One stop's polls of a micro-batch: polls without a readable time are rejects; the rest,
+    in seq order and continuing from the stop's state, get the last readable ETA carried
+    forward and the change rule applied. Copies of an earlier landing (seq not after the last
+    one seen) are skipped."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "page_id"], kind="stable")
     rows = rows.drop_duplicates(subset=["page_id"])
+    cols = ["kind", "page_id", "seq", "stop_url", "stop_name", "time_to_departure", "updated_at"]
+    rejects = rows[rows["updated_at"].isna()].assign(kind="reject")
+    polls = rows[rows["updated_at"].notna()]
     prev0, last0, last_seq = state.get if state.exists else (I.FIRST_PREVIOUS_ETA, I.INITIAL_ETA, None)
     if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    cols = ["page_id", "stop_url", "stop_name", "time_to_departure", "updated_at"]
-    if rows.empty:
+        polls = polls[polls["seq"] > last_seq]
+    if polls.empty:
         state.update((int(prev0), int(last0), last_seq))
-        yield pd.DataFrame(columns=cols)
+        yield rejects[cols]
         return
-    eta = rows["time_to_departure"].astype("float64")
-    filled = eta.ffill().fillna(float(last0)).to_numpy()
+    filled = polls["time_to_departure"].astype("float64").ffill().fillna(float(last0)).to_numpy()
     prev = np.concatenate(([float(prev0)], filled[:-1]))
     changed = ((filled - prev > I.ETA_JUMP) & (filled != 0)) | ((filled == -1) & (prev != -1))
-    out = rows.assign(time_to_departure=filled.astype("int64"))[changed][cols]
-    state.update((int(filled[-1]), int(filled[-1]), int(rows["seq"].iloc[-1])))
-    yield out
+    out = polls.assign(time_to_departure=filled.astype("int64"), kind="accepted")[changed]
+    state.update((int(filled[-1]), int(filled[-1]), int(polls["seq"].iloc[-1])))
+    yield pd.concat([out, rejects], ignore_index=True)[cols]
 
 
 def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamRun:
-    """Stop pages as a stream: one poll per page, pages without a readable time to the rejects
-    sink, and per-stop state (previous ETA, last readable ETA) deciding the appended changes,
-    enriched with weekday, hour and 5-minute bucket."""
+    """Stop pages as a stream, read and parsed once per micro-batch: one poll per page, pages
+    without a readable time to the rejects folder, and per-stop state (previous ETA, last
+    readable ETA) deciding the appended changes, enriched with weekday, hour and 5-minute
+    bucket."""
     polls = X.shuttle_page_rows(X.accepted(pages))
-    timed = polls.filter(F.col("updated_at").isNotNull())
-    changes = timed.groupBy("stop_url").applyInPandasWithState(
-        _shuttle_changes, SHUTTLE_OUT, SHUTTLE_STATE, "append", GroupStateTimeout.NoTimeout)
-    enriched = I.enrich_events(changes)
-    rejects = polls.filter(F.col("updated_at").isNull()).select("page_id", "seq", "stop_url",
-                                                                 F.lit("updated_at").alias("missing"))
-    q1 = _file_sink(enriched, out_dir, f"{checkpoint}/changes", trigger)
-    q2 = _file_sink(rejects, rejects_dir, f"{checkpoint}/rejects", trigger)
-    return StreamRun([q1, q2], {"changes": out_dir, "rejects": rejects_dir})
+    routed = polls.groupBy("stop_url").applyInPandasWithState(
+        _shuttle_changes, SHUTTLE_ROUTED, SHUTTLE_STATE, "append", GroupStateTimeout.NoTimeout)
+    enriched = I.enrich_events(routed).withColumn("missing", F.lit("updated_at"))
+    sink = _route(out_dir, rejects_dir, ["page_id", "stop_url", "stop_name", "time_to_departure", "updated_at",
+                                         "day_of_week", "hour_of_day", "rounded_time_to_departure"],
+                  ["page_id", "seq", "stop_url", "missing"])
+    w = enriched.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return StreamRun([_trigger(w, trigger).start()], {"changes": out_dir, "rejects": rejects_dir})
 
 
 # ---------------------------------------------------------------- state snapshots
@@ -293,4 +333,5 @@ def completion_archive_stream(completions: DataFrame, out_dir: str, checkpoint:
 
 __all__ = ["table_stream", "folder_stream", "garage_ingest_stream", "shuttle_changes_stream", "latest_state_stream",
            "occupancy_quarter_hours_stream", "crowded_alert_stream", "message_routing_stream",
-           "profile_upsert_stream", "completion_archive_stream", "current_profiles", "read_current_snapshot"]
+           "profile_upsert_stream", "completion_archive_stream", "current_profiles", "read_current_snapshot",
+           "read_stream_output"]

@@ -46,7 +46,9 @@ def test_garage_ingest_stream_cut_and_restart(spark, odd):
                            f"{d}/ck", {"once": True}).wait()
     S.garage_ingest_stream(S.folder_stream(spark, f"{d}/in", "raw_pages", 1), stored, f"{d}/out", f"{d}/rej",
                            f"{d}/ck", ONCE).wait()
-    assert rows_of_spark(spark.read.schema(S.GARAGE_OUT).parquet(f"{d}/out")) == want
+    assert rows_of_spark(S.read_stream_output(spark, f"{d}/out", S.GARAGE_OUT)) == want
+    rejects = S.read_stream_output(spark, f"{d}/rej", S.GARAGE_REJECT_OUT)
+    assert rejects.count() == ING.X.extract_garage_readings(read_table(spark, odd, "raw_pages")).filter("not valid").count()
 
 
 def test_shuttle_changes_stream_cut(spark, odd):
@@ -63,7 +65,7 @@ def test_shuttle_changes_stream_cut(spark, odd):
     _cut(odd, "raw_pages", "seq", 6, f"{d}/in")
     S.shuttle_changes_stream(S.folder_stream(spark, f"{d}/in", "raw_pages", 1), f"{d}/out", f"{d}/rej", f"{d}/ck",
                              ONCE).wait()
-    got = spark.read.parquet(f"{d}/out").select(*[
+    got = S.read_stream_output(spark, f"{d}/out", S.SHUTTLE_OUT).select(*[
         "page_id", "stop_url", "stop_name", "time_to_departure", "updated_at", "day_of_week", "hour_of_day",
         "rounded_time_to_departure"])
     assert rows_of_spark(got) == want
