@@ -294,3 +294,7 @@ def approx_daily_askers(spark: SparkSession, base: str, rsd: float = 0.005) -> D
     qs = M.routed(_messages(spark, base), "question")
     return qs.groupBy(F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_questions"), F.approx_count_distinct("user_id", rsd).alias("n_askers"))
+
+ARCHIVE_COMPLETIONS_SQL = """
+SELECT message_id, stage, prompt, response FROM completions WHERE stage IN ('ok', 'commands', 'final')
+"""

@@ -19,7 +19,9 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, structs_as_dicts: bool = False):
+    """A comparable form of a value. Spark returns structs as Rows and maps as dicts; DuckDB
+    returns structs as dicts in field order (``structs_as_dicts``)."""
     if v is None:
         return None
     if isinstance(v, float):
@@ -27,8 +29,10 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, structs_as_dicts) for x in v)
     if isinstance(v, dict):
+        if structs_as_dicts:
+            return tuple(norm(x, structs_as_dicts) for x in v.values())
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
@@ -44,7 +48,7 @@ def rows_of_spark(df) -> list:
 
 
 def rows_of_duck(base: str, sql: str) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in duck(base).execute(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(x, True) for x in r) for r in duck(base).execute(sql).fetchall()), key=repr)
 
 
 def assert_same(df, base: str, sql: str) -> None:
