@@ -53,18 +53,37 @@ def trend_comparison(readings: DataFrame, as_of: datetime | str) -> DataFrame:
                       (F.col("latest") - F.col("last_week_avg")).alias("delta_last_week"))
 
 
+def episodes(df: DataFrame, key: str, time_col: str, id_col: str, in_episode: Column,
+             block: Column | None = None) -> DataFrame:
+    """Maximal runs of consecutive rows of a key (by time, then id) for which ``in_episode``
+    holds: key, first id, start and end time, row count and length in minutes. A run starts
+    where the previous row is outside an episode; each row in a run finds its start with a
+    carried 'last start' scan, so no key is gathered in one task."""
+    block = block if block is not None else time_block(time_col)
+    r = df.select(F.col(key), F.col(id_col), F.col(time_col), in_episode.alias("__in"))
+    r = with_previous(r, [key], [time_col, id_col], block, ["__in"])
+    starts = F.col("__in") & (~F.col("prev__exists") | ~F.col("prev___in"))
+    r = r.withColumn("__start", F.when(starts, F.struct(F.col(id_col).alias("id"))))
+    r = keyed_scan(r, [key], [time_col, id_col], block, [Scan("__episode", "last", F.col("__start"), inclusive=True)])
+    return (r.filter(F.col("__in")).groupBy(key, F.col("__episode")["id"].alias("first_id"))
+            .agg(F.min(time_col).alias("start_time"), F.max(time_col).alias("end_time"),
+                 F.count(F.lit(1)).alias("n_events"))
+            .withColumn("minutes", _minutes_between(F.col("end_time"), F.col("start_time"))))
+
+
 def full_episodes(readings: DataFrame, block: Column | None = None) -> DataFrame:
     """Maximal runs of consecutive readings (by time, then id) at or above 100 percent."""
-    block = block if block is not None else time_block("time")
-    r = trimmed(readings).select("id", "name", "time", "fullness")
-    r = with_previous(r, ["name"], ["time", "id"], block, ["fullness"])
-    full = F.col("fullness") >= FULL_AT
-    starts = full & (~F.col("prev__exists") | (F.col("prev_fullness") < FULL_AT))
-    r = r.withColumn("__start", F.when(starts, F.struct(F.col("id").alias("id"), F.col("time").alias("time"))))
-    r = keyed_scan(r, ["name"], ["time", "id"], block, [Scan("__episode", "last", F.col("__start"), inclusive=True)])
-    return (r.filter(full).groupBy("name", F.col("__episode")["id"].alias("first_id"))
-            .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count(F.lit(1)).alias("n_readings"))
-            .withColumn("minutes", _minutes_between(F.col("end_time"), F.col("start_time"))))
+    r = trimmed(readings)
+    return episodes(r, "name", "time", "id", F.col("fullness") >= FULL_AT, block) \
+        .withColumnRenamed("n_events", "n_readings")
+
+
+def shuttle_service_gaps(events: DataFrame, block: Column | None = None) -> DataFrame:
+    """Stretches of consecutive logged events of a stop (by time, then seq) reporting no
+    service (-1): stop, first seq, start and end time, events and minutes."""
+    e = trimmed(events, "stop_name")
+    return episodes(e, "stop_name", "updated_at", "seq", F.col("time_to_departure") == -1, block) \
+        .withColumnRenamed("first_id", "first_seq")
 
 
 def daily_time_to_crowded(readings: DataFrame) -> DataFrame:

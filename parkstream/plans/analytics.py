@@ -21,6 +21,11 @@ def full_episodes(spark: SparkSession, base: str) -> DataFrame:
     return A.full_episodes(read_table(spark, base, "garage_readings"))
 
 
+def shuttle_service_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches in which a stop's logged ETAs report no service."""
+    return A.shuttle_service_gaps(read_table(spark, base, "shuttle_events"))
+
+
 def daily_time_to_crowded(spark: SparkSession, base: str) -> DataFrame:
     return A.daily_time_to_crowded(read_table(spark, base, "garage_readings"))
 
@@ -120,3 +125,15 @@ SELECT rtrim(stop_name) AS stop_name, day_of_week, hour_of_day, count(*) AS n_ev
        avg(CASE WHEN time_to_departure = -1 THEN 1.0 ELSE 0.0 END) AS unavailable_share
 FROM shuttle_events GROUP BY 1, 2, 3
 """
+
+SHUTTLE_SERVICE_GAPS_SQL = """
+WITH e AS (SELECT rtrim(stop_name) AS stop_name, seq, updated_at, time_to_departure = -1 AS f,
+                  lag(time_to_departure = -1) OVER (PARTITION BY rtrim(stop_name) ORDER BY updated_at, seq) AS pf
+           FROM shuttle_events),
+s AS (SELECT *, sum(CASE WHEN f AND (pf IS NULL OR NOT pf) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY stop_name ORDER BY updated_at, seq) AS ep FROM e)
+SELECT stop_name, arg_min(seq, (updated_at, seq)) AS first_seq, min(updated_at) AS start_time,
+       max(updated_at) AS end_time, count(*) AS n_events,
+       (epoch(max(updated_at)) - epoch(min(updated_at))) / 60.0 AS minutes
+FROM s WHERE f GROUP BY stop_name, ep
+"""

@@ -17,6 +17,7 @@ SQL_CASES = [
     (P.reading_jumps, P.READING_JUMPS_SQL),
     (P.stored_reading_repeats, P.STORED_READING_REPEATS_SQL),
     (P.eta_weekday_hour_profile, P.ETA_WEEKDAY_HOUR_PROFILE_SQL),
+    (P.shuttle_service_gaps, P.SHUTTLE_SERVICE_GAPS_SQL),
 ]
 
 
