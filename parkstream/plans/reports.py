@@ -1,7 +1,7 @@
 """Report jobs over the stored garage and shuttle series, each a function of (spark, base)
 where ``base`` is the folder holding the tables. Default parameters are the report times the
 jobs are normally run for; the SQL constants state the same results for DuckDB and serve as
-reference checks in the tests."""
+result checks in the tests."""
 
 from __future__ import annotations
 
