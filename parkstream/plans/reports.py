@@ -85,8 +85,9 @@ def render_text_tables(spark: SparkSession, base: str, day: str = GARAGE_DAY, ti
 
 
 def adhoc_sql_report(spark: SparkSession, base: str, sql: str | None = None) -> DataFrame:
-    """A trusted caller's SQL over the stored garage and shuttle tables, as one text column
-    ``parking_info`` (each row's values joined by ', ')."""
+    """A trusted caller's SQL over the stored garage and shuttle tables (keys right-trimmed),
+    as the lines of one text report: ``line_no`` in the statement's row order and
+    ``parking_info``, the row's own column of that name or its values joined by ', '."""
     from parkstream.operators.adhoc import run_sql_report
     sql = sql or ADHOC_DEFAULT_SQL
     views = {"garage_readings": scan_series(spark, base, GARAGE),
