@@ -155,38 +155,46 @@ def decode_locations(completions: DataFrame) -> DataFrame:
         "message_id", (F.col("pos") + 1).cast("int").alias("position"), "location")
 
 
-def result_texts(served: DataFrame, nearest: DataFrame) -> DataFrame:
+def result_texts(served: DataFrame, mentions: DataFrame, ranked_distances: DataFrame) -> DataFrame:
     """Per question and part, one text block: report tables for served parts (latest first,
-    then days as requested), then one distance table per mentioned place."""
+    then days as requested), then one distance table per mentioned place.
+
+    Every distinct table is rendered once: a report table per (report, day, time) and a
+    distance table body per place (at most the places table). Questions and mentions then
+    pick theirs up by an equi-join, and only the per-mention caption is added row by row.
+    ``mentions`` holds message_id, position, location and the matched place."""
     ok = served.filter(F.col("status") == "ok")
-    value_text = F.when(F.col("report") == "latest", F.concat(F.col("value").cast("string"), F.lit("%"))) \
-        .otherwise(F.concat(F.col("value").cast("string"), F.lit("%")))
-    rows = ok.select("message_id", "part", "report", "day", "time",
-                     F.when(F.col("name").isNull(), "total").otherwise("data").alias("row_kind"),
-                     "name", value_text.alias("fullness"))
-    captions = ok.groupBy("message_id", "part").agg(F.first("report").alias("report"), F.first("day").alias("day"),
-                                                     F.first("time").alias("time")).select(
-        "message_id", "part", "report", "day", "time", F.lit("footer").alias("row_kind"),
+    key = ["report", "__day", "__time"]
+    keyed = ok.withColumn("__day", F.coalesce("day", F.lit(""))).withColumn("__time", F.coalesce("time", F.lit("")))
+    table_rows = keyed.select(*key, "name", "value").distinct().select(
+        *key, F.when(F.col("name").isNull(), "total").otherwise("data").alias("row_kind"), "name",
+        F.concat(F.col("value").cast("string"), F.lit("%")).alias("fullness"))
+    captions = keyed.select(*key).distinct().select(
+        *key, F.lit("footer").alias("row_kind"),
         F.when(F.col("report") == "latest", F.lit("Data above is the latest reading of each garage"))
-        .otherwise(F.concat(F.lit("Data above is average fullness for "), F.col("day"), F.lit(" at "), F.col("time")))
-        .alias("name"), F.lit(None).cast("string").alias("fullness"))
-    tables = render_text_table(rows.unionByName(captions), ["fullness", "name"], "name", "name", ["message_id", "part"])
+        .otherwise(F.concat(F.lit("Data above is average fullness for "), F.col("__day"), F.lit(" at "),
+                            F.col("__time"))).alias("name"),
+        F.lit(None).cast("string").alias("fullness"))
+    tables = render_text_table(table_rows.unionByName(captions), ["fullness", "name"], "name", "name", key)
+    parts = keyed.select("message_id", "part", *key).distinct().join(tables, key, "inner")
     others = served.filter(F.col("status") != "ok").select(
         "message_id", F.coalesce(F.col("part"), F.lit(0)).alias("part"),
         F.concat(F.lit("No data ("), F.col("status"), F.lit(")")).alias("text"))
-    report_parts = tables.unionByName(others).select("message_id", F.lit(0).alias("section"), F.col("part").alias("item"),
-                                                     "text")
-    dist_rows = nearest.select("message_id", "position", F.lit("data").alias("row_kind"),
-                               F.col("facility").alias("name"), F.col("distance").cast("string").alias("distance"),
-                               "rank")
-    dist_caps = nearest.groupBy("message_id", "position").agg(F.first("query").alias("query")).select(
-        "message_id", "position", F.lit("footer").alias("row_kind"),
-        F.concat(F.lit("Data above is distances from "), F.col("query")).alias("name"),
+    report_parts = parts.select("message_id", "part", "text").unionByName(others).select(
+        "message_id", F.lit(0).alias("section"), F.col("part").alias("item"), "text")
+
+    dist_rows = ranked_distances.select("place", F.lit("data").alias("row_kind"), F.col("facility").alias("name"),
+                                        F.col("distance").cast("string").alias("distance"), "rank")
+    dist_caps = ranked_distances.select("place").distinct().select(
+        "place", F.lit("footer").alias("row_kind"), F.lit("").alias("name"),
         F.lit(None).cast("string").alias("distance"), F.lit(0).alias("rank"))
-    dist_tables = render_text_table(dist_rows.unionByName(dist_caps), ["name", "distance"], "name", "rank",
-                                    ["message_id", "position"])
-    return report_parts.unionByName(dist_tables.select("message_id", F.lit(1).alias("section"),
-                                                       F.col("position").alias("item"), "text"))
+    bodies = render_text_table(dist_rows.unionByName(dist_caps), ["name", "distance"], "name", "rank", ["place"],
+                               framed=False)
+    dist_text = F.concat_ws("\n", F.lit("```"), F.col("text"),
+                            F.concat(F.lit("Data above is distances from "), F.col("location")), F.lit("```"))
+    dist_parts = mentions.join(bodies, "place", "inner").select(
+        "message_id", F.lit(1).alias("section"), F.col("position").alias("item"), dist_text.alias("text"))
+    return report_parts.unionByName(dist_parts)
 
 
 def combine_results(texts: DataFrame) -> DataFrame:

@@ -148,12 +148,14 @@ def report_json(report: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def render_text_table(report: DataFrame, columns: list[str], caption_col: str, order_col: str,
-                      group_cols: list[str] | None = None) -> DataFrame:
+                      group_cols: list[str] | None = None, framed: bool = True) -> DataFrame:
     """One padded text table per group of a report, inside a code fence.
 
     Widths are the longest header or cell over the non-caption rows (a NULL cell counts as 4
     characters); rows with a NULL cell are not printed; the caption closes the table. Every
-    group is one report, so the lines gathered per group are bounded by the report's keys."""
+    group is one report, so the lines gathered per group are bounded by the report's keys.
+    With ``framed=False`` only header, rule and rows are returned (column ``text``), for
+    callers that add the caption and fence themselves."""
     keys = list(group_cols or [])
     if not keys:
         report = report.withColumn("__report", F.lit(0))
@@ -181,6 +183,9 @@ def render_text_table(report: DataFrame, columns: list[str], caption_col: str, o
     frame = captions.join(widths, keys, "left").join(lines, keys, "left")
     header = line([F.rpad(F.lit(c), width(c), " ") for c in columns])
     rule = F.concat(F.lit("+"), F.concat_ws("+", *[F.repeat(F.lit("-"), width(c) + 2) for c in columns]), F.lit("+"))
-    text = F.concat_ws("\n", F.lit("```"), header, rule, F.col("__body"), F.col("__caption"), F.lit("```"))
+    if framed:
+        text = F.concat_ws("\n", F.lit("```"), header, rule, F.col("__body"), F.col("__caption"), F.lit("```"))
+    else:
+        text = F.concat_ws("\n", header, rule, F.col("__body"))
     out_keys = [k for k in keys if k != "__report"]
     return frame.select(*out_keys, text.alias("text"))

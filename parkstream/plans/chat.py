@@ -123,7 +123,12 @@ def garage_advice(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) ->
 
 
 def result_texts(spark: SparkSession, base: str) -> DataFrame:
-    return Q.result_texts(serve_requests(spark, base), nearest_facilities(spark, base))
+    """Per question and part, the text block of each served report and distance table."""
+    mentions = Q.decode_locations(_completions(spark, base))
+    places, facilities = read_table(spark, base, "places"), read_table(spark, base, "facilities")
+    matches = _matched_once(PL.match_places(mentions, places, "location"))
+    ranked = PL.rank_distances(PL.facility_distances(matches.filter(F.col("place").isNotNull()), places, facilities))
+    return Q.result_texts(serve_requests(spark, base), PL.resolve_mentions(mentions, matches), ranked)
 
 
 def combine_results(spark: SparkSession, base: str) -> DataFrame:
