@@ -81,7 +81,11 @@ def normalize_times(spark: SparkSession, base: str) -> DataFrame:
 
 
 def serve_requests(spark: SparkSession, base: str) -> DataFrame:
-    return Q.serve_requests(Q.decode_commands(_completions(spark, base)), read_table(spark, base, "garage_readings"))
+    """Every decoded request served at once. The decoded requests (one small row per command
+    reply) are written once, since serving reads them in three branches."""
+    checkpoint_root(spark)
+    requests = Q.decode_commands(_completions(spark, base)).checkpoint(eager=True)
+    return Q.serve_requests(requests, read_table(spark, base, "garage_readings"))
 
 
 def decode_locations(spark: SparkSession, base: str) -> DataFrame:
