@@ -21,7 +21,8 @@ CROWDED_ABOVE = 85
 
 
 def _minutes_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_seconds(later.cast("timestamp")) - F.unix_seconds(earlier.cast("timestamp"))) / F.lit(60.0)
+    """Wall-clock minutes between two timestamps, independent of the session time zone."""
+    return F.timestamp_diff("SECOND", earlier, later) / F.lit(60.0)
 
 
 def trimmed(readings: DataFrame, key: str = "name") -> DataFrame:

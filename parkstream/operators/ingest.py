@@ -58,8 +58,7 @@ def late_readings(readings: DataFrame, block: Column | None = None) -> DataFrame
                    [Scan("prior_max", "max", F.col("time"))])
     return (r.filter(F.col("time") < F.col("prior_max"))
             .select("id", "name", "time", "prior_max",
-                    (F.unix_seconds(F.col("prior_max").cast("timestamp"))
-                     - F.unix_seconds(F.col("time").cast("timestamp"))).alias("lag_seconds")))
+                    F.timestamp_diff("SECOND", F.col("time"), F.col("prior_max")).alias("lag_seconds")))
 
 
 def number_rows(df: DataFrame, order: list[str], out: str, after: Column) -> DataFrame:

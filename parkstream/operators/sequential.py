@@ -30,8 +30,10 @@ def id_block(col: str, rows: int = DEFAULT_BLOCK_ROWS) -> Column:
 
 
 def time_block(col: str, seconds: int = DEFAULT_BLOCK_SECONDS) -> Column:
-    """Block of a timestamp column, for scans ordered by time first."""
-    return F.floor(F.unix_seconds(F.col(col).cast("timestamp")) / F.lit(seconds))
+    """Block of a wall-clock timestamp column, for scans ordered by time first (seconds since
+    1970-01-01 on the wall clock, so the session time zone does not matter)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, F.col(col).cast("timestamp_ntz")) / F.lit(seconds))
 
 
 @dataclass(frozen=True)
