@@ -87,6 +87,17 @@ def shuttle_service_gaps(events: DataFrame, block: Column | None = None) -> Data
         .withColumnRenamed("first_id", "first_seq")
 
 
+def garage_daily_summary(readings: DataFrame) -> DataFrame:
+    """Per garage and calendar date: readings, lowest, mean and highest fullness, crowded
+    readings (above 85) and the first and last reading time."""
+    r = trimmed(readings)
+    return r.groupBy("name", F.to_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min("fullness").alias("min_fullness"),
+        F.avg("fullness").alias("avg_fullness"), F.max("fullness").alias("max_fullness"),
+        F.count_if(F.col("fullness") > CROWDED_ABOVE).alias("n_crowded"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+
+
 def daily_time_to_crowded(readings: DataFrame) -> DataFrame:
     """First crowded time (above 85 percent) per garage and calendar date."""
     r = trimmed(readings).filter(F.col("fullness") > CROWDED_ABOVE)

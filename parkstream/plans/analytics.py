@@ -26,6 +26,11 @@ def shuttle_service_gaps(spark: SparkSession, base: str) -> DataFrame:
     return A.shuttle_service_gaps(read_table(spark, base, "shuttle_events"))
 
 
+def garage_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Daily occupancy summary of every garage."""
+    return A.garage_daily_summary(read_table(spark, base, "garage_readings"))
+
+
 def daily_time_to_crowded(spark: SparkSession, base: str) -> DataFrame:
     return A.daily_time_to_crowded(read_table(spark, base, "garage_readings"))
 
@@ -137,3 +142,10 @@ SELECT stop_name, arg_min(seq, (updated_at, seq)) AS first_seq, min(updated_at)
        (epoch(max(updated_at)) - epoch(min(updated_at))) / 60.0 AS minutes
 FROM s WHERE f GROUP BY stop_name, ep
 """
+
+GARAGE_DAILY_SUMMARY_SQL = f"""
+SELECT name, CAST(time AS DATE) AS date, count(*) AS n_readings, min(fullness) AS min_fullness,
+       avg(fullness) AS avg_fullness, max(fullness) AS max_fullness,
+       count(*) FILTER (WHERE fullness > 85) AS n_crowded, min(time) AS first_time, max(time) AS last_time
+FROM {_G} GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ SQL_CASES = [
     (P.stored_reading_repeats, P.STORED_READING_REPEATS_SQL),
     (P.eta_weekday_hour_profile, P.ETA_WEEKDAY_HOUR_PROFILE_SQL),
     (P.shuttle_service_gaps, P.SHUTTLE_SERVICE_GAPS_SQL),
+    (P.garage_daily_summary, P.GARAGE_DAILY_SUMMARY_SQL),
 ]
 
 
