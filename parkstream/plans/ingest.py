@@ -45,17 +45,22 @@ class IngestRun:
 
 
 def ingest_garage_pages(spark: SparkSession, raw_pages: DataFrame, stored: DataFrame, target: str,
-                        rejects_target: str) -> IngestRun:
+                        rejects_target: str, partition_by_date: bool = False) -> IngestRun:
     """Extract readings from landed pages, quarantine rows missing a field, keep only rows
     newer than the stored and earlier ones of their garage, number them after the greatest
-    stored id and append them to ``target``."""
+    stored id and append them to ``target`` (partitioned by the reading's date when
+    ``partition_by_date``, so later date filters prune folders)."""
     candidates = extracted_once(X.extract_garage_readings(raw_pages))
     rejects = X.missing_fields(candidates.filter(~F.col("valid"))).select("page_id", "position", "missing")
     accepted = I.new_readings(candidates.filter(F.col("valid")), stored)
     numbered = I.number_rows(accepted, ["seq", "position"], "id", stored.select(F.max("id")).scalar())
-    numbered.select(*GARAGE_APPENDED.fieldNames()).write.mode("errorifexists").parquet(target)
+    rows = numbered.select(*GARAGE_APPENDED.fieldNames())
+    if partition_by_date:
+        rows.withColumn("date", F.to_date("time")).write.mode("errorifexists").partitionBy("date").parquet(target)
+    else:
+        rows.write.mode("errorifexists").parquet(target)
     rejects.write.mode("errorifexists").parquet(rejects_target)
-    appended = spark.read.schema(GARAGE_APPENDED).parquet(target)
+    appended = spark.read.schema(GARAGE_APPENDED).parquet(target).select(*GARAGE_APPENDED.fieldNames())
     return IngestRun(appended, spark.read.schema(GARAGE_REJECTS).parquet(rejects_target), appended.count(), target)
 
 

@@ -298,3 +298,16 @@ def test_page_files_scan(spark, tmp_path):
     by_name = {p.url.rsplit("/", 1)[1]: p for p in pages}
     assert by_name["a.html"].html == GARAGE_PAGE and by_name["b.html"].html is None
     assert X.extract_garage_readings(scan_page_files(spark, str(tmp_path))).count() == 3
+
+
+def test_date_partitioned_append(spark, odd):
+    raw = read_table(spark, odd, "raw_pages")
+    stored = read_table(spark, odd, "garage_readings")
+    target = new_work_dir(spark, "t-part")
+    run = P.ingest_garage_pages(spark, raw, stored, target, new_work_dir(spark, "t-rej"), partition_by_date=True)
+    plain = P.ingest_garage_pages(spark, raw, stored, new_work_dir(spark, "t-flat"), new_work_dir(spark, "t-rej"))
+    assert rows_of_spark(run.appended) == rows_of_spark(plain.appended)
+    by_day = spark.read.parquet(target).filter("date = DATE'2025-12-15'")
+    plan = by_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert by_day.count() == plain.appended.filter(F.to_date("time") == "2025-12-15").count()
