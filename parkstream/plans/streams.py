@@ -37,13 +37,14 @@ def shuttle_changes_stream(spark: SparkSession, base: str) -> DataFrame:
 def latest_state_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _dirs(spark, "latest-state-stream")
     S.latest_state_stream(S.table_stream(spark, base, "garage_readings"), out, ck, ONCE).wait()
-    return S.read_current_snapshot(spark, out)
+    return S.read_latest_deltas(spark, out, ["name"]).select("name", "id", "fullness", "time")
 
 
 def occupancy_quarter_hours_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _dirs(spark, "quarter-hours-stream")
     S.occupancy_quarter_hours_stream(S.table_stream(spark, base, "garage_readings"), out, ck, ONCE).wait()
-    return S.read_current_snapshot(spark, out)
+    return S.read_latest_deltas(spark, out, ["name", "window_start"]).select(
+        "name", "window_start", "n_readings", "avg_fullness", "min_fullness", "max_fullness")
 
 
 def crowded_alert_stream(spark: SparkSession, base: str) -> DataFrame:

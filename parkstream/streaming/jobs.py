@@ -194,28 +194,37 @@ def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, che
 
 # ---------------------------------------------------------------- state snapshots
 
-def _snapshot_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict | None, mode: str = "complete"
-                   ) -> StreamingQuery:
-    """Each micro-batch's result published as version <batch id> of ``root`` (rewritten on a
-    retried batch, so the publish is idempotent); the newest version is the current state."""
+def _delta_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Update-mode sink: each micro-batch writes only the keys it changed, to
+    ``root/batch-<id>`` with the batch id (a retried batch rewrites the same folder)."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch, root, batch_id)
-    w = df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
+        batch.withColumn("__batch", F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").parquet(f"{root}/batch-{batch_id}")
+    w = df.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
+def read_latest_deltas(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Current state of a delta sink: per key, the row of the latest batch that changed it."""
+    deltas = spark.read.parquet(f"{root}/batch-*")
+    values = [c for c in deltas.columns if c not in keys and c != "__batch"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("__batch"))
+    return deltas.groupBy(*keys).agg(latest.alias("__r")).select(*keys, *[F.col(f"__r.{c}").alias(c) for c in values])
+
+
 def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version of a snapshot sink (found from its marker files)."""
     return read_version(spark, root, latest_version(spark, root))
 
 
 def latest_state_stream(readings: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
-    """Newest reading per garage (greatest time, then id), republished after every batch. A
-    streaming aggregate: partial per task, merged in the state store."""
+    """Newest reading per garage (greatest time, then id), published after every batch for the
+    garages the batch changed. A streaming aggregate: partial per task, merged in the state
+    store; ``read_latest_deltas(root, ["name"])`` gives the current state."""
     r = readings.withColumn("name", F.rtrim("name"))
     agg = r.groupBy("name").agg(F.max_by(F.struct("id", "fullness", "time"), F.struct("time", "id")).alias("__r"))
     out = agg.select("name", "__r.id", "__r.fullness", "__r.time")
-    return StreamRun([_snapshot_sink(out, root, checkpoint, trigger)], {"state": root})
+    return StreamRun([_delta_sink(out, root, checkpoint, trigger)], {"state": root})
 
 
 def quarter_hour_start(ts) -> F.Column:
@@ -227,12 +236,13 @@ def quarter_hour_start(ts) -> F.Column:
 def occupancy_quarter_hours_stream(readings: DataFrame, root: str, checkpoint: str,
                                    trigger: dict | None = None) -> StreamRun:
     """Quarter-hour summaries per garage; late readings update their own window, so no
-    watermark is used and the (garages x quarter-hours) state is kept."""
+    watermark is used and the (garages x quarter-hours) state is kept. Each batch publishes
+    only the windows it changed; ``read_latest_deltas(root, ["name", "window_start"])``."""
     r = readings.withColumn("name", F.rtrim("name")).withColumn("window_start", quarter_hour_start(F.col("time")))
     agg = r.groupBy("name", "window_start").agg(
         F.count(F.lit(1)).alias("n_readings"), F.avg("fullness").alias("avg_fullness"),
         F.min("fullness").alias("min_fullness"), F.max("fullness").alias("max_fullness"))
-    return StreamRun([_snapshot_sink(agg, root, checkpoint, trigger)], {"state": root})
+    return StreamRun([_delta_sink(agg, root, checkpoint, trigger)], {"state": root})
 
 
 CROWDED_ABOVE = 85
@@ -334,4 +344,4 @@ def completion_archive_stream(completions: DataFrame, out_dir: str, checkpoint:
 __all__ = ["table_stream", "folder_stream", "garage_ingest_stream", "shuttle_changes_stream", "latest_state_stream",
            "occupancy_quarter_hours_stream", "crowded_alert_stream", "message_routing_stream",
            "profile_upsert_stream", "completion_archive_stream", "current_profiles", "read_current_snapshot",
-           "read_stream_output"]
+           "read_stream_output", "read_latest_deltas"]

@@ -75,14 +75,15 @@ def test_state_streams_cut(spark, odd):
     d = _scratch()
     _cut(odd, "garage_readings", "id", 4, f"{d}/in")
     S.latest_state_stream(S.folder_stream(spark, f"{d}/in", "garage_readings", 1), f"{d}/latest", f"{d}/ck1", ONCE).wait()
-    got = rows_of_spark(S.read_current_snapshot(spark, f"{d}/latest").select("name", "id", "fullness", "time"))
+    got = rows_of_spark(S.read_latest_deltas(spark, f"{d}/latest", ["name"]).select("name", "id", "fullness", "time"))
     want = duckdb.connect().execute(
         f"SELECT rtrim(name), arg_max(id, (time, id)), arg_max(fullness, (time, id)), max(time) "
         f"FROM '{odd}/garage_readings.parquet' GROUP BY 1").fetchall()
     assert got == sorted(want, key=repr)
     S.occupancy_quarter_hours_stream(S.folder_stream(spark, f"{d}/in", "garage_readings", 1), f"{d}/qh", f"{d}/ck2",
                                      ONCE).wait()
-    got = rows_of_spark(S.read_current_snapshot(spark, f"{d}/qh"))
+    got = rows_of_spark(S.read_latest_deltas(spark, f"{d}/qh", ["name", "window_start"]).select(
+        "name", "window_start", "n_readings", "avg_fullness", "min_fullness", "max_fullness"))
     want = duckdb.connect().execute(
         f"SELECT rtrim(name), time_bucket(INTERVAL 15 MINUTE, time), count(*), avg(fullness), min(fullness), "
         f"max(fullness) FROM '{odd}/garage_readings.parquet' GROUP BY 1, 2").fetchall()
