@@ -114,6 +114,12 @@ def garage_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     return run.appended
 
 
+def garage_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Candidate readings that garage ingest sets aside, with the fields they miss."""
+    candidates = X.extract_garage_readings(read_table(spark, base, "raw_pages"))
+    return X.missing_fields(candidates.filter(~F.col("valid"))).select("page_id", "position", "name", "missing")
+
+
 def reading_quality_check(spark: SparkSession, base: str) -> DataFrame:
     """Per garage page: known names without repeats, fullness within 0-100, fresh page time."""
     rows = X.garage_page_rows(X.accepted(read_table(spark, base, "raw_pages"))).dropDuplicates(["page_id", "position"])

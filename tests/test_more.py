@@ -104,3 +104,16 @@ def test_expiry_on_tables(spark, odd):
 
 def test_archive_matches_sql(spark, medium):
     assert_same(CHAT.archive_completions(spark, medium), medium, CHAT.ARCHIVE_COMPLETIONS_SQL)
+
+
+def test_ingest_rejects_brute_force(spark, odd):
+    pages = duckdb.connect().execute(f"SELECT DISTINCT page_id, html FROM '{odd}/raw_pages.parquet' "
+                                     "WHERE status BETWEEN 200 AND 399 AND html IS NOT NULL").fetchall()
+    want = []
+    for pid, html in pages:
+        for pos, name, addr, full, t in _expected_garage_rows(html):
+            missing = ",".join(f for f, v in (("address", addr), ("fullness", full), ("time", t)) if v is None)
+            if missing:
+                want.append((pid, pos, name, missing))
+    got = rows_of_spark(ING.garage_ingest_rejects(spark, odd))
+    assert got == sorted(want, key=repr) and got
