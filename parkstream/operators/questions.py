@@ -20,7 +20,6 @@ from parkstream.series import GARAGE
 ARCHIVED_STAGES = ["ok", "commands", "final"]
 NO_SCHEDULE = "No schedule is on file."
 REFUSAL = "You're not allowed to ask that."
-REFUSAL_REPEAT = "You're not allowed to ask that. I've had to tell you {n} times."
 NO_ANSWER = "Sorry, I couldn't find parking information for that question."
 
 

@@ -65,6 +65,9 @@ def test_shuttle_changes_stream_cut(spark, odd):
     _cut(odd, "raw_pages", "seq", 6, f"{d}/in")
     S.shuttle_changes_stream(S.folder_stream(spark, f"{d}/in", "raw_pages", 1), f"{d}/out", f"{d}/rej", f"{d}/ck",
                              ONCE).wait()
+    rejects = S.read_stream_output(spark, f"{d}/rej", S.SHUTTLE_REJECT_OUT)
+    no_time = ING.X.extract_shuttle_polls(read_table(spark, odd, "raw_pages")).filter("updated_at is null")
+    assert rows_of_spark(rejects.select("page_id")) == rows_of_spark(no_time.select("page_id"))
     got = S.read_stream_output(spark, f"{d}/out", S.SHUTTLE_OUT).select(*[
         "page_id", "stop_url", "stop_name", "time_to_departure", "updated_at", "day_of_week", "hour_of_day",
         "rounded_time_to_departure"])
