@@ -28,12 +28,13 @@ from parkstream.llm.tables import stored, table
 from parkstream.llm.wordspans import Words, mix, word_slices
 
 PARITY_BITS = 1024
+ID_BITS = 1 << 23
 ANCHORS = 4
-# N-grams found in this many texts of one slice (about 1 MB) count as frequent there.
-FREQUENT_IN_SLICE = 4
+# A task counts so many n-grams at once when it looks for those that several texts share.
+COUNTED_AT_ONCE = 1 << 22
 # Bound of the table of frequent n-grams sent to the tasks (16 bytes each). It only orders
 # n-grams, so its size changes the work and never the links.
-MAX_FREQUENT = 1 << 17
+MAX_FREQUENT = 1 << 18
 _STEPS = np.random.default_rng(7).integers(1, 2**62, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -70,24 +71,36 @@ def _signed(values: list[np.ndarray]) -> pa.Array:
 
 def _profiles(size: int):
     """Per text: set size, class, anchors (the least n-gram of each quarter of the hash range) and
-    bucket parities; on one row per slice also the n-grams frequent in that slice."""
+    bucket parities. Rows without a set size hold n-grams that several sets of the task share."""
     edges = np.arange(ANCHORS, dtype=np.uint64) << np.uint64(62)
     empty = np.empty(0, np.uint64)
+    names = ["doc_id", "n_shingles", "node", "anchors", "parity", "gram", "times"]
+
+    def shared(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, times = np.unique(np.concatenate([empty, *held]), return_counts=True)
+        grams, times = grams[times > 1], times[times > 1]
+        none = [pa.nulls(len(grams), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays([*none, pa.array(grams.view(np.int64)), pa.array(times, pa.int64())], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seen = [], set()
         for batch in batches:
             for at, words in word_slices(batch.column("text")):
                 sets = list(_sets(words, size))
-                seen, times = np.unique(np.concatenate(sets), return_counts=True)
+                classes = [_class(s) for s in sets]
+                for c, s in zip(classes, sets):
+                    if c not in seen:
+                        seen.add(c)
+                        held.append(s)
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
+                    yield shared(held)
+                    held, seen = [], set()
                 parity = [np.packbits((np.bincount((s & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.uint64) for s in sets]
                 anchors = [np.unique(s[np.minimum(np.searchsorted(s, edges), len(s) - 1)]) if len(s) else empty for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(at, len(sets)),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_class(s) for s in sets], pa.int64()),
-                    _signed(anchors), _signed(parity),
-                    _signed([seen[times >= FREQUENT_IN_SLICE]] + [empty] * (len(sets) - 1)),
-                ], names=["doc_id", "n_shingles", "node", "anchors", "parity", "frequent"])
+                    batch.column("doc_id").slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()),
+                    _signed(anchors), _signed(parity), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names=names)
+        yield shared(held)
     return run
 
 
@@ -96,7 +109,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in word_slices(batch.column("text")):
-                nodes, firsts = [], []
+                nodes, counts, firsts = [], [], []
                 for s in _sets(words, size):
                     if not len(s):
                         continue
@@ -111,20 +124,36 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
                     else:
                         s_first = s[:length]
                     nodes.append(_class(s))
+                    counts.append(len(s))
                     firsts.append(s_first)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _signed(firsts)], names=["node", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), _signed(firsts)], names=["node", "n", "grams"])
     return run
 
 
-def _whole_sets(size: int):
+def _chosen_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """Whole sets of the classes `chosen(node, least_id)`, without shuffling any text.
+
+    The low bits of the chosen ids make up a bitmap of bounded size, so that tasks pass over most
+    other texts; the join at the end leaves exactly the chosen classes.
+    """
+    bit = F.pmod("least_id", F.lit(ID_BITS))
+    parts = chosen.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
+    bitmap = np.zeros(ID_BITS, bool)
+    for r in parts:
+        bitmap[r["part"] << 15 : (r["part"] + 1) << 15] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little").astype(bool)
+    packed = np.packbits(bitmap)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed)
         for batch in batches:
-            for _, words in word_slices(batch.column("text")):
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            for _, words in word_slices(batch.column("text").take(np.flatnonzero(wanted[ids % ID_BITS]))):
                 sets = list(_sets(words, size))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_class(s) for s in sets], pa.int64()),
                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "members"])
-    return run
+
+    return docs.mapInArrow(run, "node long, members binary").join(chosen, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,13 +173,15 @@ def _possible(percent: int) -> Column:
     return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (differing <= total - 2 * least)
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` that link, by the sizes, the parities and then the whole sets."""
     side = lambda x: classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
-    kept = pairs.join(side("a"), "a").join(side("b"), "b").filter(_possible(percent)).select("a", "b", "n_a", "n_b")
+    kept = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(_possible(percent)).select("a", "b", "n_a", "n_b"), "shingle-pairs")
+    chosen = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "least_id"), "node")
+    sets = stored(_chosen_sets(docs, stored(chosen, "shingle-chosen"), size), "shingle-sets")
     whole = lambda x: sets.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}"))
     counted = kept.join(whole("a"), "a").join(whole("b"), "b").mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long")
-    return counted.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
+    return stored(counted.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"), "shingle-links")
 
 
 def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -164,42 +195,41 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     id, or else null. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = stored(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, node long, anchors array<long>, parity array<long>, frequent array<long>"), "shingle-profiles")
+    measured = stored(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, node long, anchors array<long>, parity array<long>, gram long, times long"), "shingle-profiles")
+    profiles = measured.filter("n_shingles IS NOT NULL")
 
-    frequent = (profiles.select(F.explode("frequent").alias("gram")).groupBy("gram").count()
-                .orderBy(F.desc("count"), "gram").limit(MAX_FREQUENT).toPandas())
+    frequent = (measured.filter("n_shingles IS NULL").groupBy("gram").agg(F.sum("times").alias("times"))
+                .orderBy(F.desc("times"), "gram").limit(MAX_FREQUENT).toPandas())
     grams = frequent["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
-    ranks = frequent["count"].to_numpy(np.int64)[order]
+    ranks = frequent["times"].to_numpy(np.int64)[order]
 
     classes = stored(profiles.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("anchors").alias("anchors"), F.first("parity").alias("parity")), "shingle-classes")
-    prefixes = (docs.mapInArrow(_prefixes(size, percent, grams[order], ranks), "node long, grams array<long>")
-                .groupBy("node").agg(F.first("grams").alias("grams")).select("node", F.explode("grams").alias("gram")))
-    prefixes = stored(prefixes, "shingle-incidence")
-    shared = prefixes.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    incidence = stored(prefixes.join(shared, "gram"), "shingle-incidence-shared")
-
-    # Whole sets only of the classes that meet another one: by a shared column of the product.
-    meeting = incidence.select("node").distinct().join(classes, "node").select(F.col("least_id").alias("doc_id"))
-    sets = docs.join(meeting, "doc_id", "left_semi").mapInArrow(_whole_sets(size), "node long, members binary").dropDuplicates(["node"])
-    sets = stored(sets, "shingle-sets")
+    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams[order], ranks), "node long, n long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
+    columns = prefixes.select("node", "n", F.explode("grams").alias("gram"))
+    shared = columns.groupBy("gram").count().filter("count > 1").select("gram")
+    incidence = stored(columns.join(shared, "gram"), "shingle-incidence")
 
     # Hubs: each class is compared with the least class that has the same anchor.
     anchored = classes.join(incidence.select("node").distinct(), "node", "left_semi").select("node", F.explode("anchors").alias("anchor"))
     heads = anchored.groupBy("anchor").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
     to_heads = anchored.join(heads, "anchor").filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    hub_links = stored(_linked(to_heads, classes, sets, percent), "hub-links")
-    hubs = stored(components(hub_links), "hubs")
-
-    held = stored(incidence.join(hubs, "node", "left").select("gram", "node", F.coalesce("root", "node").alias("hub")), "shingle-incidence-hubs")
-    at_gram = held.groupBy("gram", "hub").agg(F.count("*").alias("n"))
-    mixed = at_gram.groupBy("gram").agg(F.count("*").alias("hubs")).filter("hubs > 1").select("gram")
-    other = at_gram.join(mixed, "gram").select("gram", F.col("hub").alias("other"))
-    across = (held.select("gram", F.col("node").alias("a"), "hub").join(other, "gram").filter("hub < other")
-              .join(held.select("gram", F.col("hub").alias("other"), F.col("node").alias("b")), ["gram", "other"])
-              .select("a", "b").distinct())
-    links = _linked(across, classes, sets, percent).unionByName(hub_links)
+    hub_links = _linked(to_heads, classes, docs, size, percent)
+    hubs = components(hub_links)
+
+    # The product between hubs. Sizes must allow a link: each at least `percent` of the other.
+    fits = lambda least, most, n: (F.col(most) * 100 >= F.col(n) * percent) & (F.col(n) * 100 >= F.col(least) * percent)
+    held = stored(incidence.join(hubs, "node", "left").select("gram", "node", "n", F.coalesce("root", "node").alias("hub")), "shingle-incidence-hubs")
+    at_gram = held.groupBy("gram", "hub").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    mixed = at_gram.groupBy("gram").count().filter("count > 1").select("gram")
+    other = at_gram.join(mixed, "gram").withColumnRenamed("hub", "other")
+    across = (held.select("gram", F.col("node").alias("a"), F.col("n").alias("n_a"), "hub")
+              .join(other, "gram").filter((F.col("hub") < F.col("other")) & fits("least", "most", "n_a"))
+              .select("gram", "other", "a", "n_a")
+              .join(held.select("gram", F.col("hub").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b")), ["gram", "other"])
+              .filter(fits("n_b", "n_b", "n_a")).select("a", "b").distinct())
+    links = _linked(across, classes, docs, size, percent).unionByName(hub_links)
 
     roots = components(links)
     grouped = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least_id")
