@@ -28,6 +28,7 @@ from parkstream.llm.tables import stored, table
 from parkstream.llm.wordspans import Words, mix, word_slices
 
 PARITY_BITS = 1024
+FOLDED = 4
 ID_BITS = 1 << 23
 ANCHORS = 4
 # A task counts so many n-grams at once when it looks for those that several texts share.
@@ -109,7 +110,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in word_slices(batch.column("text")):
-                nodes, counts, firsts = [], [], []
+                nodes, firsts = [], []
                 for s in _sets(words, size):
                     if not len(s):
                         continue
@@ -124,9 +125,8 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
                     else:
                         s_first = s[:length]
                     nodes.append(_class(s))
-                    counts.append(len(s))
                     firsts.append(s_first)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), _signed(firsts)], names=["node", "n", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _signed(firsts)], names=["node", "grams"])
     return run
 
 
@@ -165,18 +165,18 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b", "n_a", "n_b", "shared"])
 
 
-def _possible(percent: int) -> Column:
+def _room(percent: int, differing: Column) -> Column:
     """Sizes and parities leave room for a link: |x xor y| <= n_a + n_b - 2 * least overlap."""
     total = F.col("n_a") + F.col("n_b")
     least = F.ceil(total * percent / F.lit(100.0 + percent) - F.lit(1e-6))
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (differing <= total - 2 * least)
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` that link, by the sizes, the parities and then the whole sets."""
     side = lambda x: classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
-    kept = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(_possible(percent)).select("a", "b", "n_a", "n_b"), "shingle-pairs")
+    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    kept = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(_room(percent, differing)).select("a", "b", "n_a", "n_b"), "shingle-pairs")
     chosen = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "least_id"), "node")
     sets = stored(_chosen_sets(docs, stored(chosen, "shingle-chosen"), size), "shingle-sets")
     whole = lambda x: sets.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}"))
@@ -206,8 +206,8 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
 
     classes = stored(profiles.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("anchors").alias("anchors"), F.first("parity").alias("parity")), "shingle-classes")
-    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams[order], ranks), "node long, n long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
-    columns = prefixes.select("node", "n", F.explode("grams").alias("gram"))
+    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams[order], ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
+    columns = prefixes.select("node", F.explode("grams").alias("gram"))
     shared = columns.groupBy("gram").count().filter("count > 1").select("gram")
     incidence = stored(columns.join(shared, "gram"), "shingle-incidence")
 
@@ -218,17 +218,16 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     hub_links = _linked(to_heads, classes, docs, size, percent)
     hubs = components(hub_links)
 
-    # The product between hubs. Sizes must allow a link: each at least `percent` of the other.
-    fits = lambda least, most, n: (F.col(most) * 100 >= F.col(n) * percent) & (F.col(n) * 100 >= F.col(least) * percent)
-    held = stored(incidence.join(hubs, "node", "left").select("gram", "node", "n", F.coalesce("root", "node").alias("hub")), "shingle-incidence-hubs")
-    at_gram = held.groupBy("gram", "hub").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    mixed = at_gram.groupBy("gram").count().filter("count > 1").select("gram")
-    other = at_gram.join(mixed, "gram").withColumnRenamed("hub", "other")
-    across = (held.select("gram", F.col("node").alias("a"), F.col("n").alias("n_a"), "hub")
-              .join(other, "gram").filter((F.col("hub") < F.col("other")) & fits("least", "most", "n_a"))
-              .select("gram", "other", "a", "n_a")
-              .join(held.select("gram", F.col("hub").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b")), ["gram", "other"])
-              .filter(fits("n_b", "n_b", "n_a")).select("a", "b").distinct())
+    # The product between hubs. Within the join, sizes and a parity folded to 256 bits must allow a link.
+    fold = [F.aggregate(F.slice("parity", 1 + i * 4, 4), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"p{i}") for i in range(FOLDED)]
+    facts = classes.join(hubs, "node", "left").select("node", F.coalesce("root", "node").alias("hub"), F.col("n_shingles").alias("n"), *fold)
+    held = stored(incidence.join(facts, "node"), "shingle-incidence-hubs")
+    mixed = held.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low < high").select("gram")
+    held = held.join(mixed, "gram", "left_semi")
+    side = lambda x: held.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in held.columns if c != "gram"))
+    differing = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(FOLDED)), F.lit(0))
+    across = (side("a").join(side("b"), "gram").filter((F.col("hub_a") < F.col("hub_b")) & _room(percent, differing))
+              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     links = _linked(across, classes, docs, size, percent).unionByName(hub_links)
 
     roots = components(links)
