@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parkstream.operators import learning as L
 from parkstream.operators import messages as M
 from parkstream.operators import questions as Q
+from parkstream.session import checkpoint_root
 from parkstream.sources.tables import read_table
 
 FORECAST_TRAIN_END = "2025-12-01 00:00:00"
@@ -33,4 +34,6 @@ def screening_examples(spark: SparkSession, base: str) -> DataFrame:
 def moderation_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Probability that a question is rejected, from its text, for questions from the split
     date on, learned from earlier screening decisions."""
-    return L.rejection_probabilities(screening_examples(spark, base), CLASSIFIER_SPLIT)
+    checkpoint_root(spark)
+    examples = screening_examples(spark, base).checkpoint()  # read by every fitting step
+    return L.rejection_probabilities(examples, CLASSIFIER_SPLIT)

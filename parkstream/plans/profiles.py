@@ -26,7 +26,10 @@ EXPIRY_AS_OF = "2025-12-22 00:00:00"
 
 
 def profile_key(spark: SparkSession) -> bytes:
+    """The key of the session setting; without one, the development key, in local mode only."""
     value = spark.conf.get(KEY_SETTING, None)
+    if not value and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{KEY_SETTING} must be set outside local mode")
     return bytes.fromhex(value) if value else DEVELOPMENT_KEY
 
 

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Encryption keys are 32-byte literals; plans and event logs show them masked.
+    "spark.sql.redaction.string.regex": "(?i)(0x|X')[0-9a-f]{64}\\b",
 }
 
 
