@@ -7,8 +7,10 @@ The join is a sparse matrix product of documents by n-grams, kept small by exact
    first). Only those columns of the incidence matrix are multiplied, and products whose set
    sizes rule out a link are discarded.
 3. Per class, the parity of its n-grams in 1,024 buckets is kept. Two parities differ in no more
-   bits than the sets differ in members, so pairs beyond the allowed difference are discarded.
-4. The overlap of each pair left is counted over the whole sets.
+   bits than the sets differ in members, so pairs beyond the allowed difference are discarded;
+   first by this parity, then by one of 16,384 buckets.
+4. The overlap of each pair left is counted over the whole sets, nearest pairs first; pairs that
+   have come into one group by then are passed over.
 
 Large groups of near copies are first tied to a few hubs by links counted the same way; the product
 is then taken only between different hubs, because links inside one hub cannot change the groups.
@@ -28,9 +30,13 @@ from parkstream.llm.tables import stored, table
 from parkstream.llm.wordspans import Words, mix, word_slices
 
 PARITY_BITS = 1024
+# Parity of the sets that are about to be compared whole: long texts fill the narrow one.
+WIDE_BITS = 1 << 14
 FOLDED = 4
 ID_BITS = 1 << 23
 ANCHORS = 4
+# Rounds in which hubs merge over their nearest pairs before all other pairs are counted.
+MERGES = 1
 # A task counts so many n-grams at once when it looks for those that several texts share.
 COUNTED_AT_ONCE = 1 << 22
 # Bound of the table of frequent n-grams sent to the tasks (16 bytes each). It only orders
@@ -64,6 +70,11 @@ def _class(s: np.ndarray) -> int:
     return int(mix(s.sum(keepdims=True) * np.uint64(3) + mix(s ^ np.uint64(0x5BD1E995)).sum() + np.uint64(len(s)))[0].astype(np.int64))
 
 
+def _parity(s: np.ndarray, bits: int) -> np.ndarray:
+    """For each of `bits` buckets, whether it holds an odd number of members."""
+    return np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
 def _signed(values: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
     flat = np.concatenate(values or [np.empty(0, np.uint64)]).view(np.int64)
@@ -96,7 +107,7 @@ def _profiles(size: int):
                 if sum(map(len, held)) > COUNTED_AT_ONCE:
                     yield shared(held)
                     held, seen = [], set()
-                parity = [np.packbits((np.bincount((s & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.uint64) for s in sets]
+                parity = [_parity(s, PARITY_BITS).view(np.uint64) for s in sets]
                 anchors = [np.unique(s[np.minimum(np.searchsorted(s, edges), len(s) - 1)]) if len(s) else empty for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()),
@@ -151,9 +162,19 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
                 sets = list(_sets(words, size))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_class(s) for s in sets], pa.int64()),
-                    pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "members"])
+                    pa.array([_parity(s, WIDE_BITS).tobytes() for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "wide", "members"])
+
+    return docs.mapInArrow(run, "node long, wide binary, members binary").join(chosen, "node", "left_semi").dropDuplicates(["node"])
+
 
-    return docs.mapInArrow(run, "node long, members binary").join(chosen, "node", "left_semi").dropDuplicates(["node"])
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the buckets in which the two wide parities of each row differ."""
+    for batch in batches:
+        differing = [int(np.bitwise_count(np.frombuffer(x.as_buffer(), np.uint64) ^ np.frombuffer(y.as_buffer(), np.uint64)).sum())
+                     for x, y in zip(batch.column("wide_a"), batch.column("wide_b"))]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("n_a"), batch.column("n_b"), pa.array(differing, pa.int64())],
+                                         names=["a", "b", "n_a", "n_b", "differing"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,18 +193,43 @@ def _room(percent: int, differing: Column) -> Column:
     return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (differing <= total - 2 * least)
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of `pairs(a, b)` that link, by the sizes, the parities and then the whole sets."""
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs(a, b)` whose sizes and parities allow a link, and how far `apart` they look."""
     side = lambda x: classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
     differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    kept = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(_room(percent, differing)).select("a", "b", "n_a", "n_b"), "shingle-pairs")
-    chosen = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "least_id"), "node")
+    kept = pairs.join(side("a"), "a").join(side("b"), "b").filter(_room(percent, differing))
+    return stored(kept.select("a", "b", "n_a", "n_b", (differing / (F.col("n_a") + F.col("n_b"))).alias("apart")), "shingle-pairs")
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the possible `pairs` that link, by their whole sets."""
+    chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "least_id"), "node")
     sets = stored(_chosen_sets(docs, stored(chosen, "shingle-chosen"), size), "shingle-sets")
-    whole = lambda x: sets.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}"))
-    counted = kept.join(whole("a"), "a").join(whole("b"), "b").mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long")
+    side = lambda x, column: sets.select(F.col("node").alias(x), F.col(column).alias(f"{column}_{x}"))
+    compared = (pairs.select("a", "b", "n_a", "n_b").join(side("a", "wide"), "a").join(side("b", "wide"), "b")
+                .mapInArrow(_differences, "a long, b long, n_a long, n_b long, differing long"))
+    close = stored(compared.filter(_room(percent, F.col("differing"))).drop("differing"), "shingle-close")
+    needed = lambda x: side(x, "members").join(close.select(x), x, "left_semi")
+    counted = (close.join(needed("a"), "a").join(needed("b"), "b")
+               .mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long"))
     return stored(counted.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"), "shingle-links")
 
 
+def _between(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of `pairs` that lie in different groups, with the groups."""
+    side = lambda x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
+    grouped = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    return (grouped.withColumn("root_a", F.coalesce("root_a", "a")).withColumn("root_b", F.coalesce("root_b", "b"))
+            .filter("root_a <> root_b"))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each group the pair that leads out of it and looks least apart."""
+    pair = F.struct("apart", "a", "b", "n_a", "n_b")
+    return (pairs.select(F.explode(F.array("root_a", "root_b")).alias("root"), pair.alias("pair"))
+            .groupBy("root").agg(F.min("pair").alias("pair")).select("pair.*").distinct())
+
+
 def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Group `docs(doc_id long, text string)` by n-gram Jaccard links.
 
@@ -215,12 +261,12 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     anchored = classes.join(incidence.select("node").distinct(), "node", "left_semi").select("node", F.explode("anchors").alias("anchor"))
     heads = anchored.groupBy("anchor").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
     to_heads = anchored.join(heads, "anchor").filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    hub_links = _linked(to_heads, classes, docs, size, percent)
-    hubs = components(hub_links)
+    links = _linked(_possible(to_heads, classes, percent), classes, docs, size, percent)
+    roots = components(links)
 
     # The product between hubs. Within the join, sizes and a parity folded to 256 bits must allow a link.
     fold = [F.aggregate(F.slice("parity", 1 + i * 4, 4), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"p{i}") for i in range(FOLDED)]
-    facts = classes.join(hubs, "node", "left").select("node", F.coalesce("root", "node").alias("hub"), F.col("n_shingles").alias("n"), *fold)
+    facts = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("hub"), F.col("n_shingles").alias("n"), *fold)
     held = stored(incidence.join(facts, "node"), "shingle-incidence-hubs")
     mixed = held.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low < high").select("gram")
     held = held.join(mixed, "gram", "left_semi")
@@ -228,7 +274,14 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     differing = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(FOLDED)), F.lit(0))
     across = (side("a").join(side("b"), "gram").filter((F.col("hub_a") < F.col("hub_b")) & _room(percent, differing))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    links = _linked(across, classes, docs, size, percent).unionByName(hub_links)
+
+    # Whole sets are large, so hubs are first merged over their nearest pairs; a pair that then lies
+    # inside one group needs no count.
+    pairs = _possible(across, classes, percent)
+    for _ in range(MERGES):
+        links = links.unionByName(_linked(_nearest(_between(pairs, roots)), classes, docs, size, percent))
+        roots = components(links)
+    links = links.unionByName(_linked(_between(pairs, roots), classes, docs, size, percent))
 
     roots = components(links)
     grouped = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least_id")
