@@ -53,7 +53,7 @@ def decode_system_commands(messages: DataFrame) -> DataFrame:
 
 def format_local_times(messages: DataFrame) -> DataFrame:
     """Each message time as 'Tuesday, April 25 2023 13:50:26'."""
-    return unique_messages(messages).select("message_id", "ts", format_local_time(F.col("ts")).alias("local_text"))
+    return unique_messages(messages.select("message_id", "seq", "ts")).select("message_id", "ts", format_local_time(F.col("ts")).alias("local_text"))
 
 
 def hash_username(name) -> F.Column:

@@ -21,6 +21,8 @@ ARCHIVED_STAGES = ["ok", "commands", "final"]
 NO_SCHEDULE = "No schedule is on file."
 REFUSAL = "You're not allowed to ask that."
 NO_ANSWER = "Sorry, I couldn't find parking information for that question."
+NOT_SCREENED = "Sorry, I couldn't check that question. Please ask it again."
+NO_RESULTS = "No report or place was found for this question."
 
 
 def decode_verdicts(completions: DataFrame) -> DataFrame:
@@ -154,32 +156,34 @@ def decode_locations(completions: DataFrame) -> DataFrame:
         "message_id", (F.col("pos") + 1).cast("int").alias("position"), "location")
 
 
-def result_texts(served: DataFrame, mentions: DataFrame, ranked_distances: DataFrame) -> DataFrame:
+def result_texts(served: DataFrame, latest_report: DataFrame, mentions: DataFrame, ranked_distances: DataFrame) -> DataFrame:
     """Per question and part, one text block: report tables for served parts (latest first,
     then days as requested), then one distance table per mentioned place.
 
-    Every distinct table is rendered once: a report table per (report, day, time) and a
-    distance table body per place (at most the places table). Questions and mentions then
-    pick theirs up by an equi-join, and only the per-mention caption is added row by row.
-    ``mentions`` holds message_id, position, location and the matched place."""
+    Every distinct table is rendered once: the latest report with its ties and newest time, a
+    report table per (day, time) and a distance table body per place (at most the places table).
+    Questions and mentions then pick theirs up, and only the per-mention caption is added row by
+    row. ``latest_report`` holds data rows and a caption; ``mentions`` holds message_id, position,
+    location and the matched place."""
     ok = served.filter(F.col("status") == "ok")
-    key = ["report", "__day", "__time"]
-    keyed = ok.withColumn("__day", F.coalesce("day", F.lit(""))).withColumn("__time", F.coalesce("time", F.lit("")))
-    table_rows = keyed.select(*key, "name", "value").distinct().select(
+    latest_text = render_text_table(latest_report, ["fullness", "name"], "name", "name").select("text").scalar()
+    latest_parts = ok.filter(F.col("report") == "latest").select("message_id", "part").distinct().withColumn("text", latest_text)
+
+    key = ["day", "time"]
+    averages = ok.filter(F.col("report") == "average")
+    table_rows = averages.select(*key, "name", "value").distinct().select(
         *key, F.when(F.col("name").isNull(), "total").otherwise("data").alias("row_kind"), "name",
         F.concat(F.col("value").cast("string"), F.lit("%")).alias("fullness"))
-    captions = keyed.select(*key).distinct().select(
+    captions = averages.select(*key).distinct().select(
         *key, F.lit("footer").alias("row_kind"),
-        F.when(F.col("report") == "latest", F.lit("Data above is the latest reading of each garage"))
-        .otherwise(F.concat(F.lit("Data above is average fullness for "), F.col("__day"), F.lit(" at "),
-                            F.col("__time"))).alias("name"),
+        F.concat(F.lit("Data above is average fullness for "), F.col("day"), F.lit(" at "), F.col("time")).alias("name"),
         F.lit(None).cast("string").alias("fullness"))
     tables = render_text_table(table_rows.unionByName(captions), ["fullness", "name"], "name", "name", key)
-    parts = keyed.select("message_id", "part", *key).distinct().join(tables, key, "inner")
+    parts = averages.select("message_id", "part", *key).distinct().join(tables, key, "inner")
     others = served.filter(F.col("status") != "ok").select(
         "message_id", F.coalesce(F.col("part"), F.lit(0)).alias("part"),
         F.concat(F.lit("No data ("), F.col("status"), F.lit(")")).alias("text"))
-    report_parts = parts.select("message_id", "part", "text").unionByName(others).select(
+    report_parts = parts.select("message_id", "part", "text").unionByName(latest_parts).unionByName(others).select(
         "message_id", F.lit(0).alias("section"), F.col("part").alias("item"), "text")
 
     dist_rows = ranked_distances.select("place", F.lit("data").alias("row_kind"), F.col("facility").alias("name"),
@@ -204,6 +208,14 @@ def combine_results(texts: DataFrame) -> DataFrame:
         F.array_join(F.transform(ordered, lambda x: x["text"]), "\n\n").alias("results"))
 
 
+def context_text(question: Column, schedule: Column, ts: Column, results: Column, advice: Column) -> Column:
+    """What the final model call is told: question, schedule, local time, result texts and garage
+    advice. A missing schedule or result is said in words."""
+    on_file = F.when(F.coalesce(schedule, F.lit("")) == "", F.lit(NO_SCHEDULE)).otherwise(schedule)
+    return F.concat_ws("\n\n", F.concat(F.lit("Question: "), question), F.concat(F.lit("Schedule: "), on_file),
+                       F.concat(F.lit("Local time: "), format_local_time(ts)), F.coalesce(results, F.lit(NO_RESULTS)), advice)
+
+
 _PLACEHOLDER = re.compile(r"(\{question\}|\{schedule\}|\{now\})")
 
 

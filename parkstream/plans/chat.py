@@ -16,7 +16,7 @@ from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
 from parkstream.functions.text import clean_question
 from parkstream.operators.reports import render_text_table
-from parkstream.plans.reports import GARAGE_AS_OF
+from parkstream.plans.reports import GARAGE_AS_OF, garage_latest_report
 from parkstream.session import checkpoint_root, new_work_dir
 from parkstream.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def result_texts(spark: SparkSession, base: str) -> DataFrame:
     places, facilities = read_table(spark, base, "places"), read_table(spark, base, "facilities")
     matches = _matched_once(PL.match_places(mentions, places, "location"))
     ranked = PL.rank_distances(PL.facility_distances(matches.filter(F.col("place").isNotNull()), places, facilities))
-    return Q.result_texts(serve_requests(spark, base), PL.resolve_mentions(mentions, matches), ranked)
+    return Q.result_texts(serve_requests(spark, base), garage_latest_report(spark, base), PL.resolve_mentions(mentions, matches), ranked)
 
 
 def combine_results(spark: SparkSession, base: str) -> DataFrame:
@@ -175,11 +175,7 @@ def answer_context(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) ->
     results = combine_results(spark, base)
     advice = advice_text(spark, base, as_of).select(F.col("text")).scalar()
     ctx = qs.join(allowed, "message_id", "left_semi").join(results, "message_id", "left")
-    schedule = F.when(F.coalesce(F.col("schedule"), F.lit("")) == "", F.lit(Q.NO_SCHEDULE)).otherwise(F.col("schedule"))
-    context = F.concat_ws("\n\n", F.concat(F.lit("Question: "), F.col("question")),
-                          F.concat(F.lit("Schedule: "), schedule),
-                          F.concat(F.lit("Local time: "), Q.format_local_time(F.col("ts"))),
-                          F.col("results"), advice)
+    context = Q.context_text(F.col("question"), F.col("schedule"), F.col("ts"), F.col("results"), advice)
     return ctx.select("message_id", "question", F.coalesce("schedule", F.lit("")).alias("schedule"),
                       Q.format_local_time(F.col("ts")).alias("local_time"),
                       F.coalesce("results", F.lit("")).alias("results"), context.alias("context"))
@@ -207,25 +203,36 @@ def archive_completions(spark: SparkSession, base: str, target: str | None = Non
     return spark.read.parquet(target)
 
 
-def question_answering(spark: SparkSession, base: str, archive_dir: str | None = None) -> DataFrame:
-    """One reply per incoming question: refused with the strike count when screening rejects
-    it; else the final-stage reply when there is one; else a fallback text. Prompts and
-    replies of the archived stages are appended to the archive."""
+def question_answering(spark: SparkSession, base: str, archive_dir: str | None = None,
+                       model_fn: Callable[[pd.Series], pd.Series] = Q.echo_model,
+                       system_template: str = SYSTEM_TEMPLATE) -> DataFrame:
+    """One reply per incoming question.
+
+    The recorded screening, command and place replies decide what each question may ask for.
+    Rejected questions are refused with the strike count. For the others the requested reports,
+    distances, garage advice and schedule make up the final prompt, which ``model_fn`` answers;
+    without an answer, or without screening, a fallback text is the reply. All prompts and replies
+    are appended to the archive once, and the model is called once per question."""
     from parkstream.plans.profiles import strike_counting
-    archive_completions(spark, base, archive_dir)
+    target = archive_dir or new_work_dir(spark, "completion-archive")
     completions = _completions(spark, base)
+    message = lambda role, content: F.struct(F.lit(role).alias("role"), content.alias("content"))
+    prompts = answer_context(spark, base).select(
+        "message_id", F.array(message("system", F.lit(system_template)), message("user", F.col("context"))).alias("prompt"))
+    asked = new_work_dir(spark, "final-replies")
+    Q.complete_prompts(prompts, model_fn, "final").write.parquet(asked)
+    replies = spark.read.parquet(asked)
+    earlier = Q.archive_rows(completions.filter(F.col("stage") != "final"))
+    earlier.unionByName(replies.select(earlier.columns)).write.mode("append").parquet(target)
+
     questions = M.routed(_messages(spark, base), "question").select("message_id", "username")
-    verdicts = Q.moderate_questions(completions)
     strikes = strike_counting(spark, base).select("message_id", "refusal")
-    finals = completions.filter(F.col("stage") == "final").groupBy("message_id").agg(
-        F.min("response").alias("final"))
-    joined = (questions.join(verdicts, "message_id", "left").join(strikes, "message_id", "left")
-              .join(finals, "message_id", "left"))
+    joined = (questions.join(Q.moderate_questions(completions), "message_id", "left").join(strikes, "message_id", "left")
+              .join(replies.select("message_id", F.col("response").alias("final")), "message_id", "left"))
     status = (F.when(F.col("allowed").isNull(), "unscreened").when(~F.col("allowed"), "refused")
               .when(F.col("final").isNotNull(), "answered").otherwise("no_answer"))
-    reply = (F.when(F.col("allowed").isNull(), F.lit(None).cast("string"))
-             .when(~F.col("allowed"), F.col("refusal"))
-             .when(F.col("final").isNotNull(), F.col("final")).otherwise(F.lit(Q.NO_ANSWER)))
+    reply = (F.when(F.col("allowed").isNull(), F.lit(Q.NOT_SCREENED)).when(~F.col("allowed"), F.col("refusal"))
+             .otherwise(F.coalesce("final", F.lit(Q.NO_ANSWER))))
     return joined.select("message_id", "username", status.alias("status"), reply.alias("reply"))
 
 

@@ -59,28 +59,36 @@ def profile_key_rotation(spark: SparkSession, base: str, new_key: bytes = DEVELO
 
 def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Each question with the asker's schedule as it stood when the question arrived."""
-    questions = M.unique_messages(read_table(spark, base, "messages")).filter(F.col("mentions_bot"))
+    messages = read_table(spark, base, "messages").select("message_id", "seq", "username", "ts", "mentions_bot")
+    questions = M.unique_messages(messages).filter(F.col("mentions_bot"))
     return PR.profile_lookup(questions, read_table(spark, base, "profile_writes"))
 
 
 def rejected_questions(spark: SparkSession, base: str) -> DataFrame:
     verdicts = Q.moderate_questions(read_table(spark, base, "completions")).filter(~F.col("allowed"))
-    msgs = M.unique_messages(read_table(spark, base, "messages"))
+    msgs = M.unique_messages(read_table(spark, base, "messages").select("message_id", "seq", "username", "ts"))
     return msgs.join(verdicts.select("message_id"), "message_id", "left_semi").select("message_id", "username", "ts", "seq")
 
 
-def strike_counting(spark: SparkSession, base: str) -> DataFrame:
-    """Running strike count and refusal text of every rejected question. The rejected
-    questions are written once to the checkpoint folder, since the ordered scans read them
-    several times."""
+def _counted_strikes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(strike counts, profile snapshot that holds them). Rejected questions and their counts are
+    written once to the checkpoint folder, since later steps read them several times."""
     checkpoint_root(spark)
-    return PR.strike_counts(rejected_questions(spark, base).checkpoint(eager=True))
+    counts = PR.strike_counts(rejected_questions(spark, base).checkpoint(eager=True)).checkpoint(eager=True)
+    key = profile_key(spark)
+    profiles = PR.profile_upsert(read_table(spark, base, "profile_writes"), key)
+    return counts, _snapshot(spark, PR.apply_strikes(profiles, counts, key), "profiles-strikes")
+
+
+def strike_counting(spark: SparkSession, base: str) -> DataFrame:
+    """Running strike count and refusal text of every rejected question; each user's new count is
+    stored in a new profile snapshot."""
+    return _counted_strikes(spark, base)[0].drop("seq")
 
 
 def store_strikes(spark: SparkSession, base: str) -> DataFrame:
     """The profile snapshot with every user's latest strike count stored, as a new snapshot."""
-    snap = PR.apply_strikes(profile_upsert(spark, base), strike_counting(spark, base))
-    return _snapshot(spark, snap, "profiles-strikes")
+    return _counted_strikes(spark, base)[1]
 
 
 STRIKE_COUNTING_SQL = """

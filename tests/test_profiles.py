@@ -104,6 +104,18 @@ def test_strikes_golden(spark):
     assert got == [(1, 1), (2, 2), (3, 1), (4, 1)]
 
 
+def test_every_rejected_user_has_stored_strikes(spark, medium):
+    last = {}
+    for r in sorted(PR.strike_counts(P.rejected_questions(spark, medium)).collect(), key=lambda r: r.seq):
+        last[hashlib.sha256(r.username.encode()).hexdigest()] = (r.username, r.strikes)
+    profiles = {r.username_hashed for r in P.profile_upsert(spark, medium).select("username_hashed").collect()}
+    stored = {r.username_hashed: (r.u, r.strikes) for r in P.store_strikes(spark, medium).select(
+        "username_hashed", "strikes", PR.decrypt(F.col("username"), P.profile_key(spark)).alias("u")).collect()}
+    assert set(last) - profiles and set(last) & profiles
+    assert {k: stored[k] for k in last} == last
+    assert set(stored) == profiles | set(last)
+
+
 def test_snapshots_are_new_folders(spark, small):
     a = P.profile_upsert(spark, small)
     b = P.store_strikes(spark, small)
