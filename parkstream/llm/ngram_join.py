@@ -39,7 +39,7 @@ ANCHORS = 4
 MERGES = 1
 # A task counts so many n-grams at once when it looks for those that several texts share.
 COUNTED_AT_ONCE = 1 << 22
-# Bound of the table of frequent n-grams sent to the tasks (16 bytes each). It only orders
+# Bound of the table of frequent n-grams sent to the tasks (10 bytes each). It only orders
 # n-grams, so its size changes the work and never the links.
 MAX_FREQUENT = 1 << 18
 _STEPS = np.random.default_rng(7).integers(1, 2**62, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,6 +116,28 @@ def _profiles(size: int):
     return run
 
 
+def _frequent(shared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams of `shared(gram, times)`, sorted, and how frequent each one is.
+
+    Frequencies are levels of an eighth of a doubling. Their histogram gives the lowest level that
+    keeps the table within its bound, so that the driver receives no more rows than it keeps.
+    """
+    level = F.floor(F.log2("times") * 8).cast("smallint").alias("level")
+    levelled = stored(shared.groupBy("gram").agg(F.sum("times").alias("times")).select("gram", level), "shingle-frequent")
+    lowest, held = None, 0
+    for r in levelled.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += r["count"]
+        if held > MAX_FREQUENT:
+            break
+        lowest = r["level"]
+    if lowest is None:
+        return np.empty(0, np.uint64), np.empty(0, np.int16)
+    found = levelled.filter(F.col("level") >= lowest).toArrow()
+    grams = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found["level"].to_numpy()[order]
+
+
 def _prefixes(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     """Per text, the n-grams that any linked text must share one of, rarest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,15 +266,11 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     measured = stored(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, node long, anchors array<long>, parity array<long>, gram long, times long"), "shingle-profiles")
     profiles = measured.filter("n_shingles IS NOT NULL")
 
-    frequent = (measured.filter("n_shingles IS NULL").groupBy("gram").agg(F.sum("times").alias("times"))
-                .orderBy(F.desc("times"), "gram").limit(MAX_FREQUENT).toPandas())
-    grams = frequent["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    ranks = frequent["times"].to_numpy(np.int64)[order]
+    grams, ranks = _frequent(measured.filter("n_shingles IS NULL"))
 
     classes = stored(profiles.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("anchors").alias("anchors"), F.first("parity").alias("parity")), "shingle-classes")
-    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams[order], ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
+    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams, ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
     columns = prefixes.select("node", F.explode("grams").alias("gram"))
     shared = columns.groupBy("gram").count().filter("count > 1").select("gram")
     incidence = stored(columns.join(shared, "gram"), "shingle-incidence")
