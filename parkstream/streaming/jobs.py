@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,8 @@ from parkstream.sources.sinks import latest_version, publish_version, read_versi
 from parkstream.sources.tables import table_path
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
+# Version of a state table that holds what was known before the stream's first batch (batch 0).
+BEFORE_FIRST_BATCH = -1
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -73,70 +76,46 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None)
 
 GARAGE_OUT = "page_id long, position int, name string, address string, fullness int, time timestamp_ntz"
 GARAGE_REJECT_OUT = "page_id long, position int, missing string"
-GARAGE_ROUTED = ("kind string, page_id long, position int, name string, address string, fullness int, "
-                 "time timestamp_ntz, missing string")
-GARAGE_STATE = "high_water timestamp_ntz"
-
-
-def _garage_high_water(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One garage's candidate rows of a micro-batch. Rows missing a field are rejects; valid
-    rows, in page seq then position order, are accepted when their time is strictly after the
-    high-water mark, and every valid row raises the mark. Vectorised: the mark before each row
-    is the running maximum of the earlier rows and the stored mark."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "position"], kind="stable")
-    valid = rows[rows["valid"].astype(bool)]
-    rejects = rows[~rows["valid"].astype(bool)].assign(kind="reject")
-    start = state.get[0] if state.exists else rows["stored_max"].iloc[0]
-    low = np.iinfo(np.int64).min
-    floor = np.int64(pd.Timestamp(start).value) if start is not None and not pd.isna(start) else low
-    if len(valid):
-        t = valid["time"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-        before = np.maximum(np.concatenate(([floor], np.maximum.accumulate(t)[:-1])), floor)
-        accepted = valid[t > before].assign(kind="accepted")
-        floor = max(floor, t.max())
-    else:
-        accepted = valid.assign(kind="accepted")
-    state.update((pd.Timestamp(floor).to_pydatetime() if floor != low else None,))
-    cols = ["kind", "page_id", "position", "name", "address", "fullness", "time", "missing"]
-    yield pd.concat([accepted, rejects], ignore_index=True)[cols]
-
-
-def _route(out_dir: str, rejects_dir: str, accepted_cols: list[str], reject_cols: list[str]):
-    """foreachBatch sink writing accepted rows and rejects of a batch to ``<dir>/batch-<id>``;
-    the batch is persisted so the stateful plan runs once, and a retried batch rewrites the
-    same folders."""
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.filter(F.col("kind") == "accepted").select(*accepted_cols) \
-            .write.mode("overwrite").parquet(f"{out_dir}/batch-{batch_id}")
-        batch.filter(F.col("kind") == "reject").select(*reject_cols) \
-            .write.mode("overwrite").parquet(f"{rejects_dir}/batch-{batch_id}")
-        batch.unpersist()
-    return route
+
+
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Rows of one micro-batch to a folder of their own; a retried batch rewrites the same folder."""
+    df.write.mode("overwrite").parquet(f"{folder}/batch-{batch_id}")
 
 
 def read_stream_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every batch folder a routed stream has written (empty before the first batch)."""
-    from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).parquet(f"{folder}/batch-*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def garage_ingest_stream(pages: DataFrame, stored: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamRun:
-    """Landed pages as a stream, read and parsed once per micro-batch: readings extracted per
-    page, rows missing a field to the rejects folder, and a per-garage high-water mark (seeded
-    from stored history, no grace period, no global watermark) deciding which readings are
-    appended."""
-    rows = X.missing_fields(X.garage_page_rows(X.accepted(pages))).withColumn("name", F.rtrim("name"))
-    seeded = rows.join(I.stored_high_water(stored).withColumnRenamed("__stored_max", "stored_max"), "name", "left")
-    routed = seeded.groupBy("name").applyInPandasWithState(
-        _garage_high_water, GARAGE_ROUTED, GARAGE_STATE, "append", GroupStateTimeout.NoTimeout)
-    sink = _route(out_dir, rejects_dir, ["page_id", "position", "name", "address", "fullness", "time"],
-                  ["page_id", "position", "missing"])
-    w = routed.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    """Landed pages as a stream, parsed once per micro-batch. Copies of a page count once, also when
+    they land in later batches. Rows missing a field go to the rejects folder. The others pass the
+    rule of the batch job against the greatest time known per garage: a small table with a version
+    per batch beside the checkpoint, which starts from the stored history, read only once."""
+    marks = f"{checkpoint}-marks"
+    if latest_version(stored.sparkSession, marks) is None:
+        publish_version(I.stored_high_water(stored).withColumnRenamed("__stored_max", "time"), marks, BEFORE_FIRST_BATCH)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        valid = batch.filter("valid")
+        known = read_version(batch.sparkSession, marks, latest_version(batch.sparkSession, marks, before=batch_id))
+        _write_batch(I.new_readings(valid, known).select("page_id", "position", "name", "address", "fullness", "time"),
+                     out_dir, batch_id)
+        _write_batch(batch.filter("NOT valid").select("page_id", "position", "missing"), rejects_dir, batch_id)
+        raised = I.stored_high_water(known.unionByName(valid.select("name", "time")))
+        publish_version(raised.withColumnRenamed("__stored_max", "time"), marks, batch_id)
+        batch.unpersist()
+
+    rows = X.missing_fields(X.extract_garage_readings(pages))
+    w = rows.writeStream.outputMode("append").foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return StreamRun([_trigger(w, trigger).start()], {"accepted": out_dir, "rejects": rejects_dir})
 
 
@@ -145,50 +124,38 @@ def garage_ingest_stream(pages: DataFrame, stored: DataFrame, out_dir: str, reje
 SHUTTLE_OUT = ("page_id long, stop_url string, stop_name string, time_to_departure int, updated_at timestamp_ntz, "
                "day_of_week string, hour_of_day int, rounded_time_to_departure int")
 SHUTTLE_REJECT_OUT = "page_id long, seq long, stop_url string, missing string"
-SHUTTLE_ROUTED = ("kind string, page_id long, seq long, stop_url string, stop_name string, time_to_departure int, "
-                  "updated_at timestamp_ntz")
-SHUTTLE_STATE = "prev int, last_readable int, last_seq long"
-
-
-def _shuttle_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One stop's polls of a micro-batch: polls without a readable time are rejects; the rest,
-    in seq order and continuing from the stop's state, get the last readable ETA carried
-    forward and the change rule applied. Copies of an earlier landing (seq not after the last
-    one seen) are skipped."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "page_id"], kind="stable")
-    rows = rows.drop_duplicates(subset=["page_id"])
-    cols = ["kind", "page_id", "seq", "stop_url", "stop_name", "time_to_departure", "updated_at"]
-    rejects = rows[rows["updated_at"].isna()].assign(kind="reject")
-    polls = rows[rows["updated_at"].notna()]
-    prev0, last0, last_seq = state.get if state.exists else (I.FIRST_PREVIOUS_ETA, I.INITIAL_ETA, None)
-    if last_seq is not None:
-        polls = polls[polls["seq"] > last_seq]
-    if polls.empty:
-        state.update((int(prev0), int(last0), last_seq))
-        yield rejects[cols]
-        return
-    filled = polls["time_to_departure"].astype("float64").ffill().fillna(float(last0)).to_numpy()
-    prev = np.concatenate(([float(prev0)], filled[:-1]))
-    changed = ((filled - prev > I.ETA_JUMP) & (filled != 0)) | ((filled == -1) & (prev != -1))
-    out = polls.assign(time_to_departure=filled.astype("int64"), kind="accepted")[changed]
-    state.update((int(filled[-1]), int(filled[-1]), int(polls["seq"].iloc[-1])))
-    yield pd.concat([out, rejects], ignore_index=True)[cols]
 
 
 def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamRun:
-    """Stop pages as a stream, read and parsed once per micro-batch: one poll per page, pages
-    without a readable time to the rejects folder, and per-stop state (previous ETA, last
-    readable ETA) deciding the appended changes, enriched with weekday, hour and 5-minute
-    bucket."""
-    polls = X.shuttle_page_rows(X.accepted(pages))
-    routed = polls.groupBy("stop_url").applyInPandasWithState(
-        _shuttle_changes, SHUTTLE_ROUTED, SHUTTLE_STATE, "append", GroupStateTimeout.NoTimeout)
-    enriched = I.enrich_events(routed).withColumn("missing", F.lit("updated_at"))
-    sink = _route(out_dir, rejects_dir, ["page_id", "stop_url", "stop_name", "time_to_departure", "updated_at",
-                                         "day_of_week", "hour_of_day", "rounded_time_to_departure"],
-                  ["page_id", "seq", "stop_url", "missing"])
-    w = enriched.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    """Stop pages as a stream, parsed once per micro-batch: one poll per page, also when copies land
+    in later batches, and pages without a readable time to the rejects folder. The other polls pass
+    the change rule of the batch job after one row per stop that holds its last ETA. Those rows are
+    a small table with a version per batch beside the checkpoint."""
+    etas = f"{checkpoint}-etas"
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        polls = batch.filter(F.col("updated_at").isNotNull()).withColumn("known", F.lit(False))
+        previous = latest_version(batch.sparkSession, etas, before=batch_id)
+        if previous is not None:
+            # Page seqs start at 0, so what is known comes first.
+            known = read_version(batch.sparkSession, etas, previous).withColumns(
+                {"seq": F.lit(-1).cast("long"), "known": F.lit(True)})
+            polls = polls.unionByName(known, allowMissingColumns=True)
+        changes = I.carry_and_detect(polls, "stop_url", ["seq"]).filter("changed AND NOT known")
+        _write_batch(I.enrich_events(changes.withColumn("time_to_departure", F.col("filled"))).select(
+            "page_id", "stop_url", "stop_name", "time_to_departure", "updated_at", "day_of_week", "hour_of_day",
+            "rounded_time_to_departure"), out_dir, batch_id)
+        _write_batch(batch.filter(F.col("updated_at").isNull()).select(
+            "page_id", "seq", "stop_url", F.lit("updated_at").alias("missing")), rejects_dir, batch_id)
+        readable = F.when(F.col("time_to_departure").isNotNull(), F.col("seq"))
+        last = F.coalesce(F.max_by("time_to_departure", readable), F.lit(I.INITIAL_ETA))
+        publish_version(polls.groupBy("stop_url").agg(last.alias("time_to_departure")), etas, batch_id)
+        batch.unpersist()
+
+    w = X.extract_shuttle_polls(pages).writeStream.outputMode("append").foreachBatch(ingest).option(
+        "checkpointLocation", checkpoint)
     return StreamRun([_trigger(w, trigger).start()], {"changes": out_dir, "rejects": rejects_dir})
 
 

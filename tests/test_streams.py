@@ -74,6 +74,26 @@ def test_shuttle_changes_stream_cut(spark, odd):
     assert rows_of_spark(got) == want
 
 
+def test_pages_landing_again_are_rejected_once(spark, odd):
+    """The same pages land once more, read as a later micro-batch after a restart."""
+    d = _scratch()
+    # Made up for the test: every tenth page loses the element that holds a stop page's time.
+    html = F.when(F.col("seq") % 10 == 0, F.replace("html", F.lit("infobox"), F.lit("note"))).otherwise(F.col("html"))
+    pages = read_table(spark, odd, "raw_pages").withColumn("html", html)
+    pages.write.parquet(f"{d}/in")
+    stored = read_table(spark, odd, "garage_readings")
+    garage = lambda: S.garage_ingest_stream(S.folder_stream(spark, f"{d}/in", "raw_pages", 1), stored, f"{d}/g", f"{d}/gr", f"{d}/gk", ONCE).wait()
+    shuttle = lambda: S.shuttle_changes_stream(S.folder_stream(spark, f"{d}/in", "raw_pages", 1), f"{d}/s", f"{d}/sr", f"{d}/sk", ONCE).wait()
+    outputs = {f"{d}/g": S.GARAGE_OUT, f"{d}/gr": S.GARAGE_REJECT_OUT, f"{d}/s": S.SHUTTLE_OUT, f"{d}/sr": S.SHUTTLE_REJECT_OUT}
+    read = lambda: [rows_of_spark(S.read_stream_output(spark, folder, schema)) for folder, schema in outputs.items()]
+    garage(), shuttle()
+    first = read()
+    assert all(first)
+    pages.write.mode("append").parquet(f"{d}/in")
+    garage(), shuttle()
+    assert read() == first
+
+
 def test_state_streams_cut(spark, odd):
     d = _scratch()
     _cut(odd, "garage_readings", "id", 4, f"{d}/in")
