@@ -7,6 +7,7 @@ from storage, so the result does not change when the store grows afterwards.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from parkstream.operators import extract as X
 from parkstream.operators import ingest as I
 from parkstream.schemas import GARAGE_READINGS, SHUTTLE_EVENTS
 from parkstream.session import checkpoint_root, new_work_dir
+from parkstream.sources.sinks import finish_run, read_runs
 from parkstream.sources.tables import read_table
 
 GARAGE_APPENDED = T.StructType(
@@ -82,6 +84,23 @@ def ingest_shuttle_pages(spark: SparkSession, raw_pages: DataFrame, stored: Data
     return IngestRun(appended, spark.read.schema(SHUTTLE_REJECTS).parquet(rejects_target), appended.count(), target)
 
 
+def ingest_garage_pages_into_store(spark: SparkSession, raw_pages: DataFrame, base_readings: DataFrame,
+                                   store: str) -> IngestRun:
+    """One garage ingest run against the lasting store: ``base_readings`` and what earlier runs
+    appended under ``store``. Pages ingested before add nothing. The rows of a run that breaks off
+    are never read. Runs on one store must not overlap."""
+    run = uuid.uuid4().hex
+    history = stored_readings(spark, base_readings, store)
+    done = ingest_garage_pages(spark, raw_pages, history, f"{store}/data/run={run}", f"{store}/rejects/run={run}")
+    finish_run(spark, store, run)
+    return done
+
+
+def stored_readings(spark: SparkSession, base_readings: DataFrame, store: str) -> DataFrame:
+    """All stored garage readings: the base table and the finished runs under ``store``."""
+    return base_readings.unionByName(read_runs(spark, store, GARAGE_APPENDED).select(*base_readings.columns))
+
+
 def landed_page_scan(spark: SparkSession, base: str) -> DataFrame:
     """Accepted landed pages (status 200-399, with a body), each page once."""
     return X.landed_page_scan(read_table(spark, base, "raw_pages"))
@@ -109,9 +128,8 @@ def new_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def garage_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     """One ingest run of all landed pages against the stored readings; returns the appended rows."""
-    run = ingest_garage_pages(spark, read_table(spark, base, "raw_pages"), read_table(spark, base, "garage_readings"),
-                              new_work_dir(spark, "garage-readings-appended"), new_work_dir(spark, "garage-rejects"))
-    return run.appended
+    return ingest_garage_pages_into_store(spark, read_table(spark, base, "raw_pages"), read_table(spark, base, "garage_readings"),
+                                          new_work_dir(spark, "garage-store")).appended
 
 
 def garage_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:

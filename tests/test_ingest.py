@@ -311,3 +311,23 @@ def test_date_partitioned_append(spark, odd):
     plan = by_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert by_day.count() == plain.appended.filter(F.to_date("time") == "2025-12-15").count()
+
+
+def test_store_grows_and_takes_pages_once(spark, odd):
+    store = new_work_dir(spark, "t-store")
+    pages, base = read_table(spark, odd, "raw_pages"), read_table(spark, odd, "garage_readings")
+    first = P.ingest_garage_pages_into_store(spark, pages.filter("seq % 2 = 0"), base, store)
+    assert first.inserted > 0
+    again = P.ingest_garage_pages_into_store(spark, pages.filter("seq % 2 = 0"), base, store)
+    assert again.inserted == 0
+    # A run that broke off before it was marked.
+    first.appended.write.parquet(f"{store}/data/run=broken")
+    assert P.stored_readings(spark, base, store).count() == base.count() + first.inserted
+
+
+def test_only_repeated_pages_are_shuffled(spark, odd):
+    pages = read_table(spark, odd, "raw_pages")
+    scan = X.landed_page_scan(pages.unionByName(pages.filter("seq % 7 = 0")))
+    assert rows_of_spark(scan) == rows_of_spark(X.accepted(pages).dropDuplicates(["page_id"]).select(scan.columns))
+    # The list of repeated pages is sent to the tasks that read the others.
+    assert re.search("BroadcastHashJoin .*LeftAnti", scan._jdf.queryExecution().executedPlan().toString())
