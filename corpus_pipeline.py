@@ -30,8 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the least doc_id of each group of near copies."""
-    repeated = ngram_components(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    """The document with the least doc_id of each group of near copies: texts that share at least
+    80% of their 5-word runs, so that a few changed words in a text do not make it a new one."""
+    repeated = ngram_components(docs, size=5, percent=80).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
 
 
