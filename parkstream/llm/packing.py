@@ -7,8 +7,8 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkstream.llm.mixing import with_word_counts
 from parkstream.llm.tables import stored, table
+from parkstream.llm.token_counts import vocabulary_path, with_token_counts
 from parkstream.operators.sequential import Scan, keyed_scan
 
 BUCKETS = 16
@@ -87,9 +87,11 @@ def pack(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
             .drop("rounded", "place", "before"))
 
 
-def pack_texts(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """Pack `docs(doc_id, text)` by the number of words. Null and empty texts have length 0."""
-    sized = with_word_counts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "length")
+def pack_texts(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, vocabulary: str | None = None) -> DataFrame:
+    """Pack `docs(doc_id, text)` by the number of tokens in each whole text, encoded with the rank file
+    `vocabulary` (by default the one in TOKENIZER_DIR). Null and empty texts have length 0."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sized = with_token_counts(texts, vocabulary or vocabulary_path())
     return pack(stored(sized, "document-lengths"), buckets, batch_tokens)
 
 

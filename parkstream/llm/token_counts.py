@@ -1,19 +1,24 @@
-"""Tokens of each section of a document, from one encoding of the whole text."""
+"""Tokens of a document and of each of its sections, from one encoding of the whole text."""
 
 from __future__ import annotations
 
 import base64
 import os
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkstream.llm.tables import table
 from parkstream.llm.wordspans import text_slices
 
+if TYPE_CHECKING:
+    import tiktoken
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +41,39 @@ def allocate(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tup
     return np.bincount(owner, minlength=len(section_ends)), np.bincount(a[a < b], minlength=len(section_ends))
 
 
+def vocabulary_path() -> str:
+    """The vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def read_ranks(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """The bytes of the rank file `vocabulary`, about 1 MB, for all tasks."""
+    with open(vocabulary, "rb") as lines:
+        return spark.sparkContext.broadcast(lines.read())
+
+
+def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
+    """The encoding that a rank file describes, and the rank of each of its tokens."""
+    import tiktoken
+
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), merges
+
+
+def with_token_counts(docs: DataFrame, vocabulary: str, out: str = "length") -> DataFrame:
+    """Replace the column `text` by the number of its tokens, from one encoding of the whole text (null: 0)."""
+    kept, ranks = [c for c in docs.columns if c != "text"], read_ranks(docs.sparkSession, vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, _ = load_encoding(ranks.value)
+        for batch in batches:
+            for at, data, offsets in text_slices(batch.column("text")):
+                counts = [len(encoding.encode_ordinary(data[a:b].tobytes().decode("utf-8"))) for a, b in zip(offsets, offsets[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(c).slice(at, len(counts)) for c in kept] + [pa.array(counts, pa.int64())], names=[*kept, out])
+
+    return docs.mapInArrow(run, docs.select(*kept, F.lit(0).cast("long").alias(out)).schema)
+
+
 def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "first") -> DataFrame:
     """Count the tokens of every line of `docs(doc_id, text)`.
 
@@ -47,14 +85,10 @@ def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "first") -> Dat
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    with open(vocabulary, "rb") as lines:
-        ranks = docs.sparkSession.sparkContext.broadcast(lines.read())  # one vocabulary, about 1 MB
+    ranks = read_ranks(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        encoding, merges = load_encoding(ranks.value)
         width = np.zeros(max(merges.values()) + 1, np.int64)
         width[list(merges.values())] = [len(token) for token in merges]
         for batch in batches:
@@ -77,4 +111,4 @@ def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "first") -> Dat
 
 def document_section_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token counts of every line of every document, with the vocabulary in TOKENIZER_DIR."""
-    return section_tokens(table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return section_tokens(table(spark, base, "documents"), vocabulary_path())

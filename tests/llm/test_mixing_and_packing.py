@@ -1,4 +1,5 @@
 import itertools
+import os
 import random
 from collections import defaultdict
 
@@ -85,3 +86,17 @@ def test_batches_are_full_and_within_budget(spark):
     texts = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
     assert {r["doc_id"]: r["length"] for r in pack_texts(texts).collect()} == {1: 2, 2: 0, 3: 0}
     assert pack_texts(texts.limit(0)).collect() == []
+
+
+def test_texts_are_packed_by_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcé漢.1 ") for _ in range(rng.randint(1, 400))) for _ in range(300)] + ["q7" * 3000]
+    tokens = {i: len(whole.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    batches = defaultdict(int)
+    for r in pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), buckets=4, batch_tokens=8192).collect():
+        assert r["length"] == tokens[r["doc_id"]] <= r["padded_length"]
+        batches[r["bucket"], r["batch"]] += r["padded_length"]
+    assert max(batches.values()) <= 8192
