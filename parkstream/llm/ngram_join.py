@@ -270,7 +270,8 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
 
     classes = stored(profiles.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("anchors").alias("anchors"), F.first("parity").alias("parity")), "shingle-classes")
-    prefixes = stored(docs.mapInArrow(_prefixes(size, percent, grams, ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
+    # Texts that only rows without an id hold are compared with no other.
+    prefixes = stored(docs.filter("doc_id IS NOT NULL").mapInArrow(_prefixes(size, percent, grams, ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
     columns = prefixes.select("node", F.explode("grams").alias("gram"))
     shared = columns.groupBy("gram").count().filter("count > 1").select("gram")
     incidence = stored(columns.join(shared, "gram"), "shingle-incidence")

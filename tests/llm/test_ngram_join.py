@@ -71,6 +71,13 @@ def test_odd_rows(spark):
     assert ngram_components(docs.limit(0)).collect() == []
 
 
+def test_near_copy_without_an_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (5, " ".join(words[1:])), (8, " ".join(words[2:])), (None, " ".join(words[:-1]))]
+    got = sorted(map(tuple, ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == sorted([(None, 98, None), (5, 97, 5), (8, 96, 5), (None, 97, None)], key=str)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_of_random_links(spark, seed):
     rng = random.Random(seed)
