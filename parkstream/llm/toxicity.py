@@ -1,7 +1,8 @@
 """Toxicity of texts from a learned lexicon, with misspelled terms and quotation.
 
 Lexicon terms sit in a trie. Each word runs through it as the automaton of all strings within one
-edit, so `idi0t` meets `idiot` without listing any variants. Every match is judged in its window of
+edit, so `idi0t` meets `idiot` without listing any variants. Two words around a single symbol also run
+through it as one, so `id!ot` does too. Every match is judged in its window of
 neighbouring words: a term inside quotation marks is counted apart from one that is not.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parkstream.llm.labelled import held_out, labelled_sample
 from parkstream.llm.tables import stored, table
-from parkstream.llm.wordspans import BARE_GAP, Words, mix, word_slices
+from parkstream.llm.wordspans import BARE_GAP, WORD_GAP, Words, mix, word_slices
 
 FOLDS, TEST_FOLD = 4, 2
 # Most labelled documents of each label value that lexicon and weights are learned from.
@@ -39,10 +42,11 @@ class Node:
     stem: bool = False
 
 
-def build_trie(terms: dict[str, bool]) -> Node:
-    """Trie of terms; the value tells whether a term is a stem, which also matches longer words."""
+def build_trie(terms: dict[str, bool], inflected: frozenset[str] = frozenset()) -> Node:
+    """Trie of terms; the value tells whether a term is a stem, which also matches longer words.
+    `inflected` holds the whole words that stems stand for: a misspelling is one edit away from these."""
     root = Node()
-    for term, stem in terms.items():
+    for term, stem in [*terms.items(), *((word, False) for word in inflected)]:
         node = root
         for c in term:
             node = node.children.setdefault(c, Node())
@@ -86,21 +90,30 @@ def quoted(before: str, after: str) -> bool:
     return any(before.rfind(o) > before.rfind(c) and c in after for o, c in zip(_OPENING, _CLOSING))
 
 
+def joined(words: Words) -> np.ndarray:
+    """Indices of the words that a single symbol, no white space, parts from the next word of their text."""
+    if len(words.starts) < 2:
+        return np.empty(0, np.int64)
+    first = np.zeros(len(words.starts) + 1, bool)
+    first[words.first_word] = True
+    return np.flatnonzero((words.starts[1:] - words.ends[:-1] == 1) & ~WORD_GAP[words.data[words.ends[:-1]]] & ~first[1:-1])
+
+
 class Lexicon:
     """Counts matched terms of whole texts: plain, quoted, misspelled plain, misspelled quoted."""
 
-    def __init__(self, terms: dict[str, bool], ordinary: frozenset[str] = frozenset()):
-        self.terms, self.ordinary = terms, ordinary
+    def __init__(self, terms: dict[str, bool], ordinary: frozenset[str] = frozenset(), inflected: frozenset[str] = frozenset()):
+        self.terms, self.ordinary, self.inflected = terms, ordinary, inflected
 
     def __getstate__(self) -> dict:
-        return {"terms": self.terms, "ordinary": self.ordinary}
+        return {"terms": self.terms, "ordinary": self.ordinary, "inflected": self.inflected}
 
     def prepare(self) -> None:
-        self.root, self.known = build_trie(self.terms), {}
+        self.root, self.known = build_trie(self.terms, self.inflected), {}
         # A word one edit away from a term keeps the term's first or its last two bytes, and a
         # word that starts with a stem keeps its first two.
         self.heads, self.tails = np.zeros((65536, 64), bool), np.zeros((65536, 64), bool)
-        for term, stem in self.terms.items():
+        for term, stem in [*self.terms.items(), *((word, False) for word in self.inflected)]:
             raw = term.encode()
             if len(raw) < 2:
                 continue
@@ -113,11 +126,15 @@ class Lexicon:
         found = np.zeros((words.n_texts, 4), np.int64)
         low = words.data | (((words.data >= 65) & (words.data <= 90)).astype(np.uint8) << 5)
         pair = np.r_[low[:-1].astype(np.int64) << 8 | low[1:], 0] if len(low) else np.zeros(1, np.int64)
-        size = np.minimum(words.ends - words.starts, 63)
-        likely = np.flatnonzero((size > 1) & (self.heads[pair[words.starts], size] | self.tails[pair[np.maximum(words.ends - 2, 0)], size]))
+        # All words, then all pairs of words around a symbol.
+        n, before = len(words.starts), joined(words)
+        first_word, last_word = np.r_[np.arange(n), before], np.r_[np.arange(n), before + 1]
+        starts, ends = words.starts[first_word], words.ends[last_word]
+        size = np.minimum(ends - starts, 63)
+        likely = np.flatnonzero((size > 1) & (self.heads[pair[starts], size] | self.tails[pair[np.maximum(ends - 2, 0)], size]))
         if not len(likely):
             return found
-        hashes = words.span_hashes(words.starts[likely], words.ends[likely], lower=True)
+        hashes = words.span_hashes(starts[likely], ends[likely], lower=True)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         kinds = np.zeros(len(distinct), np.int64)
         if len(self.known) > KNOWN_WORDS:
@@ -125,18 +142,22 @@ class Lexicon:
         for k, (h, i) in enumerate(zip(distinct.tolist(), likely[first].tolist())):
             kind = self.known.get(h)
             if kind is None:
-                word = words.text(i).lower()
+                word = words.data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace").lower()
                 kind = match(word, self.root)
                 kind = self.known[h] = 0 if kind == 1 and word in self.ordinary else kind
             kinds[k] = kind
-        text_of = np.searchsorted(words.first_word, likely, "right") - 1
-        for i, t, kind in zip(likely.tolist(), text_of.tolist(), kinds[back].tolist()):
-            if kind:
+        hits = np.flatnonzero(kinds[back])
+        likely, kinds = likely[hits], kinds[back][hits]
+        text_of, met = np.searchsorted(words.first_word, first_word[likely], "right") - 1, set()
+        for i, j, t, kind in zip(first_word[likely].tolist(), last_word[likely].tolist(), text_of.tolist(), kinds.tolist()):
+            # A pair is passed over where one of its words has matched by itself.
+            if i not in met and j not in met:
+                met.update((i, j) if i == j else ())
                 left = words.starts[max(words.first_word[t], i - WINDOW_WORDS)]
                 left = words.text_offsets[t] if i - WINDOW_WORDS <= words.first_word[t] else left
-                right = words.text_offsets[t + 1] if i + WINDOW_WORDS + 1 >= words.first_word[t + 1] else words.starts[i + WINDOW_WORDS + 1]
+                right = words.text_offsets[t + 1] if j + WINDOW_WORDS + 1 >= words.first_word[t + 1] else words.starts[j + WINDOW_WORDS + 1]
                 decode = lambda a, b: words.data[a:b].tobytes().decode("utf-8", "replace")
-                found[t, (2 - kind) * 2 + quoted(decode(left, words.starts[i]), decode(words.ends[i], right))] += 1
+                found[t, (2 - kind) * 2 + quoted(decode(left, words.starts[i]), decode(words.ends[j], right))] += 1
         return found
 
 
@@ -156,7 +177,16 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["doc_id", "label", "word", "around"])
 
 
-def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> dict[str, bool]:
+def _joined_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct pair of words around a single symbol, with the symbol."""
+    for batch in batches:
+        for _, words in word_slices(batch.column("text"), gap=BARE_GAP):
+            at = joined(words)
+            found = {words.data[a:b].tobytes().decode("utf-8", "replace").lower() for a, b in zip(words.starts[at], words.ends[at + 1])}
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["word"])
+
+
+def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> tuple[dict[str, bool], frozenset[str]]:
     """Words and word stems that toxic documents of `sample(doc_id, text, label)` use and others do not.
 
     A term's support is the number of documents that use it among new neighbours, so that copies of one
@@ -164,6 +194,9 @@ def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> dict[str, bool]:
     documents (Chernoff's bound times the number of terms is under 0.05) and it is less than a tenth as
     common elsewhere. A stem is kept where it gathers clearly more documents than its most common
     word. At most `most` terms, the most supported ones, come to the driver.
+
+    Returns the terms (True for stems) and the words that the stems stand for, again at most `most`:
+    these need the same share of toxic documents, but chance is ruled out by their stem.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -176,8 +209,8 @@ def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> dict[str, bool]:
     counted = stored(counted.filter((F.col("toxic") >= 3) | (F.col("clean") >= 3)), "toxicity-terms")
     share, n = max(1, toxic) / max(2, toxic + clean), F.col("toxic") + F.col("clean")
     surprise = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0)
-    chosen = (counted.filter((F.col("toxic") >= 3) & (F.col("clean") * 10 * max(1, toxic) < F.col("toxic") * max(1, clean)))
-              .filter(surprise >= math.log(max(1, counted.count()) / 0.05))
+    marked = counted.filter((F.col("toxic") >= 3) & (F.col("clean") * 10 * max(1, toxic) < F.col("toxic") * max(1, clean)))
+    chosen = (marked.filter(surprise >= math.log(max(1, counted.count()) / 0.05))
               .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(most).collect())
     words = {r["term"]: r["toxic"] for r in chosen if not r["stem"]}
     terms: dict[str, bool] = {}
@@ -192,19 +225,25 @@ def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> dict[str, bool]:
                 continue
             support[term] = r["toxic"]
         terms[term] = terms.get(term, False) or r["stem"]
-    return terms
+    if not support:
+        return terms, frozenset()
+    covered = reduce(or_, (F.substring("term", 1, n).isin([t for t in support if len(t) == n]) for n in STEM_LENGTHS))
+    inflected = marked.filter(~F.col("stem") & covered).orderBy(F.desc("toxic"), "term").limit(most).collect()
+    return terms, frozenset(r["term"] for r in inflected)
 
 
-def ordinary_words(sample: DataFrame, terms: dict[str, bool]) -> frozenset[str]:
+def ordinary_words(sample: DataFrame, terms: dict[str, bool], inflected: frozenset[str] = frozenset()) -> frozenset[str]:
     """Words of the other documents that happen to be one edit away from a term: no misspellings."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = build_trie(terms)
+        root = build_trie(terms, inflected)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([w for w in batch.column("word").to_pylist() if match(w, root) == 1], pa.string())], names=["word"])
 
     # No more than the strings within one edit of a term can come back.
-    sizes = sorted(len(t) for t, stem in terms.items() if not stem) or [0]
-    words = sample.filter("label = 0").mapInArrow(_contexts, "doc_id long, label int, word string, around long").select("word").distinct()
+    sizes = sorted([len(t) for t, stem in terms.items() if not stem] + [len(t) for t in inflected]) or [0]
+    clean = sample.filter("label = 0")
+    words = (clean.mapInArrow(_contexts, "doc_id long, label int, word string, around long").select("word")
+             .unionByName(clean.mapInArrow(_joined_words, "word string")).distinct())
     near_size = words.filter(F.length("word").between(sizes[0] - 1, sizes[-1] + 1))
     return frozenset(r["word"] for r in near_size.mapInArrow(near, "word string").collect())
 
@@ -228,8 +267,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", mo
     terms and get the lowest score. Without labels no terms are known.
     """
     sample = stored(labelled_sample(docs, labels, label, FOLDS, TEST_FOLD, most), "toxicity-sample")
-    terms = learn_terms(sample)
-    lexicon = Lexicon(terms, ordinary_words(sample, terms))
+    terms, inflected = learn_terms(sample)
+    lexicon = Lexicon(terms, ordinary_words(sample, terms, inflected), inflected)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon.prepare()

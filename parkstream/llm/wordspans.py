@@ -15,8 +15,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_GAP = np.zeros(256, bool)
-_GAP[[9, 10, 11, 12, 13, 32]] = True
+WORD_GAP = np.zeros(256, bool)
+WORD_GAP[[9, 10, 11, 12, 13, 32]] = True
 # Bytes between bare words: all of ASCII but letters and digits.
 BARE_GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -100,7 +100,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         at = to
 
 
-def words(data: np.ndarray, text_offsets: np.ndarray, gap: np.ndarray = _GAP) -> Words:
+def words(data: np.ndarray, text_offsets: np.ndarray, gap: np.ndarray = WORD_GAP) -> Words:
     """Find the words of one slice; `gap` tells for each byte value whether it separates words."""
     solid = ~gap[data]
     begins, finishes = solid.copy(), solid.copy()
@@ -113,7 +113,7 @@ def words(data: np.ndarray, text_offsets: np.ndarray, gap: np.ndarray = _GAP) ->
     return Words(data, text_offsets, starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, text_offsets))
 
 
-def word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, gap: np.ndarray = _GAP) -> Iterator[tuple[int, Words]]:
+def word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, gap: np.ndarray = WORD_GAP) -> Iterator[tuple[int, Words]]:
     """(index of the first text, its slice's words) over all texts."""
     for at, data, offsets in text_slices(texts, slice_bytes):
         yield at, words(data, offsets, gap)

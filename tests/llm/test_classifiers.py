@@ -43,3 +43,19 @@ def test_classifiers_on_held_out_documents(spark):
         assert sum(r["predicted"] == truth[r["doc_id"]] for r in tested) >= 0.97 * len(tested)
         assert scores(frame.limit(0), marks).collect() == []
         assert len(scores(frame, marks.limit(0)).collect()) == len(got)
+
+
+def test_misspelled_inflections_and_inner_symbols(spark):
+    # Invented texts: the insult comes in three forms, so that its stem is learned; misspellings are made up for the test.
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(400)]
+    text = lambda *more: " ".join([rng.choice(vocabulary) for _ in range(30)] + list(more) + [rng.choice(vocabulary) for _ in range(30)])
+    forms = ["nitwit", "nitwits", "nitwitted"]
+    misspelled = lambda word, at: word[:at] + rng.choice("0123456789!$*") + word[at + 1:]
+    insult = lambda i: misspelled(forms[i % 3], rng.randint(1, 3)) if i % 4 == 0 else forms[i % 3]
+    rows = [(i, text(insult(i // 3)) if i % 3 == 0 else text("well-known")) for i in range(900)]
+    tried = {"n1twit": 1, "nit!wit": 1, "ni*wit": 1, "(so/n!twits),": 1, "nitwitty": 1, "nit wit": 0, "well-known": 0, "n1t-w1t": 0}
+    docs = spark.createDataFrame(rows + [(10000 + k, text(w)) for k, w in enumerate(tried)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity_scores(docs, marks).collect()}
+    assert {w: found[10000 + k] for k, w in enumerate(tried)} == tried
