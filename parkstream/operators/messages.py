@@ -34,6 +34,12 @@ def routed(messages: DataFrame, label: str) -> DataFrame:
     return with_routes(unique_messages(messages)).filter(F.array_contains("routes", label))
 
 
+def rejected_questions(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Messages that ``verdicts(message_id, allowed)`` turns down."""
+    asked = unique_messages(messages.select("message_id", "seq", "username", "ts"))
+    return asked.join(verdicts.filter(~F.col("allowed")), "message_id", "left_semi").select("message_id", "username", "ts", "seq")
+
+
 def clean_questions(messages: DataFrame) -> DataFrame:
     """Question text of every routed question: bot mention and markup removed."""
     return routed(messages, "question").select("message_id", T.clean_question(F.col("content")).alias("question"))

@@ -227,31 +227,67 @@ def fill_template(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*cols) if cols else F.lit("")
 
 
-def build_prompts(questions: DataFrame, system_template: str, user_template: str) -> DataFrame:
-    """``questions`` holds message_id, question, schedule and ts; the prompt is a system and a
-    user message filled from the templates."""
+def _filled_prompt(system_template: str, user_template: str) -> Column:
+    """A system and a user message, filled from the columns question, schedule and ts."""
     schedule = F.when(F.coalesce(F.col("schedule"), F.lit("")) == "", F.lit(NO_SCHEDULE)).otherwise(F.col("schedule"))
-    user = fill_template(user_template, {"question": F.col("question"), "schedule": schedule,
-                                         "now": format_local_time(F.col("ts"))})
-    prompt = F.array(F.struct(F.lit("system").alias("role"), F.lit(system_template).alias("content")),
-                     F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return questions.select("message_id", prompt.cast(PROMPT).alias("prompt"))
+    values = {"question": F.col("question"), "schedule": schedule, "now": format_local_time(F.col("ts"))}
+    return F.array(*[F.struct(F.lit(role).alias("role"), fill_template(template, values).alias("content"))
+                     for role, template in (("system", system_template), ("user", user_template))]).cast(PROMPT)
+
+
+def build_prompts(questions: DataFrame, system_template: str, user_template: str) -> DataFrame:
+    """``questions`` holds message_id, question, schedule and ts; the prompt is the unchanged
+    system template and a user message filled from its template."""
+    filled = _filled_prompt("", user_template)
+    system = F.struct(F.lit("system").alias("role"), F.lit(system_template).alias("content"))
+    return questions.select("message_id", F.array(system, filled[1]).cast(PROMPT).alias("prompt"))
+
+
+def stage_prompts(questions: DataFrame, templates: dict[str, tuple[str, str]]) -> DataFrame:
+    """The prompt of every question and stage. ``templates`` gives each stage's system and user
+    template; both may hold '{question}', '{schedule}' and '{now}'."""
+    prompts = [F.struct(F.lit(stage).alias("stage"), _filled_prompt(*pair).alias("prompt")) for stage, pair in templates.items()]
+    return questions.select("message_id", F.inline(F.array(*prompts)))
+
 
+def prompt_key(prompt: Column) -> Column:
+    """A digest that two prompts share only when they hold equal roles and contents in the same
+    order. Every text is preceded by its length, so no two lists read the same."""
+    part = lambda text: F.coalesce(F.concat(F.char_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    messages = F.transform(prompt, lambda m: F.concat(part(m["role"]), part(m["content"])))
+    return F.sha2(F.concat_ws("|", F.coalesce(F.size(prompt), F.lit(-1)).cast("string"), messages), 256)
 
-def complete_prompts(prompts: DataFrame, model_fn: Callable[[pd.Series], pd.Series], stage: str) -> DataFrame:
-    """One model reply per prompt through a caller-supplied, batch-vectorised function.
+
+def reusable_replies(completions: DataFrame) -> DataFrame:
+    """Per stage and distinct prompt, how often the model was asked, how many calls reuse saves, and
+    the reply to reuse: the one of the greatest message_id (then the last in byte order).
+
+    Equal replies to one prompt are counted before they are compared, so a prompt that everyone
+    sends does not gather in one task."""
+    replies = completions.groupBy("stage", "prompt", "response").agg(
+        F.count(F.lit(1)).alias("n"), F.max("message_id").alias("message_id"))
+    newest = F.max(F.struct("message_id", "response"))
+    return replies.groupBy("stage", "prompt").agg(
+        F.sum("n").alias("n_calls"), F.count("response").alias("n_replies"), newest.alias("__newest")).select(
+        "stage", "prompt", "n_calls", (F.col("n_calls") - 1).alias("n_saved"), "n_replies",
+        F.col("__newest.message_id").alias("message_id"), F.col("__newest.response").alias("response"))
+
+
+def ask_model(prompts: DataFrame, model_fn: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """The reply to every row of ``prompts(stage, prompt_key, prompt)``, as (stage, prompt_key, response).
 
     ``model_fn`` receives a pandas Series of prompts (lists of {role, content}) and returns a
-    Series of replies. It runs inside Arrow-batched Python tasks; callers should write the
-    result once (``archive``) before anything branches on it, since a retried task calls the
-    model again."""
+    Series of replies. It runs inside Arrow-batched Python tasks. Write the result once before
+    anything branches on it, since reading it again would call the model again."""
     def call(batches):
         for pdf in batches:
-            replies = model_fn(pdf["prompt"])
-            yield pd.DataFrame({"message_id": pdf["message_id"], "stage": stage, "prompt": pdf["prompt"],
-                                "response": list(replies)})
-    schema = "message_id long, stage string, prompt array<struct<role:string,content:string>>, response string"
-    return prompts.select("message_id", "prompt").mapInPandas(call, schema)
+            yield pd.DataFrame({"stage": pdf["stage"], "prompt_key": pdf["prompt_key"], "response": list(model_fn(pdf["prompt"]))})
+    return prompts.select("stage", "prompt_key", "prompt").mapInPandas(call, "stage string, prompt_key string, response string")
+
+
+def unanswered(prompts: DataFrame, known: DataFrame) -> DataFrame:
+    """Every distinct prompt of a stage, once, that ``known(stage, prompt_key, response)`` lacks."""
+    return prompts.dropDuplicates(["stage", "prompt_key"]).join(known, ["stage", "prompt_key"], "left_anti")
 
 
 def echo_model(prompts: pd.Series) -> pd.Series:

@@ -17,6 +17,7 @@ from parkstream.operators import questions as Q
 from parkstream.functions.text import clean_question
 from parkstream.operators.reports import render_text_table
 from parkstream.plans.reports import GARAGE_AS_OF, garage_latest_report
+from parkstream.schemas import PROMPT
 from parkstream.session import checkpoint_root, new_work_dir
 from parkstream.sources.tables import read_table
 
@@ -27,6 +28,23 @@ SYSTEM_TEMPLATE = ("You answer questions about campus parking using only the tab
 USER_TEMPLATE = "Question: {question}\nMy class schedule: {schedule}\nCurrent local time: {now}"
 
 
+# Prompts of the three calls before the final one, as the stage_prompts job fills them by default.
+STAGE_TEMPLATES = {
+    "ok": ("Stage ok. Current date: {now}", "{question}"),
+    "commands": ("Stage commands. Current date: {now}", "Schedule: {schedule} Question: {question}"),
+    "map": ("Stage map. Current date: {now}", "{question}"),
+}
+# Instructions the assistant works with. They equal those of the archived calls, so that a question
+# asked before finds its replies in the archive.
+ASSISTANT_TEMPLATES = {
+    "ok": ("You screen questions for a campus parking helper. Reply !!!!!!!! if safe, ######## if unsure, else @@@@@@@@.", "{question}"),
+    "commands": ("Turn the question into report requests. Answer with assignments inside a code fence.", "{question}"),
+    "map": ("List campus places named in the question after !!!!!!!!, separated by commas, or reply @@@@@@@@.", "{question}"),
+}
+# Facilities listed per mentioned place in the final prompt.
+NEAREST_IN_PROMPT = 10
+
+
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "messages")
 
@@ -80,11 +98,12 @@ def normalize_times(spark: SparkSession, base: str) -> DataFrame:
     return Q.normalize_times(Q.decode_commands(_completions(spark, base)))
 
 
-def serve_requests(spark: SparkSession, base: str) -> DataFrame:
+def serve_requests(spark: SparkSession, base: str, completions: DataFrame | None = None) -> DataFrame:
     """Every decoded request served at once. The decoded requests (one small row per command
     reply) are written once, since serving reads them in three branches."""
     checkpoint_root(spark)
-    requests = Q.decode_commands(_completions(spark, base)).checkpoint(eager=True)
+    completions = _completions(spark, base) if completions is None else completions
+    requests = Q.decode_commands(completions).checkpoint(eager=True)
     return Q.serve_requests(requests, read_table(spark, base, "garage_readings"))
 
 
@@ -126,13 +145,17 @@ def garage_advice(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) ->
     return PL.garage_advice(read_table(spark, base, "garage_readings"), read_table(spark, base, "facilities"), as_of)
 
 
-def result_texts(spark: SparkSession, base: str) -> DataFrame:
-    """Per question and part, the text block of each served report and distance table."""
-    mentions = Q.decode_locations(_completions(spark, base))
+def result_texts(spark: SparkSession, base: str, completions: DataFrame | None = None, nearest: int | None = None) -> DataFrame:
+    """Per question and part, the text block of each served report and distance table. With
+    ``nearest``, a distance table lists only so many facilities."""
+    completions = _completions(spark, base) if completions is None else completions
+    mentions = Q.decode_locations(completions)
     places, facilities = read_table(spark, base, "places"), read_table(spark, base, "facilities")
     matches = _matched_once(PL.match_places(mentions, places, "location"))
     ranked = PL.rank_distances(PL.facility_distances(matches.filter(F.col("place").isNotNull()), places, facilities))
-    return Q.result_texts(serve_requests(spark, base), garage_latest_report(spark, base), PL.resolve_mentions(mentions, matches), ranked)
+    if nearest:
+        ranked = ranked.filter(F.col("rank") <= nearest)
+    return Q.result_texts(serve_requests(spark, base, completions), garage_latest_report(spark, base), PL.resolve_mentions(mentions, matches), ranked)
 
 
 def combine_results(spark: SparkSession, base: str) -> DataFrame:
@@ -167,12 +190,14 @@ def advice_text(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) -> Da
                              "name", "name")
 
 
-def answer_context(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) -> DataFrame:
-    """Per answerable question: question, asker's schedule, local time, its combined results
-    and the garage advice table, as the context of the final model call."""
+def answer_context(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF, completions: DataFrame | None = None) -> DataFrame:
+    """Per answerable question: question, asker's schedule, local time, its combined results (with
+    the nearest facilities of each place) and the garage advice table, as the context of the final
+    model call. ``completions`` holds the replies of the stages before it."""
+    completions = _completions(spark, base) if completions is None else completions
     qs = _questions_with_profiles(spark, base)
-    allowed = Q.moderate_questions(_completions(spark, base)).filter(F.col("allowed")).select("message_id")
-    results = combine_results(spark, base)
+    allowed = Q.moderate_questions(completions).filter(F.col("allowed")).select("message_id")
+    results = Q.combine_results(result_texts(spark, base, completions, NEAREST_IN_PROMPT))
     advice = advice_text(spark, base, as_of).select(F.col("text")).scalar()
     ctx = qs.join(allowed, "message_id", "left_semi").join(results, "message_id", "left")
     context = Q.context_text(F.col("question"), F.col("schedule"), F.col("ts"), F.col("results"), advice)
@@ -186,11 +211,61 @@ def build_prompts(spark: SparkSession, base: str, system_template: str = SYSTEM_
     return Q.build_prompts(_questions_with_profiles(spark, base), system_template, user_template)
 
 
+def stage_prompts(spark: SparkSession, base: str, templates: dict[str, tuple[str, str]] = STAGE_TEMPLATES) -> DataFrame:
+    """Screening, command and place prompts of every cleaned question."""
+    return Q.stage_prompts(_questions_with_profiles(spark, base), templates)
+
+
+def reusable_replies(spark: SparkSession, base: str) -> DataFrame:
+    return Q.reusable_replies(_completions(spark, base))
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Written once and read back: the model must not be asked again when a later step rereads it."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _replies(prompts: DataFrame, archive: DataFrame, model_fn: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """The reply to each of ``prompts(message_id, stage, prompt)``. A prompt that the archive holds
+    gets its archived reply; every other distinct prompt is sent to the model once."""
+    keyed = _stored(prompts.withColumn("prompt_key", Q.prompt_key(F.col("prompt"))), "prompts")
+    known = Q.reusable_replies(archive).select("stage", Q.prompt_key(F.col("prompt")).alias("prompt_key"), "response")
+    asked = _stored(Q.ask_model(Q.unanswered(keyed, known), model_fn), "model-replies")
+    replies = keyed.join(known.unionByName(asked), ["stage", "prompt_key"])
+    return _stored(replies.select("message_id", "stage", "prompt", "response", F.lit(None).cast("boolean").alias("flagged")), "replies")
+
+
+def answer_stages(spark: SparkSession, base: str, recorded: DataFrame, model_fn: Callable[[pd.Series], pd.Series],
+                  templates: dict[str, tuple[str, str]] = ASSISTANT_TEMPLATES, system_template: str = SYSTEM_TEMPLATE) -> DataFrame:
+    """All model calls of every question: the replies that ``recorded`` lacks for a question and stage.
+
+    Every question is screened first. Only for those allowed are report requests and places asked
+    for, decoded and served. The final prompt then holds the served tables, the nearest facilities,
+    the garage advice, the asker's schedule and the local time."""
+    archive, questions = _completions(spark, base), _questions_with_profiles(spark, base)
+    open_stages = lambda prompts, have: prompts.join(have.select("message_id", "stage"), ["message_id", "stage"], "left_anti")
+    screening = {stage: pair for stage, pair in templates.items() if stage == "ok"}
+    decoding = {stage: pair for stage, pair in templates.items() if stage != "ok"}
+    screened = _replies(open_stages(Q.stage_prompts(questions, screening), recorded), archive, model_fn)
+    allowed = Q.moderate_questions(recorded.unionByName(screened)).filter("allowed")
+    prompts = Q.stage_prompts(questions.join(allowed, "message_id", "left_semi"), decoding)
+    decoded = _replies(open_stages(prompts, recorded), archive, model_fn)
+    before_final = recorded.filter(F.col("stage") != "final").unionByName(screened).unionByName(decoded)
+    message = lambda role, content: F.struct(F.lit(role).alias("role"), content.alias("content"))
+    final = answer_context(spark, base, completions=before_final).select(
+        "message_id", F.lit("final").alias("stage"),
+        F.array(message("system", F.lit(system_template)), message("user", F.col("context"))).cast(PROMPT).alias("prompt"))
+    return screened.unionByName(decoded).unionByName(_replies(final, archive, model_fn))
+
+
 def complete_prompts(spark: SparkSession, base: str,
                      model_fn: Callable[[pd.Series], pd.Series] = Q.echo_model, out_dir: str | None = None) -> DataFrame:
-    """Model replies to every built prompt, written once and read back. The default model is
-    the offline echo stand-in; pass a function that calls a real model."""
-    replies = Q.complete_prompts(build_prompts(spark, base), model_fn, "final")
+    """One reply per question and stage (screening, commands, places, final), written once and read
+    back. Archived replies to equal prompts are reused. The default model is the offline echo
+    stand-in; pass a function that calls a real model."""
+    replies = answer_stages(spark, base, _completions(spark, base).limit(0), model_fn).drop("flagged")
     out_dir = out_dir or new_work_dir(spark, "completions")
     replies.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -208,27 +283,24 @@ def question_answering(spark: SparkSession, base: str, archive_dir: str | None =
                        system_template: str = SYSTEM_TEMPLATE) -> DataFrame:
     """One reply per incoming question.
 
-    The recorded screening, command and place replies decide what each question may ask for.
-    Rejected questions are refused with the strike count. For the others the requested reports,
-    distances, garage advice and schedule make up the final prompt, which ``model_fn`` answers;
-    without an answer, or without screening, a fallback text is the reply. All prompts and replies
-    are appended to the archive once, and the model is called once per question."""
-    from parkstream.plans.profiles import strike_counting
+    The replies recorded for a question decide what it may ask for; stages without one are asked
+    now, from the archive of equal prompts or else from ``model_fn``. Rejected questions are refused
+    with the strike count. The others get the reply to the final prompt, which holds the requested
+    reports, distances, garage advice and schedule. Without an answer a fallback text is the reply.
+    All prompts and replies are appended to the archive once."""
     target = archive_dir or new_work_dir(spark, "completion-archive")
-    completions = _completions(spark, base)
-    message = lambda role, content: F.struct(F.lit(role).alias("role"), content.alias("content"))
-    prompts = answer_context(spark, base).select(
-        "message_id", F.array(message("system", F.lit(system_template)), message("user", F.col("context"))).alias("prompt"))
-    asked = new_work_dir(spark, "final-replies")
-    Q.complete_prompts(prompts, model_fn, "final").write.parquet(asked)
-    replies = spark.read.parquet(asked)
-    earlier = Q.archive_rows(completions.filter(F.col("stage") != "final"))
-    earlier.unionByName(replies.select(earlier.columns)).write.mode("append").parquet(target)
-
-    questions = M.routed(_messages(spark, base), "question").select("message_id", "username")
-    strikes = strike_counting(spark, base).select("message_id", "refusal")
-    joined = (questions.join(Q.moderate_questions(completions), "message_id", "left").join(strikes, "message_id", "left")
-              .join(replies.select("message_id", F.col("response").alias("final")), "message_id", "left"))
+    # The final prompt is asked anew, since it holds the newest tables.
+    recorded = _completions(spark, base).filter(F.col("stage") != "final")
+    replies = answer_stages(spark, base, recorded, model_fn, system_template=system_template)
+    completions = recorded.unionByName(replies)
+    Q.archive_rows(completions).write.mode("append").parquet(target)
+
+    questions = M.routed(_messages(spark, base), "question").select("message_id", "username", "ts", "seq")
+    verdicts = Q.moderate_questions(completions)
+    checkpoint_root(spark)
+    strikes = PR.strike_counts(M.rejected_questions(_messages(spark, base), verdicts).checkpoint(eager=True)).select("message_id", "refusal")
+    joined = (questions.join(verdicts, "message_id", "left").join(strikes, "message_id", "left")
+              .join(replies.filter(F.col("stage") == "final").select("message_id", F.col("response").alias("final")), "message_id", "left"))
     status = (F.when(F.col("allowed").isNull(), "unscreened").when(~F.col("allowed"), "refused")
               .when(F.col("final").isNotNull(), "answered").otherwise("no_answer"))
     reply = (F.when(F.col("allowed").isNull(), F.lit(Q.NOT_SCREENED)).when(~F.col("allowed"), F.col("refusal"))
@@ -311,6 +383,13 @@ def approx_daily_askers(spark: SparkSession, base: str, rsd: float = 0.005) -> D
     return qs.groupBy(F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_questions"), F.approx_count_distinct("user_id", rsd).alias("n_askers"))
 
+
+REUSABLE_REPLIES_SQL = """
+SELECT stage, prompt, count(*) AS n_calls, count(*) - 1 AS n_saved, count(DISTINCT response) AS n_replies,
+       max(message_id) AS message_id, arg_max(response, (message_id, response)) AS response
+FROM completions GROUP BY stage, prompt
+"""
+
 ARCHIVE_COMPLETIONS_SQL = """
 SELECT message_id, stage, prompt, response FROM completions WHERE stage IN ('ok', 'commands', 'final')
 """

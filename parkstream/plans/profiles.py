@@ -65,9 +65,7 @@ def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_questions(spark: SparkSession, base: str) -> DataFrame:
-    verdicts = Q.moderate_questions(read_table(spark, base, "completions")).filter(~F.col("allowed"))
-    msgs = M.unique_messages(read_table(spark, base, "messages").select("message_id", "seq", "username", "ts"))
-    return msgs.join(verdicts.select("message_id"), "message_id", "left_semi").select("message_id", "username", "ts", "seq")
+    return M.rejected_questions(read_table(spark, base, "messages"), Q.moderate_questions(read_table(spark, base, "completions")))
 
 
 def _counted_strikes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
