@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkstream.functions import text as T
-from parkstream.functions.timefmt import format_local_time, seconds_of_day, weekday_name
+from parkstream.functions.timefmt import format_local_time
 from parkstream.operators.reports import ceil_mean, latest_rows, render_text_table
+from parkstream.operators.totals import hour_sums, running_totals
 from parkstream.schemas import PROMPT
 from parkstream.series import GARAGE
 
@@ -67,34 +68,14 @@ def _is_true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def weekday_second_sums(readings: DataFrame) -> DataFrame:
-    """Sum and count of fullness per garage, weekday and second of day: the whole history
-    reduced to at most garages x 7 x 86,400 rows, from which any weekday window is summed."""
-    r = readings.withColumn("name", F.rtrim("name"))
-    return r.groupBy("name", weekday_name(F.col("time")).alias("weekday"),
-                     seconds_of_day(F.col("time")).alias("sod")).agg(
-        F.sum("fullness").alias("s"), F.count(F.lit(1)).alias("n"))
-
-
 def weekday_answers(pairs: DataFrame, readings: DataFrame) -> DataFrame:
-    """Data and total rows of the weekday report for every distinct (day, time) pair at once.
-
-    Windows [t - 1h, t] are matched to the per-second sums by an equi-join on (weekday, hour
-    bucket) with a range filter; a window touches at most two hour buckets."""
-    end = (F.substring("time", 1, 2).try_cast("int") * 3600 + F.substring("time", 4, 2).try_cast("int") * 60
-           + F.substring("time", 7, 2).try_cast("int"))
-    req = (pairs.select("day", "time").distinct().withColumn("__end", end)
-           .withColumn("bucket", F.explode(F.array_distinct(F.array(F.floor((F.col("__end") - 3600) / 3600),
-                                                                     F.floor(F.col("__end") / 3600))))))
-    sums = weekday_second_sums(readings).withColumn("bucket", F.floor(F.col("sod") / 3600))
-    hit = req.join(sums, (req["day"] == sums["weekday"]) & (req["bucket"] == sums["bucket"]), "inner") \
-        .filter((F.col("sod") >= F.col("__end") - 3600) & (F.col("sod") <= F.col("__end")))
-    per = hit.groupBy("day", "time", "name").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    data = per.select("day", "time", "name", ceil_mean(F.col("s"), F.col("n")).alias("value"),
-                      F.lit(0).alias("__total"))
-    total = per.groupBy("day", "time").agg(F.sum("s").alias("s"), F.sum("n").alias("n")).select(
-        "day", "time", F.lit(None).cast("string").alias("name"), ceil_mean(F.col("s"), F.col("n")).alias("value"),
-        F.lit(1).alias("__total"))
+    """Data and total rows of the weekday report for every distinct (day, time) pair at once, from
+    running totals of the readings."""
+    per = hour_sums(running_totals(readings), pairs)
+    mean = lambda n, s: ceil_mean(s, n).alias("value")
+    data = per.select("day", "time", "name", mean(F.col("n_readings"), F.col("fullness_sum")))
+    total = per.groupBy("day", "time").agg(F.sum("n_readings").alias("n"), F.sum("fullness_sum").alias("s")).select(
+        "day", "time", F.lit(None).cast("string").alias("name"), mean(F.col("n"), F.col("s")))
     return data.unionByName(total)
 
 
@@ -125,27 +106,32 @@ def request_parts(requests: DataFrame) -> DataFrame:
     return exploded.select("message_id", "p.part", "p.report", "p.day", "p.time", status.alias("status"))
 
 
+def part_answers(parts: DataFrame, readings: DataFrame) -> DataFrame:
+    """The rows (name, value) that answer each distinct report, day and time of the servable
+    ``parts``: the latest report once, and the weekday report per requested day and time. Absent
+    days and times are ''."""
+    latest = latest_rows(readings.withColumn("name", F.rtrim("name")), GARAGE).select(
+        F.lit("latest").alias("report"), F.lit("").alias("day"), F.lit("").alias("time"), "name",
+        F.col("fullness").cast("bigint").alias("value"))
+    averages = weekday_answers(parts.filter((F.col("status") == "ok") & (F.col("report") == "average")), readings)
+    return latest.unionByName(averages.select(F.lit("average").alias("report"), "day", "time", "name", "value"))
+
+
 def serve_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Answer every decoded request: the latest garage report (part 0) and one weekday
     average per requested day (parts 1..n), with a status per part.
 
     All requests are served by one equi-join of their parts with the answers, keyed by
-    (report, day, time): the latest report once, and the weekday report once per distinct
-    requested (day, time)."""
+    (report, day, time)."""
     cols = ["message_id", "part", "report", "day", "time", "name", "value", "status"]
     parts = request_parts(requests)
     unserved = parts.filter(F.col("status") != "ok").select(
         "message_id", "part", "report", "day", "time", F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("bigint").alias("value"), "status")
-    wanted = parts.filter(F.col("status") == "ok")
-    latest_answers = latest_rows(readings.withColumn("name", F.rtrim("name")), GARAGE).select(
-        F.lit("latest").alias("report"), F.lit("").alias("__day"), F.lit("").alias("__time"), "name",
-        F.col("fullness").cast("bigint").alias("value"))
-    day_answers = weekday_answers(wanted.filter(F.col("report") == "average"), readings).select(
-        F.lit("average").alias("report"), F.col("day").alias("__day"), F.col("time").alias("__time"), "name", "value")
-    answers = latest_answers.unionByName(day_answers)
-    keyed = wanted.withColumn("__day", F.coalesce("day", F.lit(""))).withColumn("__time", F.coalesce("time", F.lit("")))
-    served = keyed.join(answers, ["report", "__day", "__time"], "inner").select(*cols[:-1], "status")
+    answers = part_answers(parts, readings).withColumnsRenamed({"day": "__day", "time": "__time"})
+    keyed = (parts.filter(F.col("status") == "ok").withColumn("__day", F.coalesce("day", F.lit("")))
+             .withColumn("__time", F.coalesce("time", F.lit(""))))
+    served = keyed.join(answers, ["report", "__day", "__time"], "inner")
     return unserved.select(*cols).unionByName(served.select(*cols))
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkstream.operators import facts as FC
 from parkstream.operators import messages as M
 from parkstream.operators import places as PL
 from parkstream.operators import profiles as PR
@@ -271,6 +272,13 @@ def complete_prompts(spark: SparkSession, base: str,
     return spark.read.parquet(out_dir)
 
 
+def answer_fact_check(spark: SparkSession, base: str) -> DataFrame:
+    """Percentages that final replies state for garages, next to the figures served for the question."""
+    completions = _completions(spark, base)
+    figures = FC.stated_figures(completions.filter("stage = 'final'"), read_table(spark, base, "facilities"))
+    return FC.answer_fact_check(figures, Q.decode_commands(completions), read_table(spark, base, "garage_readings"))
+
+
 def archive_completions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Append screening, command and final-stage prompts and replies to the archive."""
     target = target or new_work_dir(spark, "completion-archive")

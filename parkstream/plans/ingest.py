@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from parkstream.functions.html import rstrip_ws
 from parkstream.operators import extract as X
 from parkstream.operators import ingest as I
+from parkstream.operators.totals import extend_totals, running_totals
 from parkstream.schemas import GARAGE_READINGS, SHUTTLE_EVENTS
 from parkstream.session import checkpoint_root, new_work_dir
-from parkstream.sources.sinks import finish_run, read_runs
+from parkstream.sources.sinks import finish_run, finished_runs, latest_version, publish_version, read_runs, read_version
 from parkstream.sources.tables import read_table
 
 GARAGE_APPENDED = T.StructType(
@@ -101,6 +102,40 @@ def stored_readings(spark: SparkSession, base_readings: DataFrame, store: str) -
     return base_readings.unionByName(read_runs(spark, store, GARAGE_APPENDED).select(*base_readings.columns))
 
 
+def update_weekday_totals(spark: SparkSession, base_readings: DataFrame, readings_store: str, totals_store: str) -> DataFrame:
+    """Bring the stored running totals up to date with the finished ingest runs and return them.
+
+    The first update reads ``base_readings``; every later one reads only the rows of runs that the
+    stored version does not hold yet, and publishes a new version. A version lists its runs, so an
+    update that broke off, or that runs again, counts no reading twice. Without new readings nothing
+    is written."""
+    version = latest_version(spark, totals_store)
+    runs = finished_runs(spark, readings_store)
+    if version is None:
+        held, totals, new = spark.createDataFrame([], "run string"), None, base_readings
+    else:
+        held = spark.read.schema("run string").parquet(f"{totals_store}/runs/v={version}")
+        totals, new = read_version(spark, totals_store, version), base_readings.limit(0)
+    pending = runs.join(held, "run", "left_anti")
+    new = new.unionByName(read_runs(spark, readings_store, GARAGE_APPENDED, pending).select(*base_readings.columns))
+    if version is not None and new.isEmpty():
+        return totals
+    following = (version or 0) + 1
+    held.unionByName(pending).write.mode("overwrite").parquet(f"{totals_store}/runs/v={following}")
+    publish_version(running_totals(new) if totals is None else extend_totals(totals, new), totals_store, following)
+    return read_version(spark, totals_store, following)
+
+
+def weekday_running_totals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Running totals over the stored readings, extended by those that one ingest run of the landed
+    pages appends."""
+    store = store or new_work_dir(spark, "weekday-totals")
+    stored = read_table(spark, base, "garage_readings")
+    update_weekday_totals(spark, stored, f"{store}/readings", f"{store}/totals")
+    ingest_garage_pages_into_store(spark, read_table(spark, base, "raw_pages"), stored, f"{store}/readings")
+    return update_weekday_totals(spark, stored, f"{store}/readings", f"{store}/totals")
+
+
 def landed_page_scan(spark: SparkSession, base: str) -> DataFrame:
     """Accepted landed pages (status 200-399, with a body), each page once."""
     return X.landed_page_scan(read_table(spark, base, "raw_pages"))

@@ -98,6 +98,13 @@ FACILITIES = T.StructType([
     T.StructField("on_campus", T.BooleanType()),
 ])
 
+CAMPUS_SITES = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("campus", T.StringType()),
+])
+
 TABLES = {
     "garage_readings": GARAGE_READINGS,
     "raw_pages": RAW_PAGES,
@@ -108,4 +115,5 @@ TABLES = {
     "profile_writes": PROFILE_WRITES,
     "places": PLACES,
     "facilities": FACILITIES,
+    "campus_sites": CAMPUS_SITES,
 }

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 PROJECT_TABLES = ["garage_readings", "raw_pages", "shuttle_polls", "shuttle_events", "messages",
-                  "completions", "profile_writes", "places", "facilities"]
+                  "completions", "profile_writes", "places", "facilities", "campus_sites"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
