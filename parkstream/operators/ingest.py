@@ -92,6 +92,23 @@ def carry_and_detect(polls: DataFrame, key: str = "stop_url", order: list[str] |
     return out.withColumn("changed", changed).drop("__last_incl", "__last_excl", "__prev_order")
 
 
+def changes_after(polls: DataFrame, known: DataFrame) -> DataFrame:
+    """Changes among ``polls``, continued from ``known(stop_url, time_to_departure)``, the last readable
+    ETA of each stop seen before. Poll seqs start at 0, so what is known comes first."""
+    before = known.select("stop_url", "time_to_departure", F.lit(-1).cast("long").alias("seq"), F.lit(True).alias("__known"))
+    both = polls.withColumn("__known", F.lit(False)).unionByName(before, allowMissingColumns=True)
+    return carry_and_detect(both, "stop_url", ["seq"]).filter("changed AND NOT __known").drop("__known")
+
+
+def last_etas(polls: DataFrame, known: DataFrame) -> DataFrame:
+    """The last readable ETA of each stop after ``polls`` (0 where none was ever readable)."""
+    both = polls.select("stop_url", "time_to_departure", "seq").unionByName(
+        known.select("stop_url", "time_to_departure", F.lit(-1).cast("long").alias("seq")))
+    readable = F.when(F.col("time_to_departure").isNotNull(), F.col("seq"))
+    last = F.coalesce(F.max_by("time_to_departure", readable), F.lit(INITIAL_ETA))
+    return both.groupBy("stop_url").agg(last.alias("time_to_departure"))
+
+
 def enrich_events(df: DataFrame, time_col: str = "updated_at", eta_col: str = "time_to_departure") -> DataFrame:
     """Weekday name, hour and the ETA floored to a multiple of 5 (-1 gives -5), as stored."""
     return (df.withColumn("day_of_week", weekday_name(F.col(time_col)))

@@ -72,11 +72,16 @@ def ingest_shuttle_pages(spark: SparkSession, raw_pages: DataFrame, stored: Data
     """Extract one poll per stop page, quarantine pages without a readable time, carry ETAs
     forward and keep changes per stop, add weekday/hour/bucket and append them numbered after
     the greatest stored seq."""
-    polls = extracted_once(X.extract_shuttle_polls(raw_pages))
+    return _ingest_polls(spark, extracted_once(X.extract_shuttle_polls(raw_pages)), stored, target, rejects_target)
+
+
+def _ingest_polls(spark: SparkSession, polls: DataFrame, stored: DataFrame, target: str, rejects_target: str,
+                  known: DataFrame | None = None) -> IngestRun:
+    """``ingest_shuttle_pages`` from extracted polls; ``known`` holds each stop's last ETA of earlier runs."""
     rejects = polls.filter(F.col("updated_at").isNull()).select(
         "page_id", "seq", "stop_url", F.lit("updated_at").alias("missing"))
-    detected = I.carry_and_detect(polls.filter(F.col("updated_at").isNotNull()), "stop_url", ["seq"])
-    changes = I.enrich_events(detected.filter(F.col("changed")).withColumn("time_to_departure", F.col("filled")))
+    detected = I.changes_after(polls.filter(F.col("updated_at").isNotNull()), polls.limit(0) if known is None else known)
+    changes = I.enrich_events(detected.withColumn("time_to_departure", F.col("filled")))
     numbered = I.number_rows(changes, ["seq"], "__new_seq", stored.select(F.max("seq")).scalar())
     out = numbered.drop("seq").withColumnRenamed("__new_seq", "seq")
     out.select(*SHUTTLE_APPENDED.fieldNames()).write.mode("errorifexists").parquet(target)
@@ -97,6 +102,42 @@ def ingest_garage_pages_into_store(spark: SparkSession, raw_pages: DataFrame, ba
     return done
 
 
+def ingest_shuttle_pages_into_store(spark: SparkSession, raw_pages: DataFrame, base_events: DataFrame, store: str) -> IngestRun:
+    """One shuttle ingest run against the lasting change log: ``base_events`` and what earlier runs
+    appended under ``store``. Only pages that landed after the last run's are read, and each stop goes
+    on from its last ETA. A run counts once its version is published, with the stops' state and the
+    names of all runs so far; one that breaks off leaves no trace in the log. Runs on one store must
+    not overlap."""
+    stops = f"{store}/stops"
+    version, run = latest_version(spark, stops), uuid.uuid4().hex
+    if version is None:
+        known, runs = None, spark.createDataFrame([], "run string, upto long")
+    else:
+        known, runs = read_version(spark, stops, version), _shuttle_runs(spark, store, version)
+    upto = runs.agg(F.max("upto")).first()[0]
+    pages = raw_pages if upto is None else raw_pages.filter(F.col("seq") > upto)
+    polls = extracted_once(X.extract_shuttle_polls(pages))
+    done = _ingest_polls(spark, polls, stored_events(spark, base_events, store), f"{store}/data/run={run}", f"{store}/rejects/run={run}", known)
+    following = (version or 0) + 1
+    seen = polls.agg(F.lit(run).alias("run"), F.coalesce(F.max("seq"), F.lit(upto)).alias("upto"))
+    runs.unionByName(seen).write.mode("overwrite").parquet(f"{store}/runs/v={following}")
+    readable = polls.filter(F.col("updated_at").isNotNull())
+    publish_version(I.last_etas(readable, readable.limit(0) if known is None else known), stops, following)
+    return done
+
+
+def _shuttle_runs(spark: SparkSession, store: str, version: int) -> DataFrame:
+    return spark.read.schema("run string, upto long").parquet(f"{store}/runs/v={version}")
+
+
+def stored_events(spark: SparkSession, base_events: DataFrame, store: str) -> DataFrame:
+    """The whole shuttle change log: the base table and the published runs under ``store``."""
+    version = latest_version(spark, f"{store}/stops")
+    if version is None:
+        return base_events
+    return base_events.unionByName(read_runs(spark, store, SHUTTLE_APPENDED, _shuttle_runs(spark, store, version)).select(*base_events.columns))
+
+
 def stored_readings(spark: SparkSession, base_readings: DataFrame, store: str) -> DataFrame:
     """All stored garage readings: the base table and the finished runs under ``store``."""
     return base_readings.unionByName(read_runs(spark, store, GARAGE_APPENDED).select(*base_readings.columns))
@@ -226,10 +267,9 @@ def shuttle_event_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shuttle_page_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """One ingest run of all landed stop pages against the stored change log."""
-    run = ingest_shuttle_pages(spark, read_table(spark, base, "raw_pages"), read_table(spark, base, "shuttle_events"),
-                               new_work_dir(spark, "shuttle-events-appended"), new_work_dir(spark, "shuttle-rejects"))
-    return run.appended
+    """One ingest run of all landed stop pages against the stored change log; returns the appended rows."""
+    return ingest_shuttle_pages_into_store(spark, read_table(spark, base, "raw_pages"), read_table(spark, base, "shuttle_events"),
+                                           new_work_dir(spark, "shuttle-store")).appended
 
 
 def next_departures(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Profile jobs as functions of (spark, base). Snapshots are written as new folders and read
-back, so a reader never sees a half-written snapshot.
+"""Profile jobs as functions of (spark, base). Each takes the root of a lasting store, in which it
+publishes a new version of the snapshot, so a reader never sees a half-written one. Without a root
+a fresh store is made.
 
 The encryption key comes from the ``spark.parkstream.profile.key`` setting (64 hex
 characters). Without it a fixed development key is used, which is only fit for test data.
@@ -15,7 +16,7 @@ from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
 from parkstream.schemas import PROFILES
 from parkstream.session import checkpoint_root, new_work_dir
-from parkstream.sources.sinks import write_snapshot
+from parkstream.sources.sinks import latest_version, publish_version, read_version
 from parkstream.sources.tables import read_table
 
 KEY_SETTING = "spark.parkstream.profile.key"
@@ -33,28 +34,52 @@ def profile_key(spark: SparkSession) -> bytes:
     return bytes.fromhex(value) if value else DEVELOPMENT_KEY
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = write_snapshot(df, new_work_dir(spark, label), "1")
-    return spark.read.schema(PROFILES).parquet(path)
-
-
-def profile_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The encrypted profile snapshot after all writes, written as a new snapshot."""
-    snap = PR.profile_upsert(read_table(spark, base, "profile_writes"), profile_key(spark))
-    return _snapshot(spark, snap, "profiles")
-
-
-def profile_expiry(spark: SparkSession, base: str, as_of: str = EXPIRY_AS_OF) -> DataFrame:
-    """The snapshot without profiles older than 125 days, written as a new snapshot."""
-    return _snapshot(spark, PR.profile_expiry(profile_upsert(spark, base), as_of), "profiles-expired")
-
-
-def profile_key_rotation(spark: SparkSession, base: str, new_key: bytes = DEVELOPMENT_NEXT_KEY) -> DataFrame:
-    """The snapshot re-encrypted under ``new_key``; rows the old key cannot read are listed in
-    a side folder."""
-    rotated, unreadable = PR.rotate_key(profile_upsert(spark, base), profile_key(spark), new_key)
+def _publish(spark: SparkSession, profiles: DataFrame, store: str, upto: int | None) -> DataFrame:
+    """Replace the current snapshot of a store. Readers find the new version once it is complete, and
+    keep the one they have opened. ``upto`` is the last write it holds."""
+    version = (latest_version(spark, store) or 0) + 1
+    spark.range(1).select(F.lit(upto).cast("long").alias("upto")).write.mode("overwrite").parquet(f"{store}/writes/v={version}")
+    publish_version(profiles, store, version)
+    return read_version(spark, store, version)
+
+
+def _current(spark: SparkSession, store: str) -> tuple[DataFrame, int | None]:
+    """(current snapshot, last write it holds) of a store."""
+    version = latest_version(spark, store)
+    if version is None:
+        return spark.createDataFrame([], PROFILES), None
+    return read_version(spark, store, version), spark.read.schema("upto long").parquet(f"{store}/writes/v={version}").first()[0]
+
+
+def profile_upsert(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The encrypted profile snapshot after all writes. With a ``store``, only writes after those that
+    its snapshot holds are applied; the new snapshot replaces it."""
+    store = store or new_work_dir(spark, "profiles")
+    snapshot, upto = _current(spark, store)
+    writes = read_table(spark, base, "profile_writes")
+    last = writes.agg(F.max("seq")).first()[0]
+    if upto is not None:
+        if last is None or last <= upto:
+            return snapshot
+        writes = writes.filter(F.col("seq") > upto)
+    touched = writes.select(M.hash_username(F.col("username")).alias("username_hashed"))
+    merged = PR.delete_profiles(snapshot, touched).unionByName(PR.profile_upsert(writes, profile_key(spark)))
+    return _publish(spark, merged, store, last)
+
+
+def profile_expiry(spark: SparkSession, base: str, as_of: str = EXPIRY_AS_OF, store: str | None = None) -> DataFrame:
+    """The snapshot without profiles older than 125 days, which replaces the stored one."""
+    store = store or new_work_dir(spark, "profiles")
+    return _publish(spark, PR.profile_expiry(profile_upsert(spark, base, store), as_of), store, _current(spark, store)[1])
+
+
+def profile_key_rotation(spark: SparkSession, base: str, new_key: bytes = DEVELOPMENT_NEXT_KEY, store: str | None = None) -> DataFrame:
+    """The snapshot re-encrypted under ``new_key``, which replaces the stored one; rows the old key
+    cannot read are listed in a side folder. Later writes need the new key in the session setting."""
+    store = store or new_work_dir(spark, "profiles")
+    rotated, unreadable = PR.rotate_key(profile_upsert(spark, base, store), profile_key(spark), new_key)
     unreadable.write.mode("errorifexists").parquet(new_work_dir(spark, "profiles-unreadable"))
-    return _snapshot(spark, rotated, "profiles-rotated")
+    return _publish(spark, rotated, store, _current(spark, store)[1])
 
 
 def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -68,25 +93,25 @@ def rejected_questions(spark: SparkSession, base: str) -> DataFrame:
     return M.rejected_questions(read_table(spark, base, "messages"), Q.moderate_questions(read_table(spark, base, "completions")))
 
 
-def _counted_strikes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def _counted_strikes(spark: SparkSession, base: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(strike counts, profile snapshot that holds them). Rejected questions and their counts are
     written once to the checkpoint folder, since later steps read them several times."""
     checkpoint_root(spark)
     counts = PR.strike_counts(rejected_questions(spark, base).checkpoint(eager=True)).checkpoint(eager=True)
-    key = profile_key(spark)
-    profiles = PR.profile_upsert(read_table(spark, base, "profile_writes"), key)
-    return counts, _snapshot(spark, PR.apply_strikes(profiles, counts, key), "profiles-strikes")
+    store = store or new_work_dir(spark, "profiles")
+    profiles = profile_upsert(spark, base, store)
+    return counts, _publish(spark, PR.apply_strikes(profiles, counts, profile_key(spark)), store, _current(spark, store)[1])
 
 
 def strike_counting(spark: SparkSession, base: str) -> DataFrame:
     """Running strike count and refusal text of every rejected question; each user's new count is
-    stored in a new profile snapshot."""
+    stored in the profile snapshot."""
     return _counted_strikes(spark, base)[0].drop("seq")
 
 
-def store_strikes(spark: SparkSession, base: str) -> DataFrame:
-    """The profile snapshot with every user's latest strike count stored, as a new snapshot."""
-    return _counted_strikes(spark, base)[1]
+def store_strikes(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The profile snapshot with every user's latest strike count, which replaces the stored one."""
+    return _counted_strikes(spark, base, store)[1]
 
 
 STRIKE_COUNTING_SQL = """

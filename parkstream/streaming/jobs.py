@@ -136,22 +136,16 @@ def shuttle_changes_stream(pages: DataFrame, out_dir: str, rejects_dir: str, che
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        polls = batch.filter(F.col("updated_at").isNotNull()).withColumn("known", F.lit(False))
+        polls = batch.filter(F.col("updated_at").isNotNull())
         previous = latest_version(batch.sparkSession, etas, before=batch_id)
-        if previous is not None:
-            # Page seqs start at 0, so what is known comes first.
-            known = read_version(batch.sparkSession, etas, previous).withColumns(
-                {"seq": F.lit(-1).cast("long"), "known": F.lit(True)})
-            polls = polls.unionByName(known, allowMissingColumns=True)
-        changes = I.carry_and_detect(polls, "stop_url", ["seq"]).filter("changed AND NOT known")
+        known = polls.limit(0) if previous is None else read_version(batch.sparkSession, etas, previous)
+        changes = I.changes_after(polls, known)
         _write_batch(I.enrich_events(changes.withColumn("time_to_departure", F.col("filled"))).select(
             "page_id", "stop_url", "stop_name", "time_to_departure", "updated_at", "day_of_week", "hour_of_day",
             "rounded_time_to_departure"), out_dir, batch_id)
         _write_batch(batch.filter(F.col("updated_at").isNull()).select(
             "page_id", "seq", "stop_url", F.lit("updated_at").alias("missing")), rejects_dir, batch_id)
-        readable = F.when(F.col("time_to_departure").isNotNull(), F.col("seq"))
-        last = F.coalesce(F.max_by("time_to_departure", readable), F.lit(I.INITIAL_ETA))
-        publish_version(polls.groupBy("stop_url").agg(last.alias("time_to_departure")), etas, batch_id)
+        publish_version(I.last_etas(polls, known), etas, batch_id)
         batch.unpersist()
 
     w = X.extract_shuttle_polls(pages).writeStream.outputMode("append").foreachBatch(ingest).option(

@@ -224,6 +224,20 @@ def test_shuttle_ingest_numbers_changes(spark, odd):
     assert all(r.rounded_time_to_departure == (r.time_to_departure // 5) * 5 for r in rows)
 
 
+def test_shuttle_runs_on_one_store_equal_a_single_run(spark, odd, tmp_path):
+    raw, stored = read_table(spark, odd, "raw_pages"), read_table(spark, odd, "shuttle_events")
+    middle = raw.agg(F.max("seq")).first()[0] // 2
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    whole = rows(P.ingest_shuttle_pages_into_store(spark, raw, stored, f"{tmp_path}/once").appended)
+    first = P.ingest_shuttle_pages_into_store(spark, raw.filter(F.col("seq") <= middle), stored, f"{tmp_path}/runs")
+    early = P.stored_events(spark, stored, f"{tmp_path}/runs")
+    second = P.ingest_shuttle_pages_into_store(spark, raw, stored, f"{tmp_path}/runs")
+    assert rows(first.appended) + rows(second.appended) == whole and first.inserted and second.inserted
+    assert P.ingest_shuttle_pages_into_store(spark, raw, stored, f"{tmp_path}/runs").inserted == 0
+    log = P.stored_events(spark, stored, f"{tmp_path}/runs")
+    assert log.count() == stored.count() + len(whole) and early.count() == stored.count() + first.inserted
+
+
 class _ShuttleParser(HTMLParser):
     """Independent reading of a stop page with the standard-library HTML parser."""
 

@@ -122,3 +122,22 @@ def test_snapshots_are_new_folders(spark, small):
     assert a.inputFiles() and b.inputFiles() and set(a.inputFiles()).isdisjoint(b.inputFiles())
     assert P.profile_expiry(spark, small).count() <= a.count()
     assert P.profile_key_rotation(spark, small).count() == a.count()
+
+
+def test_a_store_applies_each_write_once_and_readers_keep_their_version(spark, small, tmp_path):
+    writes, store = P.read_table(spark, small, "profile_writes"), f"{tmp_path}/store"
+    middle = writes.agg(F.max("seq")).first()[0] // 2
+    writes.filter(F.col("seq") <= middle).write.parquet(f"{tmp_path}/early/profile_writes.parquet")
+    texts = lambda snap: sorted((r.username_hashed, r.u, r.s, r.dateadded, r.strikes) for r in snap.select(
+        "*", PR.decrypt(F.col("username"), P.profile_key(spark)).alias("u"), PR.decrypt(F.col("schedule"), P.profile_key(spark)).alias("s")).collect())
+    early = P.profile_upsert(spark, f"{tmp_path}/early", store)
+    before = texts(early)
+    purged = P.profile_expiry(spark, f"{tmp_path}/early", as_of="2026-02-01 00:00:00", store=store)
+    gone = {r[0] for r in before} - {r[0] for r in texts(purged)}
+    assert gone
+    final = texts(P.profile_upsert(spark, small, store))
+    again = texts(P.profile_upsert(spark, small, store))
+    touched = {hashlib.sha256(r.username.encode()).hexdigest() for r in writes.filter(F.col("seq") > middle).collect()}
+    # Purged profiles return only with a later write; all others equal a snapshot built at once.
+    assert final == again == [r for r in texts(P.profile_upsert(spark, small)) if r[0] not in gone - touched]
+    assert texts(early) == before
