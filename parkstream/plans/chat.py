@@ -142,6 +142,18 @@ def nearest_facilities(spark: SparkSession, base: str) -> DataFrame:
     return PL.nearest_facilities(mentions, matches, distances)
 
 
+def parking_suggestions(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """For every place asked about, the nearest garages that still had spots when the question was asked."""
+    mentions = Q.decode_locations(_completions(spark, base))
+    places, facilities = read_table(spark, base, "places"), read_table(spark, base, "facilities")
+    matches = _matched_once(PL.match_places(mentions, places, "location"))
+    ranked = PL.rank_distances(PL.facility_distances(matches.filter(F.col("place").isNotNull()), places, facilities))
+    garages = facilities.select(F.col("ord").alias("facility_ord"), "garage_name")
+    asked = M.unique_messages(_messages(spark, base).select("message_id", "seq", "ts")).select("message_id", F.col("ts").alias("asked_at"))
+    named = PL.resolve_mentions(mentions, matches).select("message_id", "place").distinct().join(asked, "message_id")
+    return PL.nearest_open_garages(named, ranked.join(garages, "facility_ord").drop("facility"), read_table(spark, base, "garage_readings"), k)
+
+
 def garage_advice(spark: SparkSession, base: str, as_of: str = GARAGE_AS_OF) -> DataFrame:
     return PL.garage_advice(read_table(spark, base, "garage_readings"), read_table(spark, base, "facilities"), as_of)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkstream.functions.html import rstrip_ws
+from parkstream.operators import departures as D
 from parkstream.operators import extract as X
 from parkstream.operators import ingest as I
 from parkstream.operators.totals import extend_totals, running_totals
@@ -259,6 +260,11 @@ def eta_changes(spark: SparkSession, base: str) -> DataFrame:
         "seq", "stop_url", "stop_name", F.col("filled").alias("time_to_departure"), "updated_at")
 
 
+def announced_departure_errors(spark: SparkSession, base: str) -> DataFrame:
+    """How far each departure seen in the polls was from the time announced for it."""
+    return D.announced_departure_errors(extracted_once(I.carry_and_detect(unique_polls(spark, base))))
+
+
 def shuttle_event_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Detected changes with weekday, hour and 5-minute ETA bucket, as the change log stores them."""
     return I.enrich_events(eta_changes(spark, base)).select(

@@ -53,6 +53,12 @@ def crowded_alert_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(S.ALERT_OUT).parquet(out)
 
 
+def silent_garage_stream(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _dirs(spark, "silent-garage-stream")
+    S.silent_garage_stream(S.table_stream(spark, base, "garage_readings"), out, ck, ONCE).wait()
+    return S.read_silences(spark, out)
+
+
 def message_routing_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _dirs(spark, "message-routing-stream")
     S.message_routing_stream(S.table_stream(spark, base, "messages"), out, ck, ONCE).wait()

@@ -20,6 +20,7 @@ from parkstream.operators import ingest as I
 from parkstream.operators import messages as M
 from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
+from parkstream.operators.sequential import time_block, with_previous
 from parkstream.schemas import TABLES
 from parkstream.session import local_path
 from parkstream.sources.sinks import latest_version, publish_version, read_version
@@ -239,6 +240,49 @@ def crowded_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, tri
     return StreamRun([_file_sink(alerts, out_dir, checkpoint, trigger)], {"alerts": out_dir})
 
 
+SILENT_MINUTES = 60
+
+
+def silent_garage_stream(readings: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
+    """An alarm for every garage that has sent nothing new for more than an hour, closed when it is back.
+
+    News is a reading later than all earlier ones of its garage. Each batch continues from a small
+    table beside the checkpoint: per garage its last news and whether an alarm is out for it, and the
+    newest time of all garages, by which silence is measured. A batch writes only the alarms it
+    raises, closes or withdraws (when late news shows that there was no silence). A batch that runs
+    again after a restart rewrites the same rows. ``read_silences`` gives the current alarms."""
+    known_root = f"{checkpoint}-news"
+    known_schema = "name string, time timestamp_ntz, alarmed boolean, newest timestamp_ntz"
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        version = latest_version(spark, known_root, before=batch_id)
+        known = spark.createDataFrame([], known_schema) if version is None else read_version(spark, known_root, version)
+        newest = batch.select(F.col("time").alias("newest")).unionByName(known.select("newest")).select(F.max("newest")).scalar()
+        news = I.new_readings(batch, known, ["id"]).select("name", "time", F.lit(False).alias("alarmed"))
+        steps = with_previous(news.unionByName(known.drop("newest")), ["name"], ["time"], time_block("time", 86400), ["time", "alarmed"])
+        silent = lambda since, until: F.timestamp_diff("SECOND", since, until) > SILENT_MINUTES * 60
+        broken = silent(F.col("prev_time"), F.col("time"))
+        ended = steps.filter(F.col("prev_time").isNotNull() & (broken | F.col("prev_alarmed"))).select(
+            "name", F.col("prev_time").alias("silent_since"), F.when(broken, F.col("time")).alias("resumed_at"), (~broken).alias("withdrawn"))
+        last = steps.groupBy("name").agg(F.max(F.struct("time", "alarmed")).alias("l")).select(
+            "name", "l.time", "l.alarmed", silent(F.col("l.time"), newest).alias("silent"))
+        raised = last.filter("silent AND NOT alarmed").select(
+            "name", F.col("time").alias("silent_since"), F.lit(None).cast("timestamp_ntz").alias("resumed_at"), F.lit(False).alias("withdrawn"))
+        _write_batch(ended.unionByName(raised).withColumn("__batch", F.lit(batch_id).cast("long")), root, batch_id)
+        publish_version(last.select("name", "time", (F.col("alarmed") | F.col("silent")).alias("alarmed"), newest.alias("newest")), known_root, batch_id)
+        batch.unpersist()
+
+    w = readings.writeStream.foreachBatch(watch).option("checkpointLocation", checkpoint)
+    return StreamRun([_trigger(w, trigger).start()], {"silences": root})
+
+
+def read_silences(spark: SparkSession, root: str) -> DataFrame:
+    """(name, silent_since, resumed_at) of every silence; resumed_at is NULL while it lasts."""
+    return read_latest_deltas(spark, root, ["name", "silent_since"]).filter("NOT withdrawn").select("name", "silent_since", "resumed_at")
+
+
 ROUTE_OUT = "message_id long, seq long, routes array<string>"
 ROUTE_STATE = "seen boolean"
 

@@ -3,6 +3,7 @@ micro-batches in arrival order, and across a restart from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from parkstream.operators import profiles as PR
 from parkstream.plans import chat as CHAT
 from parkstream.plans import ingest as ING
 from parkstream.plans import streams as P
+from parkstream.schemas import TABLES
 from parkstream.sources.tables import read_table
 from parkstream.streaming import jobs as S
 from tests.compare import rows_of_spark
@@ -142,3 +144,42 @@ def test_profile_stream_equals_batch(spark, odd):
         return rows_of_spark(df.select("username_hashed", PR.decrypt(F.col("username"), key),
                                        PR.decrypt(F.col("schedule"), key), "dateadded", "strikes"))
     assert plain(S.current_profiles(spark, f"{d}/p")) == plain(PR.profile_upsert(read_table(spark, odd, "profile_writes"), key))
+
+
+SILENCES_SQL = """
+WITH r AS (SELECT id, rtrim(name) AS name, time, max(time) OVER (PARTITION BY rtrim(name) ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+           FROM '{table}'),
+n AS (SELECT name, time, lead(time) OVER (PARTITION BY name ORDER BY time) AS following FROM r WHERE pm IS NULL OR time > pm)
+SELECT name, time, following FROM n
+WHERE coalesce(following, (SELECT max(time) FROM '{table}')) > time + INTERVAL 60 MINUTE
+"""
+
+
+def test_silences_are_the_same_however_the_stream_is_cut(spark, odd):
+    want = sorted(duckdb.connect().execute(SILENCES_SQL.format(table=f"{odd}/garage_readings.parquet")).fetchall(), key=repr)
+    assert want and rows_of_spark(P.silent_garage_stream(spark, odd)) == want
+    d = _scratch()
+    _cut(odd, "garage_readings", "id", 4, f"{d}/in")
+    os.makedirs(f"{d}/landing")
+    # Two runs from one checkpoint; the second one finds the other files.
+    for files in (["part-000.parquet", "part-001.parquet"], ["part-002.parquet", "part-003.parquet"]):
+        for f in files:
+            os.link(f"{d}/in/{f}", f"{d}/landing/{f}")
+        S.silent_garage_stream(S.folder_stream(spark, f"{d}/landing", "garage_readings", 1), f"{d}/out", f"{d}/ck", ONCE).wait()
+    assert rows_of_spark(S.read_silences(spark, f"{d}/out")) == want
+
+
+def test_an_alarm_is_raised_once_and_withdrawn_when_late_news_disproves_it(spark):
+    d = _scratch()
+    os.makedirs(f"{d}/in")
+    at = lambda h, m: dt.datetime(2025, 12, 1, h, m)
+    batches = [[(1, "A", "", 5, at(9, 0)), (2, "B", "", 5, at(9, 0)), (3, "C", "", 5, at(10, 1))], [(4, "C", "", 5, at(10, 30))],
+               [(5, "A ", "", 5, at(10, 0)), (6, "B", "", 5, at(8, 0)), (7, "B", "", 5, at(11, 0))]]
+    seen = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TABLES["garage_readings"]).coalesce(1).write.parquet(f"{d}/in/{i}")
+        S.silent_garage_stream(S.folder_stream(spark, f"{d}/in/*", "garage_readings", 1), f"{d}/out", f"{d}/ck", ONCE).wait()
+        seen.append(rows_of_spark(S.read_silences(spark, f"{d}/out")))
+    assert seen == [[("A", at(9, 0), None), ("B", at(9, 0), None)]] * 2 + [[("B", at(9, 0), at(11, 0))]]
+    # The second batch raised nothing again.
+    assert spark.read.parquet(f"{d}/out/batch-*").filter("name = 'B'").count() == 2
