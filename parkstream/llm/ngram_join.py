@@ -184,10 +184,9 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
                 sets = list(_sets(words, size))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_class(s) for s in sets], pa.int64()),
-                    pa.array([_parity(s, WIDE_BITS).tobytes() for s in sets], pa.binary()),
-                    pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "wide", "members"])
+                    pa.array([_parity(s, WIDE_BITS).tobytes() for s in sets], pa.binary()), _signed(sets)], names=["node", "wide", "members"])
 
-    return docs.mapInArrow(run, "node long, wide binary, members binary").join(chosen, "node", "left_semi").dropDuplicates(["node"])
+    return docs.mapInArrow(run, "node long, wide binary, members array<long>").join(chosen, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,15 +198,6 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b", "n_a", "n_b", "differing"])
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams that the two sets of each row share."""
-    for batch in batches:
-        shared = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-                  for x, y in zip(batch.column("members_a"), batch.column("members_b"))]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("n_a"), batch.column("n_b"), pa.array(shared, pa.int64())],
-                                         names=["a", "b", "n_a", "n_b", "shared"])
-
-
 def _room(percent: int, differing: Column) -> Column:
     """Sizes and parities leave room for a link: |x xor y| <= n_a + n_b - 2 * least overlap."""
     total = F.col("n_a") + F.col("n_b")
@@ -232,8 +222,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
                 .mapInArrow(_differences, "a long, b long, n_a long, n_b long, differing long"))
     close = stored(compared.filter(_room(percent, F.col("differing"))).drop("differing"), "shingle-close")
     needed = lambda x: side(x, "members").join(close.select(x), x, "left_semi")
-    counted = (close.join(needed("a"), "a").join(needed("b"), "b")
-               .mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long"))
+    # Counted pair by pair in the JVM: a batch of whole sets could outgrow a Python worker.
+    counted = close.join(needed("a"), "a").join(needed("b"), "b").withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
     return stored(counted.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"), "shingle-links")
 
 
@@ -273,12 +263,15 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     # Texts that only rows without an id hold are compared with no other.
     prefixes = stored(docs.filter("doc_id IS NOT NULL").mapInArrow(_prefixes(size, percent, grams, ranks), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-prefixes")
     columns = prefixes.select("node", F.explode("grams").alias("gram"))
-    shared = columns.groupBy("gram").count().filter("count > 1").select("gram")
+    shared = columns.groupBy("gram").agg(F.count("*").alias("texts")).filter("texts > 1")
     incidence = stored(columns.join(shared, "gram"), "shingle-incidence")
 
-    # Hubs: each class is compared with the least class that has the same anchor.
-    anchored = classes.join(incidence.select("node").distinct(), "node", "left_semi").select("node", F.explode("anchors").alias("anchor"))
-    heads = anchored.groupBy("anchor").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    # Hubs: each class is compared with the most central class that has the same anchor. Changed words
+    # make n-grams of their own, so the text that others were made from has the most shared ones.
+    common = incidence.groupBy("node").agg(F.sum(F.log2("texts")).alias("common"))
+    anchored = classes.join(common, "node").select("node", (F.col("common") / F.col("n_shingles")).alias("central"), F.explode("anchors").alias("anchor"))
+    heads = (anchored.groupBy("anchor").agg(F.min(F.struct(-F.col("central"), "node")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+             .select("anchor", F.col("first.node").alias("head")))
     to_heads = anchored.join(heads, "anchor").filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     links = _linked(_possible(to_heads, classes, percent), classes, docs, size, percent)
     roots = components(links)
@@ -286,7 +279,7 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     # The product between hubs. Within the join, sizes and a parity folded to 256 bits must allow a link.
     fold = [F.aggregate(F.slice("parity", 1 + i * 4, 4), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"p{i}") for i in range(FOLDED)]
     facts = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("hub"), F.col("n_shingles").alias("n"), *fold)
-    held = stored(incidence.join(facts, "node"), "shingle-incidence-hubs")
+    held = stored(incidence.drop("texts").join(facts, "node"), "shingle-incidence-hubs")
     mixed = held.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low < high").select("gram")
     held = held.join(mixed, "gram", "left_semi")
     side = lambda x: held.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in held.columns if c != "gram"))
