@@ -83,8 +83,11 @@ def fit_window(curves: Curves, sample: np.ndarray, k: int, recall: float) -> flo
 def _best(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(scores, rows) of the k nearest vectors of each query, ties to the smaller `least`. Products are
     summed component by component, so equal vectors score equally wherever they lie."""
-    take = min(len(vectors), k + 8)
-    rough = queries @ vectors.T
+    rough, k = queries @ vectors.T, min(k, len(vectors))
+    # Every vector that may tie with the k-th best, within the rounding of the rough product.
+    rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    least_kept = np.partition(rough, len(vectors) - k, axis=1)[:, len(vectors) - k] - rounding
+    take = int((rough >= least_kept[:, None]).sum(axis=1).max())
     rows = np.argpartition(-rough, take - 1, axis=1)[:, :take] if take < len(vectors) else np.tile(np.arange(len(vectors)), (len(queries), 1))
     scores = np.zeros(rows.shape)
     for j in range(vectors.shape[1]):
