@@ -26,7 +26,6 @@ from parkstream.llm.wordspans import BARE_GAP, WORD_GAP, Words, mix, word_slices
 FOLDS, TEST_FOLD = 4, 2
 # Most labelled documents of each label value that lexicon and weights are learned from.
 MAX_LABELLED = 3000
-MAX_TERMS = 5000
 STEM_LENGTHS = (4, 5, 6)
 WINDOW_WORDS = 8
 KNOWN_WORDS = 200_000
@@ -186,16 +185,16 @@ def _joined_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["word"])
 
 
-def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> tuple[dict[str, bool], frozenset[str]]:
+def learn_terms(sample: DataFrame) -> tuple[dict[str, bool], frozenset[str]]:
     """Words and word stems that toxic documents of `sample(doc_id, text, label)` use and others do not.
 
     A term's support is the number of documents that use it among new neighbours, so that copies of one
     document count once. A term is kept if chance would hardly bring any term to its share of toxic
     documents (Chernoff's bound times the number of terms is under 0.05) and it is less than a tenth as
     common elsewhere. A stem is kept where it gathers clearly more documents than its most common
-    word. At most `most` terms, the most supported ones, come to the driver.
+    word. All terms that pass come to the driver; there are no more than the bounded sample has words.
 
-    Returns the terms (True for stems) and the words that the stems stand for, again at most `most`:
+    Returns the terms (True for stems) and the words that the stems stand for:
     these need the same share of toxic documents, but chance is ruled out by their stem.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -211,7 +210,7 @@ def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> tuple[dict[str, boo
     surprise = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0)
     marked = counted.filter((F.col("toxic") >= 3) & (F.col("clean") * 10 * max(1, toxic) < F.col("toxic") * max(1, clean)))
     chosen = (marked.filter(surprise >= math.log(max(1, counted.count()) / 0.05))
-              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(most).collect())
+              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").collect())
     words = {r["term"]: r["toxic"] for r in chosen if not r["stem"]}
     terms: dict[str, bool] = {}
     support: dict[str, int] = {}
@@ -228,7 +227,7 @@ def learn_terms(sample: DataFrame, most: int = MAX_TERMS) -> tuple[dict[str, boo
     if not support:
         return terms, frozenset()
     covered = reduce(or_, (F.substring("term", 1, n).isin([t for t in support if len(t) == n]) for n in STEM_LENGTHS))
-    inflected = marked.filter(~F.col("stem") & covered).orderBy(F.desc("toxic"), "term").limit(most).collect()
+    inflected = marked.filter(~F.col("stem") & covered).orderBy(F.desc("toxic"), "term").collect()
     return terms, frozenset(r["term"] for r in inflected)
 
 
