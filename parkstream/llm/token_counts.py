@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
@@ -22,6 +23,8 @@ if TYPE_CHECKING:
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The splitter runs out of stack on blank runs of about a million characters.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 RULES = ("first", "last", "most")
 
 
@@ -60,6 +63,20 @@ def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
     return tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), merges
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its blank runs are.
+
+    The pattern makes one piece of a blank run up to its last character, which goes with the word that
+    follows; at the end of the text the whole run is one piece. Long runs are cut out in just this way
+    and encoded as the pieces they are, so the tokens stay the same."""
+    tokens, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def with_token_counts(docs: DataFrame, vocabulary: str, out: str = "length") -> DataFrame:
     """Replace the column `text` by the number of its tokens, from one encoding of the whole text (null: 0)."""
     kept, ranks = [c for c in docs.columns if c != "text"], read_ranks(docs.sparkSession, vocabulary)
@@ -68,7 +85,7 @@ def with_token_counts(docs: DataFrame, vocabulary: str, out: str = "length") ->
         encoding, _ = load_encoding(ranks.value)
         for batch in batches:
             for at, data, offsets in text_slices(batch.column("text")):
-                counts = [len(encoding.encode_ordinary(data[a:b].tobytes().decode("utf-8"))) for a, b in zip(offsets, offsets[1:])]
+                counts = [len(encode(encoding, data[a:b].tobytes().decode("utf-8"))) for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(c).slice(at, len(counts)) for c in kept] + [pa.array(counts, pa.int64())], names=[*kept, out])
 
     return docs.mapInArrow(run, docs.select(*kept, F.lit(0).cast("long").alias(out)).schema)
@@ -98,7 +115,7 @@ def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "first") -> Dat
                     ends = np.flatnonzero(data[a:b] == 10) + 1
                     if not len(ends) or ends[-1] < b - a:
                         ends = np.r_[ends, b - a]
-                    tokens = np.cumsum(width[encoding.encode_ordinary(data[a:b].tobytes().decode("utf-8"))]) if b > a else np.empty(0, np.int64)
+                    tokens = np.cumsum(width[encode(encoding, data[a:b].tobytes().decode("utf-8"))]) if b > a else np.empty(0, np.int64)
                     counts, crossing = allocate(tokens, ends, rule) if len(tokens) else (np.zeros(1, np.int64),) * 2
                     doc.append(np.full(len(ends), at + i))
                     columns.append(np.stack([np.arange(len(ends)), np.diff(np.r_[0, ends]), counts, crossing]))

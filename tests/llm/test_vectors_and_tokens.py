@@ -1,10 +1,12 @@
 import os
 import random
+import re
 
 import numpy as np
 
+from parkstream.llm import token_counts
 from parkstream.llm.neighbours import hilbert_keys, nearest_vectors
-from parkstream.llm.token_counts import VOCABULARY, allocate, section_tokens
+from parkstream.llm.token_counts import VOCABULARY, allocate, encode, load_encoding, section_tokens
 
 
 def test_the_curve_visits_neighbouring_cells():
@@ -63,3 +65,29 @@ def test_section_tokens_add_up(spark):
         assert total == {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
         assert size == {i: len((t or "").encode()) for i, t in enumerate(texts)}
     assert section_tokens(docs.limit(0), os.path.join(folder, VOCABULARY)).collect() == []
+
+
+def test_tied_vectors_come_by_id(spark):
+    rng = np.random.default_rng(3)
+    one_hot = np.eye(400)
+    small = rng.integers(-1, 2, (1200, 6)).astype(float)
+    small = small[np.abs(small).sum(1) > 0]
+    for x in (one_hot, small):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_vectors(rows).orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["vec_id"])
+        for q, found in got.items():
+            assert found == [i for i in np.lexsort((np.arange(len(x)), -(x @ x[q]))).tolist() if i != q][:20]
+
+
+def test_long_blank_runs_give_the_same_tokens(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as ranks:
+        encoding, _ = load_encoding(ranks.read())
+    for text in (" " * 1_500_000, "a" + "\n" * 1_200_000 + "b", "x" + " \n" * 600_000):
+        assert encoding.decode(encode(encoding, text)) == text
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(token_counts.LONG_BLANK.pattern.replace("50000", "2")))
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choice([" ", " ", "\n", "\t", "\r\n", "\u3000", "\x1c", "a", "Zé", "'s", "12", "!?", "   "]) for _ in range(rng.randint(0, 25)))
+        assert encode(encoding, text) == encoding.encode_ordinary(text)
