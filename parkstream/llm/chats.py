@@ -32,7 +32,8 @@ def maximal_chats(turns: DataFrame) -> DataFrame:
                     .select("conv_id", "position", "role", "text", F.xxhash64("position", "one", "two").alias("so_far")), "chat-prefixes")
     last = hashed.groupBy("conv_id").agg(F.max("position").alias("end"), F.max_by("so_far", "position").alias("so_far"))
     inner = hashed.join(last.select("conv_id", "end"), "conv_id").filter("position < end").select("so_far").distinct()
-    kept = last.join(inner, "so_far", "left_anti").groupBy("so_far").agg(F.min("conv_id").alias("conv_id")).select("conv_id")
+    # Equal conversations are one before they are compared, however many there are.
+    kept = last.groupBy("so_far").agg(F.min("conv_id").alias("conv_id")).join(inner, "so_far", "left_anti").select("conv_id")
     rendered = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
     return hashed.join(kept, "conv_id").select("conv_id", "position", "role", rendered.alias("rendered"))
 

@@ -113,19 +113,19 @@ def mix_sources(docs: DataFrame, targets: Mapping[str | None, float], passes: in
     `taken` (copies * size); documents of size 0 get none. Only the pattern sums, one row per
     membership pattern, reach the driver. The same rows and seed give the same mix.
     """
-    docs = docs.withColumn("pattern", F.to_json(F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))), {"ignoreNullFields": "false"}))
-    patterns = docs.groupBy("pattern").agg(F.sum("size").cast("long").alias("size"), F.first("sources").alias("sources")).orderBy("pattern").collect()
+    docs = docs.withColumn("__pattern", F.to_json(F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))), {"ignoreNullFields": "false"}))
+    patterns = docs.groupBy("__pattern").agg(F.sum("size").cast("long").alias("size"), F.first("sources").alias("sources")).orderBy("__pattern").collect()
     names = list(targets)
     at = {s: i for i, s in enumerate(names)}
     flows = route([r["size"] or 0 for r in patterns], [sorted({at[s] for s in r["sources"] or () if s in at}) for r in patterns], [round(targets[s]) for s in names], passes)
-    plan = docs.sparkSession.createDataFrame([(r["pattern"], int(r["size"] or 0), sum(f.values())) for r, f in zip(patterns, flows)], "pattern string, pass_size long, wanted long")
+    plan = docs.sparkSession.createDataFrame([(r["__pattern"], int(r["size"] or 0), sum(f.values())) for r, f in zip(patterns, flows)], "__pattern string, __pass_size long, __wanted long")
     # Lay the documents of a pattern in a row, once per pass; the mix takes what lies before `wanted`.
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    laid = keyed_scan(docs.withColumn("place", order), ["pattern"], ["place", "doc_id", "size"], F.shiftright("place", 52), [Scan("before", "sum", F.col("size"))])
-    middle = F.col("before") + F.col("size") / 2
-    copies = sum((F.when(middle + F.col("pass_size") * k < F.col("wanted"), 1).otherwise(0) for k in range(passes)), F.lit(0))
-    return (laid.join(plan, "pattern").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
-            .withColumn("taken", F.col("copies") * F.col("size")).drop("pattern", "place", "before", "pass_size", "wanted"))
+    laid = keyed_scan(docs.withColumn("__place", order), ["__pattern"], ["__place", "doc_id", "size"], F.shiftright("__place", 52), [Scan("__before", "sum", F.col("size"))])
+    middle = F.col("__before") + F.col("size") / 2
+    copies = sum((F.when(middle + F.col("__pass_size") * k < F.col("__wanted"), 1).otherwise(0) for k in range(passes)), F.lit(0))
+    return (laid.join(plan, "__pattern").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
+            .withColumn("taken", F.col("copies") * F.col("size")).drop("__pattern", "__place", "__before", "__pass_size", "__wanted"))
 
 
 def _mixed(docs: DataFrame) -> tuple[DataFrame, list[tuple[str | None, int, float]]]:
@@ -149,10 +149,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: every row of `docs` as often as the mix takes it."""
+    """The documents of the mix: every row of `docs` as often as the mix takes it. Rows that share doc_id
+    and source are taken equally often."""
     mixed, _ = _mixed(docs)
     times = mixed.filter("copies > 0").groupBy("doc_id", "source").agg(F.first("copies").alias("copies"))
-    drawn = docs.alias("d").join(times.alias("t"), (F.col("d.doc_id") == F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")))
+    drawn = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").cast("long").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").cast("string").eqNullSafe(F.col("t.source")))
     return drawn.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("__copy")).drop("__copy")
 
 

@@ -73,18 +73,18 @@ def pack(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
     batch (from 0 inside its bucket) and slot (place in the batch). A batch holds
     `batch_tokens // padded_length` rows, or one where a single row is longer; all but the last
     batch of a bucket are full. Rows are placed in a seeded order. Lengths that are null or under 1
-    are padded from 1. The driver gets the histogram of rounded lengths, whose size is bounded.
+    are padded from 1. Columns of `docs` with the names of new ones are replaced. The driver gets the histogram of rounded lengths, whose size is bounded.
     """
-    docs = docs.withColumn("length", F.coalesce("length", F.lit(0)).cast("long")).withColumn("rounded", grid_length(F.col("length")))
-    histogram = [(r["rounded"], r["count"]) for r in docs.groupBy("rounded").count().orderBy("rounded").collect()]
+    docs = docs.drop("bucket", "padded_length", "batch", "slot").withColumn("length", F.coalesce("length", F.lit(0)).cast("long")).withColumn("__rounded", grid_length(F.col("length")))
+    histogram = [(r["__rounded"], r["count"]) for r in docs.groupBy("__rounded").count().orderBy("__rounded").collect()]
     bounds = bucket_bounds(histogram, buckets)
-    ends = docs.sparkSession.createDataFrame([(length, k, bounds[k]) for length, _ in histogram for k in [bisect_left(bounds, length)]], "rounded long, bucket int, padded_length long")
-    placed = docs.join(ends, "rounded").withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))
-    order = ["place", "doc_id", "length"]
-    numbered = keyed_scan(placed, ["bucket"], order, F.shiftright("place", 52), [Scan("before", "sum", F.lit(1).cast("long"))])
+    ends = docs.sparkSession.createDataFrame([(length, k, bounds[k]) for length, _ in histogram for k in [bisect_left(bounds, length)]], "__rounded long, bucket int, padded_length long")
+    placed = docs.join(ends, "__rounded").withColumn("__place", F.xxhash64(F.lit(seed), "doc_id"))
+    order = ["__place", "doc_id", "length"]
+    numbered = keyed_scan(placed, ["bucket"], order, F.shiftright("__place", 52), [Scan("__before", "sum", F.lit(1).cast("long"))])
     rows = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_length"))).cast("long")
-    return (numbered.withColumn("batch", F.floor(F.col("before") / rows).cast("long")).withColumn("slot", (F.col("before") % rows).cast("int"))
-            .drop("rounded", "place", "before"))
+    return (numbered.withColumn("batch", F.floor(F.col("__before") / rows).cast("long")).withColumn("slot", (F.col("__before") % rows).cast("int"))
+            .drop("__rounded", "__place", "__before"))
 
 
 def pack_texts(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, vocabulary: str | None = None) -> DataFrame:

@@ -110,8 +110,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(parts)), batch.column("label").slice(at, len(parts)), pa.array(parts, pa.binary())], names=["doc_id", "label", "passages"])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MAX_LABELLED) -> DataFrame:
-    """Score every text of `docs(doc_id, text)` for the quality that `labels(doc_id, <label> 0/1)` marks.
+def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MAX_LABELLED,
+                   scored: DataFrame | None = None) -> DataFrame:
+    """Score every text of `docs(doc_id, text)` (or of `scored`, under ids of any kind) for the quality that `labels(doc_id, <label> 0/1)` marks.
 
     The model is fitted on at most `most` labelled documents of each value, none of them held out
     (crc32 of the id as text modulo 3 is 1), and sees nothing but the text. Returns per row doc_id, held_out,
@@ -133,8 +134,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", m
                 scores = model.forward(*encode_passages(words))["score"] if model else np.full(words.n_texts, constant)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, words.n_texts), pa.array(scores.astype(float))], names=["doc_id", "score"])
 
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
-    return scored.select("doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scores = (docs if scored is None else scored).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
+    return scores.select("doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -257,8 +257,9 @@ def fit_weights(counts: np.ndarray, labels: np.ndarray, steps: int = 25) -> np.n
     return w
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> DataFrame:
-    """Score every text of `docs(doc_id, text)` for the toxicity that `labels(doc_id, <label> 0/1)` marks.
+def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED,
+                    scored: DataFrame | None = None) -> DataFrame:
+    """Score every text of `docs(doc_id, text)` (or of `scored`, under ids of any kind) for the toxicity that `labels(doc_id, <label> 0/1)` marks.
 
     Terms and weights are learned from at most `most` labelled documents of each value, none of them
     held out (crc32 of the id as text modulo 4 is 2); a score depends on the text alone. Returns per
@@ -280,7 +281,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", mo
     fields = "plain long, quoted long, misspelled long, misspelled_quoted long"
     rows = sample.mapInArrow(count, f"doc_id long, label int, {fields}").toPandas().sort_values(["doc_id", "plain"], kind="stable")
     weights = fit_weights(rows.iloc[:, 2:].to_numpy(float), rows["label"].to_numpy(float))
-    all_docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).alias("label"), F.col("text").cast("string").alias("text"))
+    all_docs = (docs if scored is None else scored).select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).alias("label"), F.col("text").cast("string").alias("text"))
     counted = all_docs.mapInArrow(count, f"doc_id long, label int, {fields}")
     logit = sum(((F.col(c) > 0).cast("int") * float(w) for c, w in zip(("plain", "quoted", "misspelled", "misspelled_quoted"), weights)), F.lit(float(weights[4])))
     return (counted.withColumn("score", 1 / (1 + F.exp(-logit)))
