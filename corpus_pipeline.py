@@ -6,7 +6,7 @@ written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkstream.llm.mixing import draw_mix
@@ -17,23 +17,34 @@ from parkstream.llm.tables import stored, table
 from parkstream.llm.toxicity import toxicity_scores
 
 
+def row_key() -> Column:
+    """A key of the row's id and text, so that decisions also reach rows without an id, or with another row's."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")), 1)
+
+
+def without(docs: DataFrame, scores: DataFrame, rejected: int) -> DataFrame:
+    """`docs` without the rows whose key has the prediction `rejected` in `scores`."""
+    gone = scores.filter(F.col("predicted") == rejected).select(F.col("doc_id").alias("__key"))
+    return docs.withColumn("__key", row_key()).join(gone, "__key", "left_anti").select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    rejected = quality_scores(docs, table(spark, base, "labels")).filter("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, quality_scores(docs, table(spark, base, "labels"), scored=docs.withColumn("doc_id", row_key())), 0)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that are not found toxic."""
-    rejected = toxicity_scores(docs, table(spark, base, "labels")).filter("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, toxicity_scores(docs, table(spark, base, "labels"), scored=docs.withColumn("doc_id", row_key())), 1)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The document with the least doc_id of each group of near copies: texts that share at least
-    80% of their 5-word runs, so that a few changed words in a text do not make it a new one."""
-    repeated = ngram_components(docs, size=5, percent=80).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    80% of their 5-word runs, so that a few changed words in a text do not make it a new one.
+    A document without an id goes by its key. Rows that share an id stay or go together."""
+    key = F.coalesce(F.col("doc_id").cast("long"), row_key())
+    repeated = ngram_components(docs.withColumn("doc_id", key), size=5, percent=80).filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
+    return docs.withColumn("__key", key).join(repeated.withColumnRenamed("doc_id", "__key"), "__key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
