@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small invented documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from parkstream.llm.packing import BATCH_TOKENS, pack
 
 
 def test_near_copies_with_a_few_changed_words_leave_one(spark):
@@ -10,3 +13,36 @@ def test_near_copies_with_a_few_changed_words_leave_one(spark):
     docs = spark.createDataFrame([(4, " ".join(words), "a"), (9, " ".join(changed), "a"), (7, " ".join(other), "b")], "doc_id long, text string, source string")
     kept = corpus_pipeline.one_per_group(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [4, 7]
+
+
+def test_every_stage_decides_on_rows_without_an_id(spark, data_dir):
+    """The test's own documents: labelled ones of the small table, repeated without ids and under one id."""
+    base = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    anonymous = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic):
+        kept = stage(spark, docs.unionByName(anonymous), base)
+        assert kept.columns == docs.columns
+        named = {r["text"] for r in kept.filter("doc_id IS NOT NULL").collect()}
+        assert named == {r["text"] for r in kept.filter("doc_id IS NULL").collect()} and 0 < len(named) < docs.select("text").distinct().count()
+    kept = corpus_pipeline.one_per_group(spark, docs.unionByName(anonymous), base)
+    assert kept.filter("doc_id IS NULL AND text RLIKE '[^ \\\\s]'").count() == 0 and kept.filter("doc_id IS NOT NULL").count() > 500
+
+
+def test_mix_and_pack_keep_other_columns_and_rows_without_an_id(spark):
+    rows = [(None if i % 5 == 0 else i, f"one two three {i} " * 5, "ab"[i % 2], i, i, i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pattern int, bucket int, place int")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns and {r["pattern"] for r in mixed.collect()} == set(range(40)) and mixed.count() > 50
+    assert corpus_pipeline.pack(spark, mixed, "").count() == mixed.count()
+    sized = docs.withColumn("length", F.length("text"))
+    assert pack(sized).count() == 40 and "place" in pack(sized).columns
+
+
+def test_the_whole_run_packs_what_the_stages_keep(spark, data_dir):
+    packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    ids = {r["doc_id"] for r in packed.select("doc_id").collect()}
+    documents = {r["doc_id"] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id").collect()}
+    assert ids and ids < documents
+    per_batch = packed.groupBy("bucket", "batch").agg(F.sum("padded_length").alias("tokens"), F.count("*").alias("rows")).collect()
+    assert all(r["tokens"] <= BATCH_TOKENS or r["rows"] == 1 for r in per_batch)
