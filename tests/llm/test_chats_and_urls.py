@@ -1,5 +1,10 @@
+import itertools
+import random
+
+from pyspark.sql import functions as F
+
 from parkstream.llm.chats import maximal_chats
-from parkstream.llm.url_rules import url_verdicts
+from parkstream.llm.url_rules import host_of, path_of, url_tokens, url_verdicts
 
 
 def test_only_maximal_conversations_stay(spark):
@@ -35,3 +40,41 @@ def test_rules_win_and_mined_combinations_decide_the_rest(spark):
         assert (got[i]["host"], got[i]["path"], got[i]["rule"]) == (host, path, rule)
         assert verdict is None or got[i]["verdict"] == verdict, i
     assert url_verdicts(pages.limit(0)).collect() == []
+
+
+def test_verdicts_equal_a_search_through_all_combinations(spark):
+    rng = random.Random(5)
+    # Made-up urls: two fixed rules label them, the net ones are open.
+    hosts = ["a.org", "b.org", "c.com/de", "d.com/de", "e.net"]
+    urls = [f"http://{rng.choice(hosts)}/" + "/".join(rng.sample(["p", "q", "r", "s", "t"], rng.randint(0, 4))) for _ in range(250)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r for r in url_verdicts(pages, min_support=0.03, min_confidence=0.55).collect()}
+    tokens = {r[0]: frozenset(r[1]) for r in pages.select("page_id", url_tokens(F.col("url"), host_of(F.col("url")), path_of(F.col("url")))).collect()}
+    labelled = [(tokens[i], r["verdict"]) for i, r in got.items() if r["rule"]]
+    followed = 0
+    for i, r in got.items():
+        if r["rule"]:
+            continue
+        found = []
+        for size in range(1, len(tokens[i]) + 1):
+            for needs in itertools.combinations(sorted(tokens[i]), size):
+                says = [v for held, v in labelled if held.issuperset(needs)]
+                for verdict in set(says):
+                    n = says.count(verdict)
+                    if n / len(labelled) >= 0.03 and n / len(says) >= 0.55:
+                        found.append((n / len(says), n, verdict))
+        best = {v for c, n, v in found if (c, n) == max(found)[:2]} or {"allow"}
+        followed += best == {"block"}
+        assert r["verdict"] in best, (urls[i], best)
+    assert followed
+
+
+def test_common_long_paths_are_judged(spark):
+    # Made-up urls: one path of 30 parts under both verdicts, and one of 30 parts under `block` only, of which each url lacks another part.
+    shared, own = ["/".join(f"{c}{i}x" for i in range(30)) for c in "ab"]
+    lacking = [own.replace(f"b{i}x", "none") for i in range(30)]
+    urls = [f"http://s{i}.{end}/{shared}" for i in range(20) for end in ("org", "com/de")] + [f"http://s.com/de/{path}" for path in lacking]
+    urls += [f"http://shop.net/{own}", f"http://shop.net/{lacking[3]}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_verdicts(pages).collect()}
+    assert len(got) == len(urls) and got[len(urls) - 1] == got[len(urls) - 2] == "block"
