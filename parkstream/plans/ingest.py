@@ -103,6 +103,36 @@ def ingest_garage_pages_into_store(spark: SparkSession, raw_pages: DataFrame, ba
     return done
 
 
+def backfill_missed_readings(spark: SparkSession, raw_pages: DataFrame, base_readings: DataFrame, store: str) -> DataFrame:
+    """Append to the lasting store every valid reading of the landed pages whose garage and time it lacks,
+    and return these rows.
+
+    Ingest drops readings older than the newest one of their garage; this repairs the gaps that leaves.
+    Of several readings of one garage and time the first to arrive is taken. Stored rows stay as they are,
+    and another run on the same store appends nothing. Only the part of the history that the pages
+    cover is read."""
+    run = uuid.uuid4().hex
+    history = stored_readings(spark, base_readings, store)
+    found = extracted_once(X.extract_garage_readings(raw_pages)).filter("valid").withColumn("name", F.rtrim("name"))
+    earliest, latest = found.agg(F.min("time"), F.max("time")).first()
+    covered = history.filter(F.col("time").between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz")))
+    missing = found.join(covered.select(F.rtrim("name").alias("name"), "time"), ["name", "time"], "left_anti")
+    first = missing.groupBy("name", "time").agg(F.min(F.struct("seq", "position", "page_id", "address", "fullness")).alias("row")).select("name", "time", "row.*")
+    numbered = I.number_rows(first, ["seq", "position"], "id", history.select(F.max("id")).scalar())
+    target = f"{store}/data/run={run}"
+    numbered.select(*GARAGE_APPENDED.fieldNames()).write.mode("errorifexists").parquet(target)
+    finish_run(spark, store, run)
+    return spark.read.schema(GARAGE_APPENDED).parquet(target)
+
+
+def missed_readings_backfill(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Readings recovered from the landed pages after one ingest run over them."""
+    store = store or new_work_dir(spark, "readings-backfill")
+    pages, stored = read_table(spark, base, "raw_pages"), read_table(spark, base, "garage_readings")
+    ingest_garage_pages_into_store(spark, pages, stored, store)
+    return backfill_missed_readings(spark, pages, stored, store)
+
+
 def ingest_shuttle_pages_into_store(spark: SparkSession, raw_pages: DataFrame, base_events: DataFrame, store: str) -> IngestRun:
     """One shuttle ingest run against the lasting change log: ``base_events`` and what earlier runs
     appended under ``store``. Only pages that landed after the last run's are read, and each stop goes

@@ -67,6 +67,30 @@ def profile_upsert(spark: SparkSession, base: str, store: str | None = None) ->
     return _publish(spark, merged, store, last)
 
 
+def current_chat(spark: SparkSession, base: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """(messages, completions) as the last run of ``forget_users`` on ``store`` left them, else the base tables."""
+    version = latest_version(spark, f"{store}/messages")
+    if version is None:
+        return read_table(spark, base, "messages"), read_table(spark, base, "completions")
+    return read_version(spark, f"{store}/messages", version), read_version(spark, f"{store}/completions", version)
+
+
+def forget_users(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Replace messages and completions by versions without those of users who deleted their profile, and
+    return the log of what was removed.
+
+    The version of the messages is published last and stands for all three tables, so a run that breaks off changes
+    nothing and can be repeated. Older versions and the base tables still hold the removed rows until the owner of
+    these folders deletes them."""
+    store = store or new_work_dir(spark, "forgotten")
+    following = (latest_version(spark, f"{store}/messages") or 0) + 1
+    messages, completions, log = PR.split_forgotten(*current_chat(spark, base, store), PR.forgotten_users(read_table(spark, base, "profile_writes")))
+    publish_version(log, f"{store}/log", following)
+    publish_version(completions, f"{store}/completions", following)
+    publish_version(messages, f"{store}/messages", following)
+    return read_version(spark, f"{store}/log", following)
+
+
 def profile_expiry(spark: SparkSession, base: str, as_of: str = EXPIRY_AS_OF, store: str | None = None) -> DataFrame:
     """The snapshot without profiles older than 125 days, which replaces the stored one."""
     store = store or new_work_dir(spark, "profiles")

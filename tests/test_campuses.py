@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import re
 
+import pytest
+
 from parkstream.functions.text import WEEKDAYS
 from parkstream.operators import campuses as C
 from parkstream.operators.profiles import profile_state
@@ -18,6 +20,29 @@ def test_free_spots_equal_sql(spark, medium, odd):
         assert_same(P.campus_free_spots(spark, base), base, P.CAMPUS_FREE_SPOTS_SQL)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (P.garage_closure_plan, P.GARAGE_CLOSURE_PLAN_SQL), (P.garage_occupancy_heatmap, P.GARAGE_OCCUPANCY_HEATMAP_SQL),
+    (P.shuttle_when_full, P.SHUTTLE_WHEN_FULL_SQL), (P.unusual_days, P.UNUSUAL_DAYS_SQL)])
+def test_campus_histories_equal_sql(spark, medium, odd, job, sql):
+    for base in (medium, odd):
+        assert_same(job(spark, base), base, sql)
+
+
+def test_closing_a_garage_strands_cars(spark):
+    at = lambda day, h, m: dt.datetime(2025, 12, day, h, m)
+    # Readings made up for the test: B is overfull, C is off campus but adds a half hour, D stands alone.
+    readings = spark.createDataFrame(
+        [(1, "A", 50, at(1, 9, 0)), (2, "B", 110, at(1, 9, 40)), (3, "C", 0, at(1, 10, 0)), (4, "A", 0, at(8, 9, 31)), (5, "D", 30, at(1, 9, 0))],
+        "id long, name string, fullness int, time timestamp_ntz")
+    facilities = spark.createDataFrame([(1, "A", 100, True), (2, "B", 10, True), (3, "C", 999, False), (4, "D", 10, True)],
+                                       "ord int, garage_name string, capacity int, on_campus boolean")
+    sites = spark.createDataFrame([(i, "garage", name, "Y" if name == "D" else "X") for i, name in enumerate("ABCD")],
+                                  "site_id long, kind string, name string, campus string")
+    got = sorted(tuple(r) for r in C.garage_closure_plan(readings, facilities, sites).collect())
+    assert got == [("A", "Monday", "09:00", "X", 1, 1, 50.0, 50), ("A", "Monday", "09:30", "X", 2, 2, (51 + 1) / 2, 51), ("A", "Monday", "10:00", "X", 1, 1, 51.0, 51),
+                   ("B", "Monday", "09:30", "X", 2, 0, 0.0, 0), ("B", "Monday", "10:00", "X", 1, 0, 0.0, 0), ("D", "Monday", "09:00", "Y", 1, 1, 3.0, 3)]
+
+
 def test_free_spots_with_late_tied_and_overfull_readings(spark):
     at = lambda h, m: dt.datetime(2025, 12, 1, h, m)
     readings = spark.createDataFrame(

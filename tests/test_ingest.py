@@ -213,6 +213,24 @@ def test_garage_ingest_appends_once(spark, odd):
     assert second.inserted == 0
 
 
+def test_backfill_completes_the_history_once(spark, odd, tmp_path):
+    raw, stored = read_table(spark, odd, "raw_pages"), read_table(spark, odd, "garage_readings")
+    P.ingest_garage_pages_into_store(spark, raw, stored, str(tmp_path))
+    before = P.stored_readings(spark, stored, str(tmp_path)).collect()
+    known, greatest = {(r.name.rstrip(" "), r.time) for r in before}, max(r.id for r in before)
+    seq = raw.select("page_id", "seq").distinct()
+    want = []
+    for r in sorted(P.extract_garage_readings(spark, odd).filter("valid").join(seq, "page_id").collect(), key=lambda r: (r.seq, r.position)):
+        if (r.name.rstrip(" "), r.time) not in known:
+            known.add((r.name.rstrip(" "), r.time))
+            want.append((greatest + len(want) + 1, r.page_id, r.position, r.name.rstrip(" "), r.address, r.fullness, r.time))
+    got = P.backfill_missed_readings(spark, raw, stored, str(tmp_path))
+    assert sorted(tuple(r) for r in got.collect()) == want and want
+    assert P.stored_readings(spark, stored, str(tmp_path)).count() == len(before) + len(want)
+    assert P.backfill_missed_readings(spark, raw, stored, str(tmp_path)).count() == 0
+    assert P.backfill_missed_readings(spark, raw.limit(0), stored, str(tmp_path)).count() == 0
+
+
 def test_shuttle_ingest_numbers_changes(spark, odd):
     raw = read_table(spark, odd, "raw_pages")
     stored = read_table(spark, odd, "shuttle_events")

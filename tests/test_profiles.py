@@ -141,3 +141,35 @@ def test_a_store_applies_each_write_once_and_readers_keep_their_version(spark, s
     # Purged profiles return only with a later write; all others equal a snapshot built at once.
     assert final == again == [r for r in texts(P.profile_upsert(spark, small)) if r[0] not in gone - touched]
     assert texts(early) == before
+
+
+def test_forgotten_users_leave_no_rows(spark, odd, tmp_path):
+    _, state = _final_state(odd)
+    read = lambda name: P.read_table(spark, odd, name).collect()
+    last = {w.username: w for w in sorted(read("profile_writes"), key=lambda w: w.seq)}
+    deleted = {name: w.written_at for name, w in last.items() if w.op == "delete"}
+    messages, completions = read("messages"), read("completions")
+    gone = [m for m in messages if m.username in deleted and m.ts <= deleted[m.username]]
+    ids = {name: {m.message_id for m in gone if m.username == name} for name in deleted}
+    want = sorted((hashlib.sha256(name.encode()).hexdigest(), at, sum(m.username == name for m in gone),
+                   sum(c.message_id in ids[name] for c in completions)) for name, at in deleted.items())
+    assert sorted(map(tuple, P.forget_users(spark, odd, str(tmp_path)).collect())) == want and gone and not deleted.keys() & state.keys()
+    kept = P.current_chat(spark, odd, str(tmp_path))
+    removed = set().union(*ids.values())
+    assert sorted(map(repr, kept[0].collect())) == sorted(repr(m) for m in messages if m not in gone)
+    assert sorted(map(repr, kept[1].collect())) == sorted(repr(c) for c in completions if c.message_id not in removed)
+    again = P.forget_users(spark, odd, str(tmp_path)).collect()
+    assert sorted(map(tuple, again)) == [(name, at, 0, 0) for name, at, _, _ in want]
+
+
+def test_forgetting_counts_shared_and_repeated_rows(spark):
+    at = lambda h: dt.datetime(2025, 12, 1, h)
+    # Users and messages made up for the test: "b" came back after deleting, "a " is another user than "a".
+    writes = spark.createDataFrame([(1, "a", "upsert", at(1)), (2, "a", "delete", at(5)), (2, "a", "delete", at(5)), (3, "b", "delete", at(5)),
+                                    (4, "b", "upsert", at(6)), (5, "c", "delete", at(9))], "seq long, username string, op string, written_at timestamp_ntz")
+    messages = spark.createDataFrame([("a", 1, at(5)), ("a", 1, at(4)), ("a", 2, at(6)), ("a ", 3, at(1)), ("b", 4, at(1)), ("c", 1, at(1))],
+                                     "username string, message_id long, ts timestamp_ntz")
+    completions = spark.createDataFrame([(1, "ok"), (1, "ok"), (2, "ok"), (9, "ok")], "message_id long, stage string")
+    left, replies, log = PR.split_forgotten(messages, completions, PR.forgotten_users(writes))
+    assert sorted(r.message_id for r in left.collect()) == [2, 3, 4] and sorted(r.message_id for r in replies.collect()) == [2, 9]
+    assert sorted(tuple(r)[1:] for r in log.collect()) == [(at(5), 2, 2), (at(9), 1, 2)]
