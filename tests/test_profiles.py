@@ -4,10 +4,12 @@ import datetime as dt
 import hashlib
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from parkstream.operators import profiles as PR
 from parkstream.plans import profiles as P
+from parkstream.session import checkpoint_root
 from tests.compare import assert_same
 
 KEY = bytes(range(32))
@@ -173,3 +175,24 @@ def test_forgetting_counts_shared_and_repeated_rows(spark):
     left, replies, log = PR.split_forgotten(messages, completions, PR.forgotten_users(writes))
     assert sorted(r.message_id for r in left.collect()) == [2, 3, 4] and sorted(r.message_id for r in replies.collect()) == [2, 9]
     assert sorted(tuple(r)[1:] for r in log.collect()) == [(at(5), 2, 2), (at(9), 1, 2)]
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as jobs see it on a cluster without a profile key."""
+    checkpoint_root(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    return spark
+
+
+def _names(spark, snapshot, key):
+    return {r.u for r in snapshot.select(PR.decrypt(F.col("username"), key).alias("u")).collect()}
+
+
+def test_upsert_on_a_cluster_without_a_key(cluster, small, tmp_path):
+    users = set(_final_state(small)[1])
+    fresh = P.profile_upsert(cluster, small)
+    assert _names(cluster, fresh, P.profile_key(cluster)) == users
+    assert _names(cluster, fresh, P.DEVELOPMENT_KEY) == {None}
+    with pytest.raises(RuntimeError, match="must be set"):
+        P.profile_upsert(cluster, small, f"{tmp_path}/store")
