@@ -196,3 +196,9 @@ def test_upsert_on_a_cluster_without_a_key(cluster, small, tmp_path):
     assert _names(cluster, fresh, P.DEVELOPMENT_KEY) == {None}
     with pytest.raises(RuntimeError, match="must be set"):
         P.profile_upsert(cluster, small, f"{tmp_path}/store")
+
+
+def test_expiry_on_a_cluster_without_a_key(cluster, small):
+    state = _final_state(small)[1]
+    oldest = dt.datetime.fromisoformat(P.EXPIRY_AS_OF) - dt.timedelta(days=PR.PURGE_DAYS)
+    assert _names(cluster, P.profile_expiry(cluster, small), P.profile_key(cluster)) == {u for u, (_, at) in state.items() if at >= oldest}
