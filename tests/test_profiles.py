@@ -202,3 +202,12 @@ def test_expiry_on_a_cluster_without_a_key(cluster, small):
     state = _final_state(small)[1]
     oldest = dt.datetime.fromisoformat(P.EXPIRY_AS_OF) - dt.timedelta(days=PR.PURGE_DAYS)
     assert _names(cluster, P.profile_expiry(cluster, small), P.profile_key(cluster)) == {u for u, (_, at) in state.items() if at >= oldest}
+
+
+def test_key_rotation_on_a_cluster_without_a_key(cluster, small, tmp_path):
+    rotated = P.profile_key_rotation(cluster, small)
+    assert _names(cluster, rotated, P.PROCESS_NEXT_KEY) == set(_final_state(small)[1])
+    for old in (P.profile_key(cluster), P.DEVELOPMENT_NEXT_KEY):
+        assert _names(cluster, rotated, old) == {None}
+    with pytest.raises(RuntimeError, match="must be set"):
+        P.profile_key_rotation(cluster, small, store=f"{tmp_path}/store")
