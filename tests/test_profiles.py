@@ -211,3 +211,8 @@ def test_key_rotation_on_a_cluster_without_a_key(cluster, small, tmp_path):
         assert _names(cluster, rotated, old) == {None}
     with pytest.raises(RuntimeError, match="must be set"):
         P.profile_key_rotation(cluster, small, store=f"{tmp_path}/store")
+
+
+def test_stored_strikes_on_a_cluster_without_a_key(cluster, small):
+    rejected = {r.username for r in P.rejected_questions(cluster, small).collect()}
+    assert rejected and _names(cluster, P.store_strikes(cluster, small), P.profile_key(cluster)) == rejected | set(_final_state(small)[1])
