@@ -216,3 +216,7 @@ def test_key_rotation_on_a_cluster_without_a_key(cluster, small, tmp_path):
 def test_stored_strikes_on_a_cluster_without_a_key(cluster, small):
     rejected = {r.username for r in P.rejected_questions(cluster, small).collect()}
     assert rejected and _names(cluster, P.store_strikes(cluster, small), P.profile_key(cluster)) == rejected | set(_final_state(small)[1])
+
+
+def test_strike_counting_on_a_cluster_without_a_key(cluster, medium):
+    assert_same(P.strike_counting(cluster, medium), medium, P.STRIKE_COUNTING_SQL)
