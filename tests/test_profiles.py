@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parkstream.operators import profiles as PR
 from parkstream.plans import profiles as P
+from parkstream.plans import streams
 from parkstream.session import checkpoint_root
 from tests.compare import assert_same
 
@@ -220,3 +221,7 @@ def test_stored_strikes_on_a_cluster_without_a_key(cluster, small):
 
 def test_strike_counting_on_a_cluster_without_a_key(cluster, medium):
     assert_same(P.strike_counting(cluster, medium), medium, P.STRIKE_COUNTING_SQL)
+
+
+def test_upsert_stream_on_a_cluster_without_a_key(cluster, small):
+    assert _names(cluster, streams.profile_upsert_stream(cluster, small), P.profile_key(cluster)) == set(_final_state(small)[1])
