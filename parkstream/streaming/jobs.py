@@ -86,8 +86,12 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_stream_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every batch folder a routed stream has written (empty before the first batch)."""
+    return _read_or_empty(spark, f"{folder}/batch-*", schema)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(f"{folder}/batch-*")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -284,26 +288,29 @@ def read_silences(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROUTE_OUT = "message_id long, seq long, routes array<string>"
-ROUTE_STATE = "seen boolean"
-
-
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        yield rows.iloc[0:0][["message_id", "seq", "routes"]]
-        return
-    state.update((True,))
-    yield rows.sort_values("seq", kind="stable").iloc[0:1][["message_id", "seq", "routes"]]
 
 
 def message_routing_stream(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
                            ) -> StreamRun:
-    """Routing labels of each message id once: the first delivery (lowest seq) is routed and
-    the id remembered in checkpointed state, so redeliveries produce nothing."""
-    routed = M.with_routes(messages).select("message_id", "seq", "routes")
-    first = routed.groupBy("message_id").applyInPandasWithState(_first_delivery, ROUTE_OUT, ROUTE_STATE, "append",
-                                                                GroupStateTimeout.NoTimeout)
-    return StreamRun([_file_sink(first, out_dir, checkpoint, trigger)], {"routes": out_dir})
+    """Routing labels of each message id once: the first delivery (lowest seq of the first batch that
+    holds the id) is routed and the id remembered in checkpointed state, so redeliveries produce
+    nothing."""
+    # Every row of a batch has the batch's time, also when the batch runs again.
+    routed = M.with_routes(messages).select("message_id", F.current_timestamp().alias("arrived"), "seq", "routes")
+    first = routed.groupBy("message_id").agg(F.min(F.struct("arrived", "seq", "routes")).alias("first"), F.max("arrived").alias("last"))
+    new = first.filter("first.arrived = last").select("message_id", "first.seq", "first.routes")
+    restarted = True
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal restarted
+        if restarted:  # A run that broke off may have written some of its last batch.
+            written = _read_or_empty(batch.sparkSession, out_dir, ROUTE_OUT).select(F.col("message_id").alias("written"))
+            batch = batch.join(written, F.col("message_id").eqNullSafe(F.col("written")), "left_anti")
+        batch.write.mode("append").parquet(out_dir)
+        restarted = False
+
+    w = new.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    return StreamRun([_trigger(w, trigger).start()], {"routes": out_dir})
 
 
 def profile_upsert_stream(writes: DataFrame, root: str, checkpoint: str, key: bytes,

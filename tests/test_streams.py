@@ -133,6 +133,23 @@ def test_message_and_archive_streams(spark, odd):
     assert got == rows_of_spark(CHAT.archive_completions(spark, odd))
 
 
+def test_routing_after_a_broken_off_batch_repeats_nothing(spark, odd, capsys):
+    d = _scratch()
+    _cut(odd, "messages", "seq", 3, f"{d}/in")
+    run = lambda: S.message_routing_stream(S.folder_stream(spark, f"{d}/in", "messages", 1), f"{d}/r", f"{d}/ck", ONCE)
+    first = run()
+    first.wait()
+    first.queries[0].explain()
+    assert "Python" not in (plan := capsys.readouterr().out) and "InPandas" not in plan and "StateStoreSave" in plan
+    # Without its commit mark, the last batch runs again.
+    last = max(int(name) for name in os.listdir(f"{d}/ck/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{d}/ck/commits/{name}")
+    run().wait()
+    assert os.path.exists(f"{d}/ck/commits/{last}")
+    assert rows_of_spark(spark.read.schema(S.ROUTE_OUT).parquet(f"{d}/r")) == rows_of_spark(CHAT.message_routing(spark, odd))
+
+
 def test_profile_stream_equals_batch(spark, odd):
     key = bytes(range(32))
     d = _scratch()
