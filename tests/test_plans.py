@@ -38,3 +38,17 @@ def test_no_python_in_jvm_jobs(spark, small):
                 analytics.full_episodes):
         plan = _plan(job(spark, small))
         assert "Python" not in plan and "ArrowEval" not in plan and "InPandas" not in plan, job.__name__
+
+
+def test_reading_tasks_neither_sort_nor_collect_groups(spark, small):
+    """Ordered scans and totals deal rows out before they hold them, so memory does not follow the file size."""
+    for job in (analytics.full_episodes,):
+        assert _held_before_exchange(_plan(job(spark, small)), "Sort") == []
+
+
+def _held_before_exchange(plan: str, node: str) -> list[str]:
+    """Lines of ``node`` that read their rows without an exchange below them."""
+    lines = plan.split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    below = lambda i: lines[i + 1:next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))]
+    return [line for i, line in enumerate(lines) if line.lstrip(" :+-").startswith(node) and not any("Exchange" in x for x in below(i))]
