@@ -42,7 +42,7 @@ def test_no_python_in_jvm_jobs(spark, small):
 
 def test_reading_tasks_neither_sort_nor_collect_groups(spark, small):
     """Ordered scans and totals deal rows out before they hold them, so memory does not follow the file size."""
-    for job in (analytics.full_episodes, analytics.scraper_gaps):
+    for job in (analytics.full_episodes, analytics.scraper_gaps, analytics.reading_jumps):
         assert _held_before_exchange(_plan(job(spark, small)), "Sort") == []
 
 
