@@ -1,6 +1,7 @@
 """Physical-plan checks: filters reach the Parquet scan, only needed columns are read,
 ordered scans are windowed inside bounded blocks, and no Python runs in JVM-only jobs."""
 
+from parkstream.operators.totals import running_totals
 from parkstream.plans import analytics, chat, ingest, reports
 
 
@@ -44,6 +45,8 @@ def test_reading_tasks_neither_sort_nor_collect_groups(spark, small):
     """Ordered scans and totals deal rows out before they hold them, so memory does not follow the file size."""
     for job in (analytics.full_episodes, analytics.scraper_gaps, analytics.reading_jumps):
         assert _held_before_exchange(_plan(job(spark, small)), "Sort") == []
+    totals = _plan(running_totals(ingest.read_table(spark, small, "garage_readings")))
+    assert _held_before_exchange(totals, "HashAggregate(keys=[name") == []
 
 
 def _held_before_exchange(plan: str, node: str) -> list[str]:
