@@ -260,7 +260,7 @@ def silent_garage_stream(readings: DataFrame, root: str, checkpoint: str, trigge
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        batch = batch.select("id", "name", "time").persist()
         version = latest_version(spark, known_root, before=batch_id)
         known = spark.createDataFrame([], known_schema) if version is None else read_version(spark, known_root, version)
         newest = batch.select(F.col("time").alias("newest")).unionByName(known.select("newest")).select(F.max("newest")).scalar()
@@ -270,8 +270,9 @@ def silent_garage_stream(readings: DataFrame, root: str, checkpoint: str, trigge
         broken = silent(F.col("prev_time"), F.col("time"))
         ended = steps.filter(F.col("prev_time").isNotNull() & (broken | F.col("prev_alarmed"))).select(
             "name", F.col("prev_time").alias("silent_since"), F.when(broken, F.col("time")).alias("resumed_at"), (~broken).alias("withdrawn"))
-        last = steps.groupBy("name").agg(F.max(F.struct("time", "alarmed")).alias("l")).select(
-            "name", "l.time", "l.alarmed", silent(F.col("l.time"), newest).alias("silent"))
+        # News of a garage have different times.
+        last = steps.groupBy("name").agg(F.max_by("alarmed", "time").alias("alarmed"), F.max("time").alias("time")).select(
+            "name", "time", "alarmed", silent(F.col("time"), newest).alias("silent"))
         raised = last.filter("silent AND NOT alarmed").select(
             "name", F.col("time").alias("silent_since"), F.lit(None).cast("timestamp_ntz").alias("resumed_at"), F.lit(False).alias("withdrawn"))
         _write_batch(ended.unionByName(raised).withColumn("__batch", F.lit(batch_id).cast("long")), root, batch_id)
