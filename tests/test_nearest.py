@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from parkstream.operators import places as PL
 from parkstream.operators.places import nearest_open_garages
 from parkstream.plans import chat as P
 from parkstream.plans import ingest as ING
@@ -62,3 +63,18 @@ def test_suggestions_equal_a_plain_search_in_rings(spark, small):
         (readings, "id long, name string, fullness int, time timestamp_ntz"))]
     for k, ring in ((3, 2), (1, 1), (50, 8)):
         assert sorted(map(tuple, nearest_open_garages(*frames, k=k, first_ring=ring).collect()), key=repr) == _plain(asks, ranked, readings, k)
+
+
+def test_suggestions_meet_each_reading_once(spark, monkeypatch):
+    # Made up for the test: 200 questions and 200 readings of one half hour, and near garages that nobody reads.
+    at = lambda s: dt.datetime(2025, 12, 1, 9, 0) + dt.timedelta(seconds=s)
+    asks = [(i, "P", at(600 + i)) for i in range(200)]
+    ranked = [("P", i, i, f"G{i}", float(i)) for i in range(1, 31)]
+    readings = [(i, "G30 ", i % 100, at(500 + i)) for i in range(200)]
+    frames = [spark.createDataFrame(r, s) for r, s in (
+        (asks, "message_id long, place string, asked_at timestamp_ntz"), (ranked, "place string, rank int, facility_ord int, garage_name string, distance double"),
+        (readings, "id long, name string, fullness int, time timestamp_ntz"))]
+    scan, rows = PL.keyed_scan, []
+    monkeypatch.setattr(PL, "keyed_scan", lambda df, *rest: rows.append(df.count()) or scan(df, *rest))
+    assert sorted(map(tuple, nearest_open_garages(*frames).collect()), key=repr) == _plain(asks, ranked, readings, 3)
+    assert rows == [400]
