@@ -55,3 +55,7 @@ def _held_before_exchange(plan: str, node: str) -> list[str]:
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
     below = lambda i: lines[i + 1:next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))]
     return [line for i, line in enumerate(lines) if line.lstrip(" :+-").startswith(node) and not any("Exchange" in x for x in below(i))]
+
+
+def test_combined_answers_do_not_go_back_to_the_history(spark, small):
+    assert not any("garage_readings" in file for file in chat.combine_results(spark, small).inputFiles())
