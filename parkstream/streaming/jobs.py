@@ -3,7 +3,6 @@ completions."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +21,8 @@ from parkstream.operators import profiles as PR
 from parkstream.operators import questions as Q
 from parkstream.operators.sequential import time_block, with_previous
 from parkstream.schemas import TABLES
-from parkstream.session import local_path
 from parkstream.sources.sinks import latest_version, publish_version, read_version
-from parkstream.sources.tables import table_path
+from parkstream.sources.tables import read_table, table_path
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
 # Version of a state table that holds what was known before the stream's first batch (batch 0).
@@ -34,14 +32,12 @@ BEFORE_FIRST_BATCH = -1
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stored table read as a file stream with its declared schema. ``base/name.parquet`` may
     be a folder of files (each new file is new input) or a single file."""
-    path = table_path(base, name)
-    reader = spark.readStream.schema(TABLES[name])
+    read_table(spark, base, name)  # A missing table is an error here, not a stream without input.
+    reader = spark.readStream.schema(TABLES[name]).option("basePath", base)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(local_path(path)):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
+    # Spark streams only folders, unless the path is a pattern. This pattern fits just the table itself.
+    return reader.parquet(f"{table_path(base, name)[:-1]}[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

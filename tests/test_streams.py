@@ -9,6 +9,8 @@ import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from parkstream.operators import profiles as PR
@@ -200,3 +202,19 @@ def test_an_alarm_is_raised_once_and_withdrawn_when_late_news_disproves_it(spark
     assert seen == [[("A", at(9, 0), None), ("B", at(9, 0), None)]] * 2 + [[("B", at(9, 0), at(11, 0))]]
     # The second batch raised nothing again.
     assert spark.read.parquet(f"{d}/out/batch-*").filter("name = 'B'").count() == 2
+
+
+def test_tables_in_a_store_that_only_spark_reads_can_be_streamed(spark):
+    d = _scratch()
+    rows = [(i, f"made-up{i % 3}", f"class {i}", dt.datetime(2025, 12, 1, 9, i), "upsert") for i in range(6)]
+    writes = spark.createDataFrame(rows, TABLES["profile_writes"])
+    os.makedirs(f"{d}/file")
+    pq.write_table(writes.toArrow(), f"{d}/file/profile_writes.parquet")
+    writes.repartition(2).write.parquet(f"{d}/folder/profile_writes.parquet")
+    spark.conf.set("fs.viewfs.mounttable.streamed.link./in", f"file://{d}")
+    for kind in ("file", "folder"):
+        for base in (f"{d}/{kind}", f"viewfs://streamed/in/{kind}/"):
+            assert sorted(r.username_hashed for r in P.profile_upsert_stream(spark, base).collect()) == sorted(
+                r.username_hashed for r in PR.profile_upsert(writes, bytes(range(32))).collect())
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        S.table_stream(spark, f"{d}/missing", "profile_writes")
