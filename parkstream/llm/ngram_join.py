@@ -4,8 +4,8 @@ The join is a sparse matrix product of documents by n-grams, kept small by exact
 
 1. Documents with equal sets form one class; only classes are compared.
 2. Any two classes that link share an n-gram among the first `n - ceil(t n) + 1` of each (rarest
-   first). Only those columns of the incidence matrix are multiplied, and products whose set
-   sizes rule out a link are discarded.
+   first). Only those columns of the incidence matrix are multiplied, equal columns once, and
+   products whose set sizes rule out a link are discarded.
 3. Per class, the parity of its n-grams in 1,024 buckets is kept. Two parities differ in no more
    bits than the sets differ in members, so pairs beyond the allowed difference are discarded;
    first by this parity, then by one of 16,384 buckets.
@@ -32,7 +32,6 @@ from parkstream.llm.wordspans import Words, mix, word_slices
 PARITY_BITS = 1024
 # Parity of the sets that are about to be compared whole: long texts fill the narrow one.
 WIDE_BITS = 1 << 14
-FOLDED = 4
 ID_BITS = 1 << 23
 ANCHORS = 4
 # Rounds in which hubs merge over their nearest pairs before all other pairs are counted.
@@ -205,12 +204,39 @@ def _room(percent: int, differing: Column) -> Column:
     return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (differing <= total - 2 * least)
 
 
+def _differing() -> Column:
+    """In how many buckets the parities of both sides of a pair differ."""
+    return sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+
+
+def _apart() -> Column:
+    return (_differing() / (F.col("n_a") + F.col("n_b"))).alias("apart")
+
+
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` whose sizes and parities allow a link, and how far `apart` they look."""
     side = lambda x: classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    kept = pairs.join(side("a"), "a").join(side("b"), "b").filter(_room(percent, differing))
-    return stored(kept.select("a", "b", "n_a", "n_b", (differing / (F.col("n_a") + F.col("n_b"))).alias("apart")), "shingle-pairs")
+    kept = pairs.join(side("a"), "a").join(side("b"), "b").filter(_room(percent, _differing()))
+    return stored(kept.select("a", "b", "n_a", "n_b", _apart()), "shingle-pairs")
+
+
+def _across(incidence: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different hubs that share a column of `incidence(node, gram)` and may link, as `_possible` gives them.
+
+    Texts with a passage in common share a column for each of its n-grams. Columns that hold the same
+    classes give the same pairs, so one of them is multiplied. Sizes and parities are compared within
+    the join, which makes no row for a pair that they rule out.
+    """
+    hubs = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("hub"))
+    held = stored(incidence.select("node", "gram").join(hubs, "node"), "shingle-incidence-hubs")
+    columns = held.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high"), F.count("*").alias("texts"),
+                                       F.bit_xor(F.xxhash64("node")).alias("held_by")).filter("low < high")
+    distinct = columns.groupBy("low", "high", "texts", "held_by").agg(F.min("gram").alias("gram")).select("gram")
+    facts = classes.select("node", F.col("n_shingles").alias("n"), "parity")
+    held = stored(held.join(distinct, "gram", "left_semi").join(facts, "node"), "shingle-columns")
+    side = lambda x: held.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in held.columns if c != "gram"))
+    joined = side("a").join(side("b"), "gram").filter((F.col("hub_a") < F.col("hub_b")) & _room(percent, _differing()))
+    return stored(joined.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b", _apart()).distinct(), "shingle-pairs")
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -276,20 +302,9 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     links = _linked(_possible(to_heads, classes, percent), classes, docs, size, percent)
     roots = components(links)
 
-    # The product between hubs. Within the join, sizes and a parity folded to 256 bits must allow a link.
-    fold = [F.aggregate(F.slice("parity", 1 + i * 4, 4), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"p{i}") for i in range(FOLDED)]
-    facts = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("hub"), F.col("n_shingles").alias("n"), *fold)
-    held = stored(incidence.drop("texts").join(facts, "node"), "shingle-incidence-hubs")
-    mixed = held.groupBy("gram").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low < high").select("gram")
-    held = held.join(mixed, "gram", "left_semi")
-    side = lambda x: held.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in held.columns if c != "gram"))
-    differing = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(FOLDED)), F.lit(0))
-    across = (side("a").join(side("b"), "gram").filter((F.col("hub_a") < F.col("hub_b")) & _room(percent, differing))
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-
     # Whole sets are large, so hubs are first merged over their nearest pairs; a pair that then lies
     # inside one group needs no count.
-    pairs = _possible(across, classes, percent)
+    pairs = _across(incidence, classes, roots, percent)
     for _ in range(MERGES):
         links = links.unionByName(_linked(_nearest(_between(pairs, roots)), classes, docs, size, percent))
         roots = components(links)

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from parkstream.llm import ngram_join
 from parkstream.llm.components import components
 from parkstream.llm.ngram_join import ngram_components
 
@@ -64,6 +65,20 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, ngram_components(docs).collect())) == brute(rows)
 
 
+def test_a_shared_passage_is_multiplied_once(spark, monkeypatch):
+    """Invented texts in pairs that share a fifth of their words: too little for a link."""
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    rows = [(2 * p + i, " ".join(words(f"p{p}x", 20) + words(f"p{p}t{i}x", 80))) for p in range(4) for i in range(2)]
+    kept, stored = {}, ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, label: kept.setdefault(label, stored(df, label)) if label == "shingle-columns" else stored(df, label))
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=60)
+    assert sorted(map(tuple, found.collect())) == brute(rows, percent=60)
+    columns = {}
+    for r in kept["shingle-columns"].collect():
+        columns.setdefault(r.gram, set()).add(r.node)
+    assert columns and len({frozenset(c) for c in columns.values()}) == len(columns)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (9, None)], "doc_id long, text string")
     got = sorted(map(tuple, ngram_components(docs).collect()), key=str)
