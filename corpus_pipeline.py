@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from parkstream.llm.mixing import draw_mix
 from parkstream.llm.ngram_join import ngram_components
 from parkstream.llm.packing import pack_texts
-from parkstream.llm.quality import quality_scores
+from parkstream.llm.quality import GOOD_FROM, with_quality
 from parkstream.llm.tables import stored, table
-from parkstream.llm.toxicity import toxicity_scores
+from parkstream.llm.toxicity import TOXIC_FROM, with_toxicity
 
 
 def row_key() -> Column:
@@ -22,20 +22,14 @@ def row_key() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")), 1)
 
 
-def without(docs: DataFrame, scores: DataFrame, rejected: int) -> DataFrame:
-    """`docs` without the rows whose key has the prediction `rejected` in `scores`."""
-    gone = scores.filter(F.col("predicted") == rejected).select(F.col("doc_id").alias("__key"))
-    return docs.withColumn("__key", row_key()).join(gone, "__key", "left_anti").select(docs.columns)
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return without(docs, quality_scores(docs, table(spark, base, "labels"), scored=docs.withColumn("doc_id", row_key())), 0)
+    return with_quality(docs, docs, table(spark, base, "labels"), "__quality").filter(F.col("__quality") >= GOOD_FROM).drop("__quality")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that are not found toxic."""
-    return without(docs, toxicity_scores(docs, table(spark, base, "labels"), scored=docs.withColumn("doc_id", row_key())), 1)
+    return with_toxicity(docs, docs, table(spark, base, "labels"), "__toxicity").filter(F.col("__toxicity") < TOXIC_FROM).drop("__toxicity")
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,8 +37,9 @@ def one_per_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     80% of their 5-word runs, so that a few changed words in a text do not make it a new one.
     A document without an id goes by its key. Rows that share an id stay or go together."""
     key = F.coalesce(F.col("doc_id").cast("long"), row_key())
-    repeated = ngram_components(docs.withColumn("doc_id", key), size=5, percent=80).filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.withColumn("__key", key).join(repeated.withColumnRenamed("doc_id", "__key"), "__key", "left_anti").select(docs.columns)
+    repeated = ngram_components(docs.withColumn("doc_id", key), size=5, percent=80).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("__key")).distinct()
+    # Stored first, so that Spark knows how few ids there are and need not shuffle the texts to drop them.
+    return docs.withColumn("__key", key).join(stored(repeated, "repeated-documents"), "__key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkstream.llm.tables import stored, table
@@ -102,6 +102,11 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
             room[e ^ 1] += amount
 
 
+def _place(seed: int, doc_id: Column) -> Column:
+    """Where a document stands in the seeded order."""
+    return F.xxhash64(F.lit(seed), doc_id)
+
+
 def mix_sources(docs: DataFrame, targets: Mapping[str | None, float], passes: int = MAX_PASSES, seed: int = SEED) -> DataFrame:
     """Choose documents so that each source gets its target number of words.
 
@@ -120,19 +125,18 @@ def mix_sources(docs: DataFrame, targets: Mapping[str | None, float], passes: in
     flows = route([r["size"] or 0 for r in patterns], [sorted({at[s] for s in r["sources"] or () if s in at}) for r in patterns], [round(targets[s]) for s in names], passes)
     plan = docs.sparkSession.createDataFrame([(r["__pattern"], int(r["size"] or 0), sum(f.values())) for r, f in zip(patterns, flows)], "__pattern string, __pass_size long, __wanted long")
     # Lay the documents of a pattern in a row, once per pass; the mix takes what lies before `wanted`.
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    laid = keyed_scan(docs.withColumn("__place", order), ["__pattern"], ["__place", "doc_id", "size"], F.shiftright("__place", 52), [Scan("__before", "sum", F.col("size"))])
+    laid = keyed_scan(docs.withColumn("__place", _place(seed, F.col("doc_id"))), ["__pattern"], ["__place", "doc_id", "size"], F.shiftright("__place", 52), [Scan("__before", "sum", F.col("size"))])
     middle = F.col("__before") + F.col("size") / 2
     copies = sum((F.when(middle + F.col("__pass_size") * k < F.col("__wanted"), 1).otherwise(0) for k in range(passes)), F.lit(0))
     return (laid.join(plan, "__pattern").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size")).drop("__pattern", "__place", "__before", "__pass_size", "__wanted"))
 
 
-def _mixed(docs: DataFrame) -> tuple[DataFrame, list[tuple[str | None, int, float]]]:
+def _mixed(docs: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[tuple[str | None, int, float]]]:
     sized = stored(with_word_counts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))), "document-sizes")
     sizes = {r["source"]: int(r["size"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = capped_targets(sizes)
-    return mix_sources(sized.withColumn("sources", F.array("source")), targets), [(s, sizes[s], targets[s]) for s in sizes]
+    return mix_sources(sized.withColumn("sources", F.array("source")), targets, seed=seed), [(s, sizes[s], targets[s]) for s in sizes]
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -148,13 +152,26 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return mixed.join(targets, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def draw_mix(docs: DataFrame) -> DataFrame:
+def draw_mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The documents of the mix: every row of `docs` as often as the mix takes it. Rows that share doc_id
-    and source are taken equally often."""
-    mixed, _ = _mixed(docs)
-    times = mixed.filter("copies > 0").groupBy("doc_id", "source").agg(F.first("copies").alias("copies"))
-    drawn = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").cast("long").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").cast("string").eqNullSafe(F.col("t.source")))
-    return drawn.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("__copy")).drop("__copy")
+    and source are taken equally often.
+
+    The mix takes the documents of a source from the front of its seeded order. So one row per source,
+    with the last place taken in each pass, tells how often a document is taken, and texts are not shuffled."""
+    mixed, _ = _mixed(docs, seed)
+    at = lambda doc_id: F.struct(_place(seed, doc_id).alias("place"), doc_id.alias("doc_id"))
+    last = [F.max(F.when(F.col("copies") > k, at(F.col("doc_id")))).alias(f"last{k}") for k in range(MAX_PASSES)]
+    taken = mixed.filter("copies > 0").groupBy("source").agg(*last)
+    doc_id, source = F.col("d.doc_id").cast("long"), F.col("d.source").cast("string")
+    copies = sum((F.when(at(doc_id) <= F.col(f"t.last{k}"), 1).otherwise(0) for k in range(MAX_PASSES)), F.lit(0))
+    same_source = source.eqNullSafe(F.col("t.source"))
+    with_words = F.coalesce(F.col("d.text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    drawn = docs.alias("d").filter(with_words).join(F.broadcast(taken.alias("t")), same_source).withColumn("__copies", copies).filter("__copies > 0")
+    # A row without words is taken only along with others of its doc_id and source.
+    times = mixed.filter("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("__copies"))
+    blank = docs.alias("d").filter(~with_words).join(times.alias("t"), doc_id.eqNullSafe(F.col("t.doc_id")) & same_source)
+    rows = drawn.select("d.*", "__copies").unionByName(blank.select("d.*", "__copies"))
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy")).drop("__copy")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from parkstream.llm.labelled import held_out, labelled_sample
 from parkstream.llm.tables import table
@@ -18,6 +19,8 @@ PASSAGE_WORDS = 100
 FOLDS, TEST_FOLD = 3, 1
 # Most labelled documents of each label value that the model is fitted on.
 MAX_LABELLED = 3000
+# Texts count as good from this score on.
+GOOD_FROM = 0.5
 HIDDEN = 24
 EPOCHS = 60
 
@@ -110,32 +113,40 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(parts)), batch.column("label").slice(at, len(parts)), pa.array(parts, pa.binary())], names=["doc_id", "label", "passages"])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MAX_LABELLED,
-                   scored: DataFrame | None = None) -> DataFrame:
-    """Score every text of `docs(doc_id, text)` (or of `scored`, under ids of any kind) for the quality that `labels(doc_id, <label> 0/1)` marks.
-
-    The model is fitted on at most `most` labelled documents of each value, none of them held out
-    (crc32 of the id as text modulo 3 is 1), and sees nothing but the text. Returns per row doc_id, held_out,
-    score (0 to 1) and predicted (1 from 0.5 on). Null and empty texts are scored as one empty
-    passage. Without usable labels of both values every score is the share of ones, or 0.5.
-    """
+def with_quality(rows: DataFrame, docs: DataFrame, labels: DataFrame, out: str, label: str = "quality", most: int = MAX_LABELLED) -> DataFrame:
+    """`rows` with the quality of their `text` (0 to 1) in the column `out`, by a model fitted on `docs(doc_id, text)`
+    as `quality_scores` says. Rows keep their other columns, so none need to be joined back."""
     sample = labelled_sample(docs, labels, label, FOLDS, TEST_FOLD, most)
-    rows = sample.mapInArrow(_encode, "doc_id long, label int, passages binary").toPandas().sort_values("doc_id", kind="stable")
-    truth = rows["label"].to_numpy(np.float32)
+    fitted = sample.mapInArrow(_encode, "doc_id long, label int, passages binary").toPandas().sort_values("doc_id", kind="stable")
+    truth = fitted["label"].to_numpy(np.float32)
     model, constant = None, float(truth.mean()) if len(truth) else 0.5
     if len(set(truth)) == 2:
         width = 132
-        parts = [np.frombuffer(p, np.float32).reshape(-1, width) for p in rows["passages"]]
+        parts = [np.frombuffer(p, np.float32).reshape(-1, width) for p in fitted["passages"]]
         model = fit(np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])], truth)
 
+    names = [*rows.columns, out]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in word_slices(batch.column("text")):
                 scores = model.forward(*encode_passages(words))["score"] if model else np.full(words.n_texts, constant)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, words.n_texts), pa.array(scores.astype(float))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, words.n_texts).columns, pa.array(scores.astype(float))], names=names)
+
+    return rows.mapInArrow(score, StructType([*rows.schema, StructField(out, DoubleType())]))
 
-    scores = (docs if scored is None else scored).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
-    return scores.select("doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MAX_LABELLED) -> DataFrame:
+    """Score every text of `docs(doc_id, text)` for the quality that `labels(doc_id, <label> 0/1)` marks.
+
+    The model is fitted on at most `most` labelled documents of each value, none of them held out
+    (crc32 of the id as text modulo 3 is 1), and sees nothing but the text. Returns per row doc_id, held_out,
+    score (0 to 1) and predicted (1 from 0.5 on). Null and empty texts are scored as one empty
+    passage. Without usable labels of both values every score is the share of ones, or 0.5.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return with_quality(rows, docs, labels, "score", label, most).select(
+        "doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from parkstream.llm.labelled import held_out, labelled_sample
 from parkstream.llm.tables import stored, table
@@ -26,6 +27,8 @@ from parkstream.llm.wordspans import BARE_GAP, WORD_GAP, Words, mix, word_slices
 FOLDS, TEST_FOLD = 4, 2
 # Most labelled documents of each label value that lexicon and weights are learned from.
 MAX_LABELLED = 3000
+# Texts count as toxic from this score on.
+TOXIC_FROM = 0.3
 STEM_LENGTHS = (4, 5, 6)
 WINDOW_WORDS = 8
 KNOWN_WORDS = 200_000
@@ -257,15 +260,9 @@ def fit_weights(counts: np.ndarray, labels: np.ndarray, steps: int = 25) -> np.n
     return w
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED,
-                    scored: DataFrame | None = None) -> DataFrame:
-    """Score every text of `docs(doc_id, text)` (or of `scored`, under ids of any kind) for the toxicity that `labels(doc_id, <label> 0/1)` marks.
-
-    Terms and weights are learned from at most `most` labelled documents of each value, none of them
-    held out (crc32 of the id as text modulo 4 is 2); a score depends on the text alone. Returns per
-    row doc_id, held_out, score (0 to 1) and predicted (1 from 0.3 on). Null and empty texts have no
-    terms and get the lowest score. Without labels no terms are known.
-    """
+def with_toxicity(rows: DataFrame, docs: DataFrame, labels: DataFrame, out: str, label: str = "toxic", most: int = MAX_LABELLED) -> DataFrame:
+    """`rows` with the toxicity of their `text` (0 to 1) in the column `out`, by terms and weights learned from
+    `docs(doc_id, text)` as `toxicity_scores` says. Rows keep their other columns, so none need to be joined back."""
     sample = stored(labelled_sample(docs, labels, label, FOLDS, TEST_FOLD, most), "toxicity-sample")
     terms, inflected = learn_terms(sample)
     lexicon = Lexicon(terms, ordinary_words(sample, terms, inflected), inflected)
@@ -279,13 +276,33 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", mo
                                                  names=["doc_id", "label", "plain", "quoted", "misspelled", "misspelled_quoted"])
 
     fields = "plain long, quoted long, misspelled long, misspelled_quoted long"
-    rows = sample.mapInArrow(count, f"doc_id long, label int, {fields}").toPandas().sort_values(["doc_id", "plain"], kind="stable")
-    weights = fit_weights(rows.iloc[:, 2:].to_numpy(float), rows["label"].to_numpy(float))
-    all_docs = (docs if scored is None else scored).select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).alias("label"), F.col("text").cast("string").alias("text"))
-    counted = all_docs.mapInArrow(count, f"doc_id long, label int, {fields}")
-    logit = sum(((F.col(c) > 0).cast("int") * float(w) for c, w in zip(("plain", "quoted", "misspelled", "misspelled_quoted"), weights)), F.lit(float(weights[4])))
-    return (counted.withColumn("score", 1 / (1 + F.exp(-logit)))
-            .select("doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+    counts = sample.mapInArrow(count, f"doc_id long, label int, {fields}").toPandas().sort_values(["doc_id", "plain"], kind="stable")
+    weights = fit_weights(counts.iloc[:, 2:].to_numpy(float), counts["label"].to_numpy(float))
+
+    names = [*rows.columns, out]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon.prepare()
+        for batch in batches:
+            for at, words in word_slices(batch.column("text"), gap=BARE_GAP):
+                met = lexicon.counts(words) > 0
+                logit = sum((met[:, i] * weights[i] for i in range(4)), np.full(len(met), weights[4]))
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(met)).columns, pa.array(logit)], names=names)
+
+    return rows.mapInArrow(score, StructType([*rows.schema, StructField(out, DoubleType())])).withColumn(out, 1 / (1 + F.exp(-F.col(out))))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> DataFrame:
+    """Score every text of `docs(doc_id, text)` for the toxicity that `labels(doc_id, <label> 0/1)` marks.
+
+    Terms and weights are learned from at most `most` labelled documents of each value, none of them
+    held out (crc32 of the id as text modulo 4 is 2); a score depends on the text alone. Returns per
+    row doc_id, held_out, score (0 to 1) and predicted (1 from 0.3 on). Null and empty texts have no
+    terms and get the lowest score. Without labels no terms are known.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return with_toxicity(rows, docs, labels, "score", label, most).select(
+        "doc_id", held_out(FOLDS, TEST_FOLD).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Stages of the corpus pipeline on small invented documents."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from parkstream.llm import mixing
+from parkstream.llm.mixing import draw_mix
 from parkstream.llm.packing import BATCH_TOKENS, pack
 
 
@@ -46,3 +50,24 @@ def test_the_whole_run_packs_what_the_stages_keep(spark, data_dir):
     assert ids and ids < documents
     per_batch = packed.groupBy("bucket", "batch").agg(F.sum("padded_length").alias("tokens"), F.count("*").alias("rows")).collect()
     assert all(r["tokens"] <= BATCH_TOKENS or r["rows"] == 1 for r in per_batch)
+
+
+def test_texts_are_not_shuffled_to_drop_or_draw_documents(spark, data_dir):
+    """Long texts in a shuffle took an executor's memory; only ids, sizes and counts may be dealt out."""
+    base = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic, corpus_pipeline.one_per_group):
+        plan = stage(spark, docs, base)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan, stage.__name__
+
+
+def test_the_mix_draws_each_document_as_often_as_it_is_taken(spark):
+    """Made-up documents, some without words, an id or a source, some sharing an id."""
+    rows = [(None if i % 9 == 0 else i // 2 if i % 4 == 0 else i, None if i % 11 == 0 else "" if i % 7 == 0 else "w " * (1 + i % 13), [None, "a", "b", "c"][i % 4]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {}
+    for r in mixing._mixed(docs)[0].collect():
+        taken[r["doc_id"], r["source"]] = max(taken.get((r["doc_id"], r["source"]), 0), r["copies"])
+    drawn = Counter(tuple(r) for r in draw_mix(docs).collect())
+    assert drawn == +Counter({row: n * taken[row[0], row[2]] for row, n in Counter(rows).items()})
+    assert set(taken.values()) == {0, 1, 2}
