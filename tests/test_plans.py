@@ -59,3 +59,8 @@ def _held_before_exchange(plan: str, node: str) -> list[str]:
 
 def test_combined_answers_do_not_go_back_to_the_history(spark, small):
     assert not any("garage_readings" in file for file in chat.combine_results(spark, small).inputFiles())
+
+
+def test_latest_rows_do_not_shuffle_the_history(spark, small):
+    plan = _plan(reports.garage_latest_report(spark, small))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
