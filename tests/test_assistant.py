@@ -102,3 +102,16 @@ def test_equal_prompts_are_sent_once_and_archived_ones_never(spark, tmp_path):
     # Five equal final prompts share the reply of one call.
     assert len({r.response for r in by_stage["final"]}) == 1
     assert [r.response for r in by_stage["ok"] if r.message_id == 105] == ["new @@@@@@@@"]
+
+
+def test_long_prompts_are_answered_where_they_are_gathered(spark):
+    """Prompts made up for the test. A known reply is kept even when it is null, and only new prompts reach the model."""
+    text = lambda t: [("user", t)]
+    rows = [(3, "ok", "a", text("A")), (1, "ok", "a", text("A")), (None, "ok", "b", text("B")), (4, "map", "a", text("A")), (5, "ok", "c", text("C"))]
+    prompts = spark.createDataFrame(rows, "message_id long, stage string, prompt_key string, prompt array<struct<role:string,content:string>>")
+    known = spark.createDataFrame([("ok", "b", "old"), ("ok", "c", None)], "stage string, prompt_key string, response string")
+    answers = Q.answer_prompts(prompts, known, lambda p: p.map(lambda m: "new " + m[0]["content"]))
+    got = {(r.message_id, r.stage, r.prompt_key, r.response, r.n_messages) for r in answers.collect()}
+    assert got == {(1, "ok", "a", "new A", 2), (None, "ok", "b", "old", 1), (4, "map", "a", "new A", 1), (5, "ok", "c", None, 1)}
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning(stage") <= 2  # the prompts once, and the known replies
